@@ -1,0 +1,33 @@
+"""Staging, star and mart queries against their reference SQL, on two table folders."""
+
+from __future__ import annotations
+
+import pytest
+
+from flightdeck import queries
+from flightdeck.operators import marts, staging, star
+from tests.oracle import assert_same, duckdb_result
+
+CASES = [
+    ("stage_flights", queries.stage_flights, staging.STAGE_FLIGHTS_SQL),
+    ("stage_weather_daily", queries.stage_weather_daily, staging.STAGE_WEATHER_DAILY_SQL),
+    ("stage_airports", queries.stage_airports, staging.STAGE_AIRPORTS_SQL),
+    ("stage_load_runs", queries.stage_load_runs, staging.STAGE_LOAD_RUNS_SQL),
+    ("flights_enriched", queries.flights_enriched, star.ENRICHED_SQL),
+    ("fact_flights", queries.fact_flights, star.FACT_FLIGHTS_SQL),
+    ("seen_airports", queries.seen_airports, star.SEEN_AIRPORTS_SQL),
+    ("dim_carrier", queries.dim_carrier, star.DIM_CARRIER_SQL),
+    ("dim_airport", queries.dim_airport, star.DIM_AIRPORT_SQL),
+    ("dim_date", queries.dim_date, star.DIM_DATE_SQL),
+    ("mart_carrier_reliability", queries.mart_carrier_reliability, marts.MART_CARRIER_RELIABILITY_SQL),
+    ("mart_airport_ops", queries.mart_airport_ops, marts.MART_AIRPORT_OPS_SQL),
+    ("mart_weather_impact", queries.mart_weather_impact, marts.MART_WEATHER_IMPACT_SQL),
+    ("mart_route_performance", queries.mart_route_performance, marts.MART_ROUTE_PERFORMANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_query_matches_sql(spark, request, folder, name, query, sql):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(query(spark, tables_dir), duckdb_result(tables_dir, sql))
