@@ -8,9 +8,12 @@ derived from the data, so every query runs over the whole tables as stored.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightdeck.operators import marts, staging, star
+from flightdeck.operators import analytics, marts, models, network, quality, reports, sketches, staging, star
 from flightdeck.tables import Tables
 
 
@@ -104,3 +107,197 @@ def mart_weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.mart_route_performance(Model(spark, tables_dir).fact())
+
+
+# Reports
+
+
+def _latest_month(df: DataFrame, column: str = "month_start") -> str | None:
+    """The latest month in a (small) aggregate, as ISO text; one scalar to the driver."""
+    row = df.agg(F.max(column).alias("m")).first()
+    return None if row is None or row["m"] is None else row["m"].isoformat()
+
+
+def recent_runs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return reports.recent_runs(Tables(spark, tables_dir).load_runs(), n)
+
+
+def carrier_ranking(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    return reports.carrier_ranking(mart_carrier_reliability(spark, tables_dir), month)
+
+
+def weather_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weather_delay_summary(Model(spark, tables_dir).fact())
+
+
+def top_delay_airports(spark: SparkSession, tables_dir: str, month: str | None = None,
+                       k: int = 10) -> DataFrame:
+    """Top-k departure-delay origins; ``month`` defaults to the latest flown month."""
+    mart = mart_airport_ops(spark, tables_dir)
+    if month is None:
+        month = _latest_month(Model(spark, tables_dir).staged_flights().select(
+            F.trunc("fl_date", "month").alias("month_start")))
+    return reports.top_delay_airports(mart, month, k)
+
+
+def busiest_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return reports.busiest_routes(mart_route_performance(spark, tables_dir), k)
+
+
+def carrier_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.carrier_monthly_rank(mart_carrier_reliability(spark, tables_dir))
+
+
+def on_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.on_time_trend(mart_carrier_reliability(spark, tables_dir))
+
+
+# Data tests and data-quality reports
+
+DEFAULT_NOT_NULL_COLUMNS = ["fl_date", "op_unique_carrier", "origin", "dest"]
+
+
+def check_not_null(spark: SparkSession, tables_dir: str, relation: str = "flight_rows",
+                   columns: list[str] | None = None) -> DataFrame:
+    df = Tables(spark, tables_dir).read(relation)
+    return quality.check_not_null(df, columns or DEFAULT_NOT_NULL_COLUMNS)
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated normalised airport codes in the stored airport list."""
+    return quality.check_unique(Model(spark, tables_dir).staged_airports(), "iata_code")
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged flight carriers and airports without a row in the seed or airport list."""
+    m = Model(spark, tables_dir)
+    flights = m.staged_flights()
+    airports = m.staged_airports()
+    carriers = m.tables.carrier_seed()
+    return (
+        quality.check_relationships(flights, "op_unique_carrier", carriers, "carrier_code")
+        .unionByName(quality.check_relationships(flights, "origin", airports, "iata_code"))
+        .unionByName(quality.check_relationships(flights, "dest", airports, "iata_code"))
+    )
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_accepted_values(Model(spark, tables_dir).staged_runs(), "status", ["ok", "error"])
+
+
+def latest_load_time(spark: SparkSession, tables_dir: str) -> datetime.datetime:
+    """The most recent ``loaded_at`` across flights and weather: the data's own clock."""
+    t = Tables(spark, tables_dir)
+    a = t.flight_rows().agg(F.max("loaded_at").alias("m")).first()["m"]
+    b = t.weather_daily().agg(F.max("loaded_at").alias("m")).first()["m"]
+    return max(x for x in (a, b) if x is not None)
+
+
+def source_freshness(spark: SparkSession, tables_dir: str,
+                     as_of: datetime.datetime | None = None) -> DataFrame:
+    """Freshness of flights and weather; ``as_of`` defaults to the latest load seen."""
+    t = Tables(spark, tables_dir)
+    when = as_of or latest_load_time(spark, tables_dir)
+    return quality.source_freshness({"flights": t.flight_rows(), "weather": t.weather_daily()}, when)
+
+
+def raw_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.raw_constraints(t.flight_rows(), t.weather_daily(), t.airports(), t.load_runs())
+
+
+def weather_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return quality.weather_key_collisions(m.tables.weather_daily(), m.staged_flights())
+
+
+def duplicate_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_flight_rows(Tables(spark, tables_dir).flight_rows())
+
+
+def mislabelled_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.mislabelled_month_rows(Tables(spark, tables_dir).flight_rows())
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return quality.load_reconciliation(m.staged_runs(), m.tables.flight_rows())
+
+
+def stale_and_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stale_and_failed_loads(Model(spark, tables_dir).staged_runs())
+
+
+# Analytics
+
+
+def hourly_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_departure_delay(Model(spark, tables_dir).staged_flights())
+
+
+def delay_cause_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_cause_breakdown(Model(spark, tables_dir).fact())
+
+
+def weather_uplift_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weather_uplift_by_carrier(Model(spark, tables_dir).fact())
+
+
+def weather_coverage_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weather_coverage_by_origin(Model(spark, tables_dir).fact())
+
+
+def weather_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return analytics.weather_gap_report(m.staged_airports(), m.staged_weather(), m.staged_flights())
+
+
+def hub_vs_regional_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return analytics.hub_vs_regional_performance(m.fact(), star.dim_airport(m.staged_flights(), m.staged_airports()))
+
+
+def cancellation_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cancellation_by_weather(Model(spark, tables_dir).fact())
+
+
+def airport_day_weather_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airport_day_weather_ops(Model(spark, tables_dir).fact())
+
+
+def route_carrier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.route_carrier_share(Model(spark, tables_dir).staged_flights())
+
+
+# Bounded-error summaries, network and models
+
+
+def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_delay_quantiles(Model(spark, tables_dir).staged_flights())
+
+
+def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_routes(Model(spark, tables_dir).staged_flights())
+
+
+def approx_heavy_routes(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:
+    return sketches.approx_heavy_routes(Model(spark, tables_dir).staged_flights(), phi)
+
+
+def route_reachability(spark: SparkSession, tables_dir: str, month: str | None = None,
+                       k: int = 3) -> DataFrame:
+    """Airports reachable from each hub; ``month`` defaults to the latest flown month."""
+    m = Model(spark, tables_dir)
+    flights = m.staged_flights()
+    if month is None:
+        month = _latest_month(flights.select(F.trunc("fl_date", "month").alias("month_start")))
+    hubs = m.staged_airports().where(F.col("is_hub")).select("iata_code")
+    return network.route_reachability(network.route_edges(flights, month), hubs, k)
+
+
+def weather_delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.weather_delay_regression(Model(spark, tables_dir).fact())
+
+
+def on_time_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.on_time_classifier(Model(spark, tables_dir).fact())
