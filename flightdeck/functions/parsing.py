@@ -25,18 +25,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_decimal(c: str | Column) -> Column:
-    """Decimal text to double; anything that is not a decimal number is NULL."""
-    s = strip_ws(_col(c))
+def parse_decimal(c: str | Column, stripped: bool = False) -> Column:
+    """Decimal text to double; anything that is not a decimal number is NULL.
+
+    Pass ``stripped=True`` when surrounding white space is already removed.
+    """
+    s = _col(c) if stripped else strip_ws(_col(c))
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def parse_rounded_int(c: str | Column) -> Column:
+def parse_rounded_int(c: str | Column, stripped: bool = False) -> Column:
     """Decimal text rounded half to even to an int ('851.0', '0851' give 851)."""
-    return F.bround(parse_decimal(c), 0).try_cast("int")
+    return F.bround(parse_decimal(c, stripped), 0).try_cast("int")
 
 
-def parse_flight_date(c: str | Column) -> Column:
+def parse_flight_date(c: str | Column, stripped: bool = False) -> Column:
     """A flight date from ISO or US month/day/year text; NULL if neither fits."""
-    s = strip_ws(_col(c))
-    return F.coalesce(*[F.try_to_date(s, F.lit(fmt)) for fmt in DATE_FORMATS])
+    s = _col(c) if stripped else strip_ws(_col(c))
+    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in DATE_FORMATS])

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators import analytics, marts, models, network, quality, reports, sketches, staging, star
+from flightdeck.plans import build, daily, loads, upserts
+from flightdeck.plans.warehouse import Warehouse
+from flightdeck.session import new_run_dir
+from flightdeck.sources import archives, landing, seeds, weather_json
 from flightdeck.tables import Tables
 
 
@@ -301,3 +305,178 @@ def weather_delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def on_time_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.on_time_classifier(Model(spark, tables_dir).fact())
+
+
+# Sources
+
+
+def source_manifest(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Readiness per landing folder and month; ``year`` defaults to the latest archive year."""
+    landed = Tables(spark, tables_dir).landed_files()
+    if year is None:
+        year = latest_archive_year(landed)
+    return landing.source_manifest(landed, year)
+
+
+def latest_archive_year(landed: DataFrame) -> int:
+    """The latest year named by an ``otp_YYYY_MM.zip`` file in the listing."""
+    y = F.regexp_extract("file_name", r"^otp_([0-9]{4})_[0-9]{2}\.zip$", 1)
+    row = landed.where(y != "").agg(F.max(y.cast("int")).alias("y")).first()
+    if row is None or row["y"] is None:
+        raise ValueError("no monthly archive names in the landing listing")
+    return int(row["y"])
+
+
+def resolve_header_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.resolve_header_aliases(Tables(spark, tables_dir).archive_lines())
+
+
+def archive_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_csv_scan(Tables(spark, tables_dir).archive_lines())
+
+
+def coerce_flight_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.coerce_flight_fields(archive_csv_scan(spark, tables_dir))
+
+
+def weather_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_json.weather_json_scan(Tables(spark, tables_dir).weather_payloads())
+
+
+def unnest_weather_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_json.unnest_weather_days(Tables(spark, tables_dir).weather_payloads())
+
+
+def seed_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return seeds.seed_lookups(t.carrier_seed(), t.hub_list())
+
+
+# Loads and warehouse jobs.  Each runs in a fresh warehouse under the
+# session's checkpoint folder, started from the stored tables.
+
+
+def replay_load_time(spark: SparkSession, tables_dir: str) -> datetime.datetime:
+    """Load time for replayed jobs: one day after the latest load in the tables."""
+    return latest_load_time(spark, tables_dir) + datetime.timedelta(days=1)
+
+
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, label))
+
+
+def quarantine_bad_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faulty archive lines, written to their own table and read back."""
+    wh = _fresh_warehouse(spark, "quarantine")
+    rows = archives.quarantine_bad_archive_rows(Tables(spark, tables_dir).archive_lines())
+    path = wh.quarantine_path("archive_lines")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fact_flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flight fact written as a table partitioned by year and month, read back."""
+    wh = _fresh_warehouse(spark, "fact")
+    fact = Model(spark, tables_dir).fact()
+    path = wh.analytics_path("fct_flights")
+    fact.write.partitionBy("year", "month").parquet(path)
+    return spark.read.parquet(path).select(*fact.columns)
+
+
+def hub_airport_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return upserts.hub_airport_upsert(t.airports(), t.hub_list())
+
+
+def latest_payload(payloads: DataFrame) -> tuple[str, int]:
+    """Path and year of the most recently fetched weather file (ties by path)."""
+    row = payloads.select("path", "year", "fetched_at").orderBy(
+        F.col("fetched_at").desc(), F.col("path").desc()).first()
+    if row is None:
+        raise loads.MissingPayload("no weather payloads")
+    return row["path"], int(row["year"])
+
+
+def weather_year_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the latest fetched weather file into the stored weather."""
+    t = Tables(spark, tables_dir)
+    payloads = t.weather_payloads()
+    path, year = latest_payload(payloads)
+    incoming = weather_json.unnest_weather_days(payloads.where(F.col("path") == path))
+    return upserts.weather_year_upsert(t.weather_daily(), incoming, year, replay_load_time(spark, tables_dir))
+
+
+def load_audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows for every stored month, appended to a copy of the audit log."""
+    t = Tables(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "audit").seed_from(load_runs=t.load_runs())
+    first = wh.max_run_id() + 1
+    rows = loads.load_audit_rows(t.flight_rows(), first, replay_load_time(spark, tables_dir))
+    wh.append_runs(rows)
+    return wh.runs().where(F.col("run_id") >= first)
+
+
+def first_landing_folder(landed: DataFrame) -> str:
+    row = landed.select(landing.folder_of("path").alias("folder")).agg(F.min("folder").alias("f")).first()
+    return row["f"]
+
+
+def load_flights_year(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                      year: int | None = None) -> DataFrame:
+    """Load one landing folder's year into a copy of the flights table."""
+    t = Tables(spark, tables_dir)
+    landed = t.landed_files()
+    folder = folder or first_landing_folder(landed)
+    year = year or latest_archive_year(landed)
+    wh = _fresh_warehouse(spark, "flights-load").seed_from(flight_rows=t.flight_rows(), load_runs=t.load_runs())
+    return loads.load_flights_year(spark, wh, landed, t.archive_lines(), folder, year,
+                                   replay_load_time(spark, tables_dir))
+
+
+def load_weather_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert hubs and load the latest fetched weather file into a copy of the weather table."""
+    t = Tables(spark, tables_dir)
+    payloads = t.weather_payloads()
+    path, year = latest_payload(payloads)
+    wh = _fresh_warehouse(spark, "weather-load").seed_from(
+        weather=t.weather_daily(), airports=t.airports(), load_runs=t.load_runs())
+    return loads.load_weather_year(spark, wh, t.hub_list(), payloads, path, year,
+                                   replay_load_time(spark, tables_dir))
+
+
+def fixture_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload a warehouse from the stored flights and weather as a fixture."""
+    t = Tables(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "fixture").seed_from(airports=t.airports())
+    return loads.fixture_full_refresh(spark, wh, t.flight_rows(), t.weather_daily(), t.hub_list(),
+                                      replay_load_time(spark, tables_dir))
+
+
+def build_as_of(spark: SparkSession, tables_dir: str) -> datetime.datetime:
+    """The moment both sources had just been loaded: the older of their latest loads."""
+    t = Tables(spark, tables_dir)
+    a = t.flight_rows().agg(F.max("loaded_at").alias("m")).first()["m"]
+    b = t.weather_daily().agg(F.max("loaded_at").alias("m")).first()["m"]
+    return min(x for x in (a, b) if x is not None)
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and test a warehouse from the stored raw tables."""
+    t = Tables(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "build").seed_from(
+        flight_rows=t.flight_rows(), weather=t.weather_daily(), airports=t.airports(), load_runs=t.load_runs())
+    return build.build_warehouse(spark, wh, t.carrier_seed(), build_as_of(spark, tables_dir))
+
+
+def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily chain for the latest archive year against a copy of the stored tables."""
+    t = Tables(spark, tables_dir)
+    landed = t.landed_files()
+    payloads = t.weather_payloads()
+    year = latest_archive_year(landed)
+    wanted = payloads.where(F.col("year") == year)
+    path, _ = latest_payload(wanted if wanted.limit(1).count() else payloads)
+    wh = _fresh_warehouse(spark, "daily").seed_from(
+        flight_rows=t.flight_rows(), weather=t.weather_daily(), airports=t.airports(), load_runs=t.load_runs())
+    return daily.daily_refresh_run(spark, wh, landed, t.archive_lines(), payloads, t.hub_list(),
+                                   t.carrier_seed(), year, path, replay_load_time(spark, tables_dir))
