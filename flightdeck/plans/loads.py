@@ -82,7 +82,7 @@ class MonthOutcome:
 MONTH_OUTCOME_SCHEMA = "year int, month int, status string, rows_loaded bigint, rows_dropped bigint"
 
 
-def _archive_summaries(lines: DataFrame, year: int) -> tuple[DataFrame, dict[str, dict]]:
+def _archive_summaries(lines: DataFrame) -> tuple[DataFrame, dict[str, dict]]:
     """Typed rows of the given archives plus one summary per archive."""
     resolved = archives.resolve_header_aliases(lines)
     complete = {
@@ -112,6 +112,37 @@ def _archive_summaries(lines: DataFrame, year: int) -> tuple[DataFrame, dict[str
     return marked, summary
 
 
+def load_archives(wh: Warehouse, archive_lines: DataFrame, archives_by_month: dict[tuple[int, int], str],
+                  load_time: _dt.datetime) -> dict[tuple[int, int], MonthOutcome]:
+    """Validate and load one archive per (year, month); returns each month's outcome.
+
+    A month is rejected when its header lacks a required column, a flight
+    date fails to parse, or a kept row lacks a carrier, origin or dest.
+    Rows dated outside the month are dropped and counted.  Rejected months
+    are not written and get no audit row.
+    """
+    outcomes: dict[tuple[int, int], MonthOutcome] = {}
+    if not archives_by_month:
+        return outcomes
+    lines = archive_lines.where(F.col("source_path").isin(list(archives_by_month.values())))
+    marked, summary = _archive_summaries(lines)
+    accepted: dict[tuple[int, int], str] = {}
+    for (y, m), path in sorted(archives_by_month.items()):
+        s = summary.get(path)
+        if s is None or not s["complete"]:
+            outcomes[(y, m)] = MonthOutcome(y, m, "rejected", detail="header lacks required columns")
+        elif s["bad_dates"] > 0:
+            outcomes[(y, m)] = MonthOutcome(y, m, "rejected", detail="unparseable flight date")
+        elif s["missing_codes"] > 0:
+            outcomes[(y, m)] = MonthOutcome(y, m, "rejected", detail="missing carrier, origin or dest")
+        else:
+            accepted[(y, m)] = path
+            outcomes[(y, m)] = MonthOutcome(y, m, "loaded", s["kept"], s["dropped"])
+    if accepted:
+        _write_accepted_months(wh, marked, accepted, load_time)
+    return outcomes
+
+
 def load_flights_year(spark: SparkSession, wh: Warehouse, landed_files: DataFrame, archive_lines: DataFrame,
                       folder: str, year: int, load_time: _dt.datetime,
                       months: list[int] | None = None) -> DataFrame:
@@ -127,61 +158,44 @@ def load_flights_year(spark: SparkSession, wh: Warehouse, landed_files: DataFram
     ready = {r["month"]: r["file_path"] for r in manifest if r["ready"]}
     if not ready:
         raise NoReadyMonth(f"no ready archive in {folder} for {year}")
-    wanted = {m: p for m, p in ready.items() if months is None or m in months}
-    outcomes: dict[int, MonthOutcome] = {}
+    wanted = {(year, m): p for m, p in ready.items() if months is None or m in months}
+    outcomes = load_archives(wh, archive_lines, wanted, load_time)
     for m in range(1, 13):
         if m not in ready:
-            outcomes[m] = MonthOutcome(year, m, "not_ready")
-        elif m not in wanted:
-            outcomes[m] = MonthOutcome(year, m, "skipped")
-
-    if wanted:
-        lines = archive_lines.where(F.col("source_path").isin(list(wanted.values())))
-        marked, summary = _archive_summaries(lines, year)
-        accepted: list[int] = []
-        for m, path in sorted(wanted.items()):
-            s = summary.get(path)
-            if s is None or not s["complete"]:
-                outcomes[m] = MonthOutcome(year, m, "rejected", detail="header lacks required columns")
-            elif s["bad_dates"] > 0:
-                outcomes[m] = MonthOutcome(year, m, "rejected", detail="unparseable flight date")
-            elif s["missing_codes"] > 0:
-                outcomes[m] = MonthOutcome(year, m, "rejected", detail="missing carrier, origin or dest")
-            else:
-                accepted.append(m)
-                outcomes[m] = MonthOutcome(year, m, "loaded", s["kept"], s["dropped"])
-        if accepted:
-            _write_accepted_months(wh, marked, {m: wanted[m] for m in accepted}, year, load_time)
-
+            outcomes[(year, m)] = MonthOutcome(year, m, "not_ready")
+        elif (year, m) not in wanted:
+            outcomes[(year, m)] = MonthOutcome(year, m, "skipped")
     rows = [(o.year, o.month, o.status, o.rows_loaded, o.rows_dropped) for o in
-            (outcomes[m] for m in range(1, 13))]
+            (outcomes[(year, m)] for m in range(1, 13))]
     return spark.createDataFrame(rows, MONTH_OUTCOME_SCHEMA)
 
 
-def _write_accepted_months(wh: Warehouse, marked: DataFrame, paths: dict[int, str], year: int,
+def _write_accepted_months(wh: Warehouse, marked: DataFrame, paths: dict[tuple[int, int], str],
                            load_time: _dt.datetime) -> None:
     """Stage kept rows of accepted months once, then replace each month and audit it.
 
     The parse runs once: kept rows are written to a staging table
-    partitioned by month; each month is then copied into its flights
+    partitioned by source month; each month is then copied into its flights
     partition (pruned read of the staging partition) and audited only after
     that write commits.
     """
     kept = marked.where(F.col("_in_month") & F.col("source_path").isin(list(paths.values())))
-    _, req_month = archives.requested_month("source_path")
+    req_year, req_month = archives.requested_month("source_path")
     staged_rows = kept.select(
         *[F.col(c) for c in TARGET_COLUMNS if c not in ("year", "month")],
         archives.file_name("source_path").alias("source_file"),
         F.lit(load_time).cast("timestamp").alias("loaded_at"),
+        req_year.alias("_req_year"),
         req_month.alias("_req_month"),
     )
-    staging = wh.staging_path(f"flights-{year}")
-    staged_rows.write.partitionBy("_req_month").parquet(staging)
-    for m in sorted(paths):
-        month_rows = wh.spark.read.option("basePath", staging).parquet(staging).where(F.col("_req_month") == m)
-        wh.write_month(month_rows.select(*FLIGHT_DATA_COLUMNS), year, m)
-        count = wh.spark.read.parquet(wh.month_path(year, m)).count()
-        wh.append_run(FLIGHTS_SOURCE, count, f"{year:04d}-{m:02d}", load_time, load_time)
+    staging = wh.staging_path("flights")
+    staged_rows.write.partitionBy("_req_year", "_req_month").parquet(staging)
+    for (y, m) in sorted(paths):
+        month_rows = wh.spark.read.option("basePath", staging).parquet(staging).where(
+            (F.col("_req_year") == y) & (F.col("_req_month") == m))
+        wh.write_month(month_rows.select(*FLIGHT_DATA_COLUMNS), y, m)
+        count = wh.spark.read.parquet(wh.month_path(y, m)).count()
+        wh.append_run(FLIGHTS_SOURCE, count, f"{y:04d}-{m:02d}", load_time, load_time)
 
 
 def load_weather_year(spark: SparkSession, wh: Warehouse, hub_list: DataFrame, payloads: DataFrame,

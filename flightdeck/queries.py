@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import analytics, marts, models, network, quality, reports, sketches, staging, star
 from flightdeck.plans import build, daily, loads, upserts
-from flightdeck.plans.warehouse import Warehouse
+from flightdeck.plans.warehouse import Warehouse, month_row_counts
 from flightdeck.session import new_run_dir
 from flightdeck.sources import archives, landing, seeds, weather_json
+from flightdeck.streaming import archive_ingest, carrier_reliability, weather_upsert
 from flightdeck.tables import Tables
 
 
@@ -480,3 +481,34 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         flight_rows=t.flight_rows(), weather=t.weather_daily(), airports=t.airports(), load_runs=t.load_runs())
     return daily.daily_refresh_run(spark, wh, landed, t.archive_lines(), payloads, t.hub_list(),
                                    t.carrier_seed(), year, path, replay_load_time(spark, tables_dir))
+
+
+# Streaming versions: each stream reads the stored table's file as its
+# source, runs to the end of the available input and returns the result.
+
+
+def stream_carrier_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carrier reliability mart maintained by the flights stream."""
+    t = Tables(spark, tables_dir)
+    run = new_run_dir(spark, "stream-carriers")
+    carrier_reliability.carrier_reliability_stream(
+        spark, t.folder, t.weather_daily(), f"{run}/mart", f"{run}/checkpoint", file_glob="flight_rows.parquet")
+    return carrier_reliability.read_mart(spark, f"{run}/mart")
+
+
+def stream_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored weather after every fetched file has been applied by the payload stream."""
+    t = Tables(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "stream-weather").seed_from(weather=t.weather_daily())
+    weather_upsert.weather_upsert_stream(spark, t.folder, wh, f"{wh.root}/checkpoint",
+                                         file_glob="weather_payloads.parquet")
+    return wh.weather()
+
+
+def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per stored month after the archive-lines stream has loaded every archive."""
+    t = Tables(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "stream-archives").seed_from(flight_rows=t.flight_rows(), load_runs=t.load_runs())
+    archive_ingest.archive_ingest_stream(spark, t.folder, t.landed_files(), wh, f"{wh.root}/checkpoint",
+                                         replay_load_time(spark, tables_dir), file_glob="archive_lines.parquet")
+    return month_row_counts(wh.flights()).select("year", "month", "row_count")
