@@ -1,8 +1,8 @@
 """Audited, idempotent loads into the warehouse.
 
 A flight load replaces whole (year, month) partitions, so rerunning a load
-replaces a month rather than adding to it, and the audit row for a month is
-appended only after that month's write has committed.  Validation runs
+replaces a month rather than adding to it, and the audit rows for months
+are appended only after their write has committed.  Validation runs
 before anything is written: a rejected month or weather batch leaves the
 stored data untouched.  The decisions (which month is ready, accepted or
 rejected) are made on per-archive summaries of at most twelve rows; the
@@ -139,7 +139,8 @@ def load_archives(wh: Warehouse, archive_lines: DataFrame, archives_by_month: di
             accepted[(y, m)] = path
             outcomes[(y, m)] = MonthOutcome(y, m, "loaded", s["kept"], s["dropped"])
     if accepted:
-        _write_accepted_months(wh, marked, accepted, load_time)
+        kept = {k: outcomes[k].rows_loaded or 0 for k in accepted}
+        _write_accepted_months(wh, marked, accepted, kept, load_time)
     return outcomes
 
 
@@ -171,31 +172,44 @@ def load_flights_year(spark: SparkSession, wh: Warehouse, landed_files: DataFram
 
 
 def _write_accepted_months(wh: Warehouse, marked: DataFrame, paths: dict[tuple[int, int], str],
-                           load_time: _dt.datetime) -> None:
-    """Stage kept rows of accepted months once, then replace each month and audit it.
-
-    The parse runs once: kept rows are written to a staging table
-    partitioned by source month; each month is then copied into its flights
-    partition (pruned read of the staging partition) and audited only after
-    that write commits.
+                           kept_rows: dict[tuple[int, int], int], load_time: _dt.datetime) -> None:
+    """Replace every accepted month in one write, then audit each month.
+
+    One job with dynamic partition overwrite replaces exactly the months
+    present in the kept rows and leaves every other month alone; accepted
+    months with no kept rows are cleared explicitly.  No repartition is
+    needed: each input split holds lines of few archives, and sorting
+    within tasks keeps one file per month per task with tight min/max
+    statistics on date and origin.  Audit rows are appended only after the
+    write has committed.
     """
     kept = marked.where(F.col("_in_month") & F.col("source_path").isin(list(paths.values())))
     req_year, req_month = archives.requested_month("source_path")
-    staged_rows = kept.select(
-        *[F.col(c) for c in TARGET_COLUMNS if c not in ("year", "month")],
+    rows = kept.select(
+        *[F.col(c) for c in FLIGHT_DATA_COLUMNS if c not in ("source_file", "loaded_at")],
         archives.file_name("source_path").alias("source_file"),
         F.lit(load_time).cast("timestamp").alias("loaded_at"),
-        req_year.alias("_req_year"),
-        req_month.alias("_req_month"),
+        req_year.alias("year"),
+        req_month.alias("month"),
     )
-    staging = wh.staging_path("flights")
-    staged_rows.write.partitionBy("_req_year", "_req_month").parquet(staging)
-    for (y, m) in sorted(paths):
-        month_rows = wh.spark.read.option("basePath", staging).parquet(staging).where(
-            (F.col("_req_year") == y) & (F.col("_req_month") == m))
-        wh.write_month(month_rows.select(*FLIGHT_DATA_COLUMNS), y, m)
-        count = wh.spark.read.parquet(wh.month_path(y, m)).count()
-        wh.append_run(FLIGHTS_SOURCE, count, f"{y:04d}-{m:02d}", load_time, load_time)
+    non_empty = [k for k in paths if kept_rows.get(k, 0) > 0]
+    if non_empty:
+        (
+            rows.sortWithinPartitions("year", "month", "fl_date", "origin")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(wh.flights_path)
+        )
+    for (y, m) in paths:
+        if kept_rows.get((y, m), 0) == 0:
+            wh.write_month(rows.limit(0), y, m)
+    first = wh.max_run_id() + 1
+    audit = [
+        (first + i, FLIGHTS_SOURCE, load_time, load_time, "ok", kept_rows.get((y, m), 0), f"{y:04d}-{m:02d}")
+        for i, (y, m) in enumerate(sorted(paths))
+    ]
+    wh.append_runs(wh.spark.createDataFrame(audit, LOAD_RUNS))
 
 
 def load_weather_year(spark: SparkSession, wh: Warehouse, hub_list: DataFrame, payloads: DataFrame,
