@@ -73,7 +73,7 @@ def on_time_training_rows(fact: DataFrame) -> DataFrame:
 
 
 def on_time_classifier(fact: DataFrame, test_fraction: float = 0.2, seed: int = 7,
-                       num_features: int = 1 << 14, max_iter: int = 30) -> DataFrame:
+                       num_features: int = 1 << 12, max_iter: int = 20, reg_param: float = 0.1) -> DataFrame:
     """Train a logistic model of on-time arrival and report held-out quality.
 
     Returns one row per split (train, test): rows, accuracy, area under ROC,
@@ -85,7 +85,7 @@ def on_time_classifier(fact: DataFrame, test_fraction: float = 0.2, seed: int =
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import FeatureHasher
 
-    data = on_time_training_rows(fact)
+    data = on_time_training_rows(fact).persist()
     train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     hasher = FeatureHasher(
         inputCols=["carrier_code", "origin_airport", "dest_airport", "route", "month_of_year",
@@ -94,21 +94,22 @@ def on_time_classifier(fact: DataFrame, test_fraction: float = 0.2, seed: int =
         outputCol="features",
         numFeatures=num_features,
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param)
     model = Pipeline(stages=[hasher, lr]).fit(train)
     majority = train.agg(F.avg("label").alias("rate")).first()["rate"] or 0.0
     majority_label = 1.0 if majority >= 0.5 else 0.0
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    parts = []
+    report = []
     for name, split in (("train", train), ("test", test)):
         scored = model.transform(split)
         auc = evaluator.evaluate(scored)
-        parts.append(
-            scored.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-                F.avg((F.col("label") == F.lit(majority_label)).cast("double")).alias("majority_accuracy"),
-            ).select(F.lit(name).alias("split"), "rows", "accuracy", F.lit(auc).alias("area_under_roc"),
-                     "majority_accuracy")
-        )
-    return parts[0].unionByName(parts[1])
+        m = scored.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg((F.col("label") == F.lit(majority_label)).cast("double")).alias("majority_accuracy"),
+        ).first()
+        report.append((name, m["rows"], m["accuracy"], float(auc), m["majority_accuracy"]))
+    data.unpersist()
+    return fact.sparkSession.createDataFrame(
+        report, "split string, rows bigint, accuracy double, area_under_roc double, majority_accuracy double"
+    )
