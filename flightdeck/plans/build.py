@@ -36,10 +36,6 @@ def freshness_gate(wh: Warehouse, as_of: _dt.datetime) -> DataFrame:
     return report
 
 
-def _not_null(df: DataFrame, col: str) -> int:
-    return df.where(F.col(col).isNull()).count()
-
-
 def _unique(df: DataFrame, col: str) -> int:
     return quality.check_unique(df, col).count()
 
@@ -98,8 +94,14 @@ class Build:
         self.report.append((relation, column, check, failures, status))
 
     def not_null(self, relation: str, columns: list[str]) -> None:
+        """All not-null tests of a model from one aggregate over its table."""
+        counts: dict[str, int] = {}
+        if relation not in self.skipped and relation in self.models:
+            row = self.models[relation].agg(
+                *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+            counts = {c: int(row[c]) for c in columns}
         for c in columns:
-            self.test(relation, c, "not_null", lambda c=c: _not_null(self.models[relation], c))
+            self.test(relation, c, "not_null", lambda c=c: counts[c])
 
     def unique(self, relation: str, column: str) -> None:
         self.test(relation, column, "unique", lambda: _unique(self.models[relation], column))
