@@ -107,7 +107,9 @@ def weather_gap_report(staged_airports: DataFrame, staged_weather: DataFrame,
 def hub_vs_regional_performance(fact: DataFrame, airport_dim: DataFrame) -> DataFrame:
     """Monthly on-time and cancellation rates of flights leaving hubs versus others."""
     dim = airport_dim.select(F.col("iata_code").alias("_code"), "is_hub")
-    joined = fact.join(dim, fact["origin_airport"] == dim["_code"], "inner")
+    # The airport dimension holds one row per airport code (hundreds), so it
+    # is broadcast; the planner cannot see that bound through its distinct.
+    joined = fact.join(F.broadcast(dim), fact["origin_airport"] == dim["_code"], "inner")
     return joined.groupBy("is_hub", month_start("fl_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("flight_count"),
         (F.count_if(F.col("cancelled") == 1) / F.count(F.lit(1))).alias("cancel_rate"),

@@ -116,7 +116,9 @@ def scan_archive_text(archive_lines: DataFrame, resolved: DataFrame, keep_line:
         "source_path", "line_no", "line",
         F.array(*[F.col("_cells")[f"c{i}"] for i in range(width)]).alias("_arr"),
     )
-    as_array = parsed.join(positions, "source_path")
+    # One row per archive file: bounded by the landing listing, so it is
+    # broadcast and the lines are never shuffled to meet it.
+    as_array = parsed.join(F.broadcast(positions), "source_path")
     out = [
         file_name("source_path").alias("source_file"),
         F.col("source_path"),
@@ -169,7 +171,8 @@ def with_bad_archive_flag(coerced: DataFrame) -> DataFrame:
     bad = coerced.groupBy(F.col("source_path").alias("_bp")).agg(
         F.max(F.col("fl_date").isNull()).alias("bad_archive")
     )
-    return coerced.join(bad, coerced["source_path"] == bad["_bp"]).drop("_bp")
+    # One row per archive file (see scan_archive_text): broadcast.
+    return coerced.join(F.broadcast(bad), coerced["source_path"] == bad["_bp"]).drop("_bp")
 
 
 def coerce_flight_fields(scanned: DataFrame) -> DataFrame:
