@@ -252,17 +252,22 @@ def load_reconciliation(staged_runs: DataFrame, flight_rows: DataFrame) -> DataF
 def stale_and_failed_loads(staged_runs: DataFrame) -> DataFrame:
     """Runs not ``ok`` or never finished, flagged when a later ok run replaced them.
 
-    The window is partitioned by (source, notes): one partition per loaded
-    month or year, so it never gathers the log into one task.
+    The latest ok run per (source, notes) is a pre-aggregate with one row per
+    loaded month or year; it is broadcast back to the flagged runs, so no
+    group of repeated loads is gathered into one task.
     """
-    w = Window.partitionBy("source_name", "notes")
-    last_ok = F.max(F.when(F.col("status") == "ok", F.col("run_id"))).over(w)
-    flagged = staged_runs.select(
-        "run_id", "source_name", "notes", "status", "started_at", "finished_at",
-        F.coalesce(last_ok > F.col("run_id"), F.lit(False)).alias("superseded"),
+    last_ok = staged_runs.where(F.col("status") == "ok").groupBy(
+        F.col("source_name").alias("_s"), F.col("notes").alias("_n")
+    ).agg(F.max("run_id").alias("_last_ok"))
+    flagged = staged_runs.where((F.col("status") != "ok") | F.col("finished_at").isNull())
+    joined = flagged.join(
+        F.broadcast(last_ok),
+        flagged["source_name"].eqNullSafe(last_ok["_s"]) & flagged["notes"].eqNullSafe(last_ok["_n"]),
+        "left",
     )
-    return flagged.where((F.col("status") != "ok") | F.col("finished_at").isNull()).select(
-        "run_id", "source_name", "notes", "status", "started_at", "superseded"
+    return joined.select(
+        "run_id", "source_name", "notes", "status", "started_at",
+        F.coalesce(F.col("_last_ok") > F.col("run_id"), F.lit(False)).alias("superseded"),
     )
 
 
