@@ -157,7 +157,7 @@ def route_carrier_share(staged_flights: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("flights") / F.sum("flights").over(route_month))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 def _flown(value: str) -> str:
     return f"avg(CASE WHEN cancelled = 0 THEN {value} END)"
 

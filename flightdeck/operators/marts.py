@@ -69,7 +69,7 @@ def mart_route_performance(fact: DataFrame, min_flights: int = 1) -> DataFrame:
     ).where(F.col("flight_count") >= min_flights)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 def _flown(value: str) -> str:
     return f"avg(CASE WHEN cancelled = 0 THEN {value} END)"
 

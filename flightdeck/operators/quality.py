@@ -271,7 +271,7 @@ def stale_and_failed_loads(staged_runs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 CHECK_NOT_NULL_FLIGHTS_SQL = """
 WITH c AS (
   SELECT count(*) FILTER (WHERE fl_date IS NULL) AS fl_date,

@@ -113,7 +113,7 @@ def on_time_trend(carrier_mart: DataFrame) -> DataFrame:
     return with_prev.withColumn("change", F.col("on_time_rate") - F.col("prev_on_time_rate"))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 RECENT_RUNS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY finished_at DESC NULLS FIRST, run_id DESC) AS INTEGER) AS rank,
        run_id, source_name, started_at, finished_at, status, row_count, notes

@@ -78,7 +78,7 @@ def stage_load_runs(load_runs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 STAGE_FLIGHTS_SQL = """
 SELECT fl_date, year, month,
        upper(trim(op_unique_carrier)) AS op_unique_carrier, op_carrier_fl_num,

@@ -147,7 +147,7 @@ def dim_date(staged_flights: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 ENRICHED_SQL = f"""
 WITH stg_flights AS ({STAGE_FLIGHTS_SQL}),
      stg_weather AS ({STAGE_WEATHER_DAILY_SQL})

@@ -1,4 +1,4 @@
-"""Staging, star and mart queries against their reference SQL, on two table folders."""
+"""Staging, star and mart queries against expected-result SQL, on two table folders."""
 
 from __future__ import annotations
 
