@@ -113,31 +113,31 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, carrier_seed: DataFrame,
     freshness_gate(wh, as_of)
     b = Build(spark, wh, carrier_seed)
 
-    stg_flights = b.view("stg_flights", staging.stage_flights(wh.flights()))
-    b.not_null("stg_flights", ["fl_date", "origin", "dest", "op_unique_carrier"])
-    stg_weather = b.view("stg_weather_daily", staging.stage_weather_daily(wh.weather()))
-    b.not_null("stg_weather_daily", ["airport_iata", "weather_date"])
-    stg_airports = b.view("stg_airports", staging.stage_airports(wh.airports()))
-    b.not_null("stg_airports", ["iata_code"])
-    b.unique("stg_airports", "iata_code")
-    b.view("stg_ingestion_runs", staging.stage_load_runs(wh.runs()))
-    b.not_null("stg_ingestion_runs", ["source_name", "status", "row_count"])
-    b.test("stg_ingestion_runs", "status", "accepted_values",
-           lambda: _accepted(b.models["stg_ingestion_runs"], "status", ["ok", "error"]))
-
-    if b.table("dim_date", star.dim_date(stg_flights), ["stg_flights"]) is not None:
+    stg_flights = b.view("stage_flights", staging.stage_flights(wh.flights()))
+    b.not_null("stage_flights", ["fl_date", "origin", "dest", "op_unique_carrier"])
+    stg_weather = b.view("stage_weather_daily", staging.stage_weather_daily(wh.weather()))
+    b.not_null("stage_weather_daily", ["airport_iata", "weather_date"])
+    stg_airports = b.view("stage_airports", staging.stage_airports(wh.airports()))
+    b.not_null("stage_airports", ["iata_code"])
+    b.unique("stage_airports", "iata_code")
+    b.view("stage_load_runs", staging.stage_load_runs(wh.runs()))
+    b.not_null("stage_load_runs", ["source_name", "status", "row_count"])
+    b.test("stage_load_runs", "status", "accepted_values",
+           lambda: _accepted(b.models["stage_load_runs"], "status", ["ok", "error"]))
+
+    if b.table("dim_date", star.dim_date(stg_flights), ["stage_flights"]) is not None:
         b.not_null("dim_date", ["date_day"])
         b.unique("dim_date", "date_day")
     else:
         b.test("dim_date", "date_day", "not_null", None)
         b.test("dim_date", "date_day", "unique", None)
-    if b.table("dim_carrier", star.dim_carrier(stg_flights, carrier_seed), ["stg_flights"]) is not None:
+    if b.table("dim_carrier", star.dim_carrier(stg_flights, carrier_seed), ["stage_flights"]) is not None:
         b.not_null("dim_carrier", ["carrier_code"])
         b.unique("dim_carrier", "carrier_code")
     else:
         b.test("dim_carrier", "carrier_code", "not_null", None)
         b.test("dim_carrier", "carrier_code", "unique", None)
-    if b.table("dim_airport", star.dim_airport(stg_flights, stg_airports), ["stg_flights", "stg_airports"]) is not None:
+    if b.table("dim_airport", star.dim_airport(stg_flights, stg_airports), ["stage_flights", "stage_airports"]) is not None:
         b.not_null("dim_airport", ["iata_code"])
         b.unique("dim_airport", "iata_code")
     else:
@@ -145,21 +145,21 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, carrier_seed: DataFrame,
         b.test("dim_airport", "iata_code", "unique", None)
 
     fact = b.table(
-        "fct_flights", star.fact_flights(star.flights_enriched(stg_flights, stg_weather)),
-        ["stg_flights", "stg_weather_daily"], partition_by=["year", "month"],
+        "fact_flights", star.fact_flights(star.flights_enriched(stg_flights, stg_weather)),
+        ["stage_flights", "stage_weather_daily"], partition_by=["year", "month"],
     )
     fact_cols = ["fl_date", "carrier_code", "origin_airport", "dest_airport"]
     if fact is not None:
-        b.not_null("fct_flights", fact_cols)
+        b.not_null("fact_flights", fact_cols)
     else:
         for c in fact_cols:
-            b.test("fct_flights", c, "not_null", None)
+            b.test("fact_flights", c, "not_null", None)
     for col, parent, pcol in (("carrier_code", "dim_carrier", "carrier_code"),
                               ("origin_airport", "dim_airport", "iata_code"),
                               ("dest_airport", "dim_airport", "iata_code")):
-        b.test("fct_flights", col, "relationships",
+        b.test("fact_flights", col, "relationships",
                lambda col=col, parent=parent, pcol=pcol: _relationship(
-                   b.models["fct_flights"], col, b.models[parent], pcol),
+                   b.models["fact_flights"], col, b.models[parent], pcol),
                extra_parents=[parent])
 
     mart_specs = [
@@ -169,7 +169,7 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, carrier_seed: DataFrame,
         ("mart_route_performance", marts.mart_route_performance, ["origin_airport", "dest_airport"]),
     ]
     for name, build, cols in mart_specs:
-        built = b.table(name, build(fact) if fact is not None else None, ["fct_flights"])
+        built = b.table(name, build(fact) if fact is not None else None, ["fact_flights"])
         if built is not None:
             b.not_null(name, cols)
         else:

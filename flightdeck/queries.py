@@ -379,7 +379,7 @@ def fact_flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flight fact written as a table partitioned by year and month, read back."""
     wh = _fresh_warehouse(spark, "fact")
     fact = Model(spark, tables_dir).fact()
-    path = wh.analytics_path("fct_flights")
+    path = wh.analytics_path("fact_flights")
     fact.write.partitionBy("year", "month").parquet(path)
     return spark.read.parquet(path).select(*fact.columns)
 
