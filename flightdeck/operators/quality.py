@@ -357,3 +357,44 @@ WITH r AS ({STAGE_LOAD_RUNS_SQL}),
 SELECT run_id, source_name, notes, status, started_at, coalesce(last_ok > run_id, false) AS superseded
 FROM w WHERE status <> 'ok' OR finished_at IS NULL
 """
+
+
+def _blank_sql(c: str) -> str:
+    return f"count(*) FILTER (WHERE {c} IS NULL OR regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g') = '')"
+
+
+def _not_null_sql(table: str, cols: list[str], string_cols: set[str]) -> str:
+    parts = []
+    for c in cols:
+        expr = _blank_sql(c) if c in string_cols else f"count(*) FILTER (WHERE {c} IS NULL)"
+        parts.append(f"SELECT '{table}' AS table_name, 'not_null:{c}' AS rule, {expr} AS failures FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+RAW_CONSTRAINTS_SQL = f"""
+WITH rules AS (
+  {_not_null_sql("flight_rows", RAW_REQUIRED["flight_rows"], {"op_unique_carrier", "origin", "dest"})}
+  UNION ALL {_not_null_sql("weather_daily", RAW_REQUIRED["weather_daily"], {"airport_iata"})}
+  UNION ALL SELECT 'weather_daily', 'key', count(*) - count(DISTINCT (upper(trim(airport_iata)), weather_date))
+            FROM weather_daily
+  UNION ALL {_not_null_sql("airports", RAW_REQUIRED["airports"], {"iata_code"})}
+  UNION ALL SELECT 'airports', 'key', count(*) - count(DISTINCT upper(trim(iata_code))) FROM airports
+  UNION ALL {_not_null_sql("load_runs", RAW_REQUIRED["load_runs"], {"source_name", "status"})}
+  UNION ALL SELECT 'load_runs', 'key', count(*) - count(DISTINCT run_id) FROM load_runs)
+SELECT table_name, rule, CAST(failures AS BIGINT) AS failures,
+       max(failures) OVER (PARTITION BY table_name) = 0 AS accepted
+FROM rules
+"""
+
+SOURCE_FRESHNESS_LATEST_LOAD_SQL = """
+WITH l AS (SELECT 'flights' AS source, max(loaded_at) AS last_loaded_at FROM flight_rows
+           UNION ALL SELECT 'weather', max(loaded_at) FROM weather_daily),
+     a AS (SELECT max(last_loaded_at) AS as_of FROM l)
+SELECT source, last_loaded_at,
+       CAST(floor((epoch_us(as_of) - epoch_us(last_loaded_at)) / 1000000) AS BIGINT) AS age_seconds,
+       CASE WHEN last_loaded_at IS NULL THEN 'error'
+            WHEN epoch_us(as_of) - epoch_us(last_loaded_at) > 604800000000 THEN 'error'
+            WHEN epoch_us(as_of) - epoch_us(last_loaded_at) > 86400000000 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM l, a
+"""

@@ -53,3 +53,16 @@ def hub_airport_upsert(airports: DataFrame, hub_list: DataFrame) -> DataFrame:
     kept = airports.join(codes, airports["iata_code"] == codes["_code"], "left_anti")
     cols = ["iata_code", *AIRPORT_DETAILS, "is_hub"]
     return kept.select(*cols).unionByName(hubs.select(*cols))
+
+
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
+HUB_AIRPORT_UPSERT_SQL = """
+WITH hubs AS (SELECT iata_code, arg_max_null(airport_name, list_pos) AS airport_name, arg_max_null(city, list_pos) AS city,
+                     arg_max_null(state, list_pos) AS state, arg_max_null(latitude, list_pos) AS latitude,
+                     arg_max_null(longitude, list_pos) AS longitude
+              FROM hub_list GROUP BY iata_code)
+SELECT iata_code, airport_name, city, state, latitude, longitude, is_hub FROM airports
+WHERE iata_code NOT IN (SELECT iata_code FROM hubs)
+UNION ALL
+SELECT iata_code, airport_name, city, state, latitude, longitude, true FROM hubs
+"""

@@ -52,3 +52,21 @@ def source_manifest(landed_files: DataFrame, year: int, folder: str | None = Non
         F.coalesce(ready, F.lit(False)).alias("ready"),
         F.when(F.col("members").isNotNull(), F.get(csvs, 0)).alias("csv_member"),
     )
+
+
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests:
+# the manifest for the latest year named by an archive file.
+LATEST_YEAR_MANIFEST_SQL = r"""
+WITH y AS (SELECT max(CAST(regexp_extract(file_name, '^otp_([0-9]{4})_[0-9]{2}\.zip$', 1) AS INTEGER)) AS year
+           FROM landed_files WHERE regexp_matches(file_name, '^otp_[0-9]{4}_[0-9]{2}\.zip$')),
+     folders AS (SELECT DISTINCT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder FROM landed_files),
+     slots AS (SELECT folder, CAST(m AS INTEGER) AS month,
+                      folder || '/otp_' || lpad(CAST(y.year AS VARCHAR), 4, '0') || '_' || lpad(CAST(m AS VARCHAR), 2, '0')
+                      || '.zip' AS want
+               FROM folders, y, range(1, 13) t(m))
+SELECT s.folder, s.month, f.path AS file_path,
+       coalesce(f.path IS NOT NULL AND f.length >= 1000 AND f.members IS NOT NULL
+                AND len(list_filter(f.members, lambda x: lower(x) LIKE '%.csv')) > 0, false) AS ready,
+       CASE WHEN f.members IS NOT NULL THEN list_filter(f.members, lambda x: lower(x) LIKE '%.csv')[1] END AS csv_member
+FROM slots s LEFT JOIN landed_files f ON f.path = s.want
+"""

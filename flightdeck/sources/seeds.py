@@ -31,3 +31,11 @@ def seed_lookups(carrier_seed: DataFrame, hub_list: DataFrame) -> DataFrame:
         F.lit("hub").alias("kind"), F.col("iata_code").alias("code"), F.col("airport_name").alias("name")
     )
     return carriers.unionByName(hubs)
+
+
+# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
+SEED_LOOKUPS_SQL = """
+SELECT 'carrier' AS kind, carrier_code AS code, carrier_name AS name FROM carrier_seed
+UNION ALL
+SELECT 'hub', iata_code, airport_name FROM hub_list
+"""
