@@ -54,44 +54,48 @@ def requested_month(path: str | Column = "source_path") -> tuple[Column, Column]
     return (F.when(y != "", y.cast("int")), F.when(m != "", m.cast("int")))
 
 
-def resolve_header_aliases(archive_lines: DataFrame) -> DataFrame:
-    """For each archive and target column: the header cell that supplies it.
+def header_positions(archive_lines: DataFrame) -> DataFrame:
+    """One row per archive: the header cell chosen for each target, and completeness.
 
-    For each alias in priority order an exact match wins, then a match
-    ignoring case; the first hit wins (leftmost cell on a tie).  Targets
-    with no match have NULL header and position; ``complete`` tells whether
-    the archive supplies all 26 targets.
+    Header cells (line 1, split on commas) meet the fixed alias table in a
+    broadcast left join; one grouped aggregate then picks, per target, the
+    cell with the best (alias rank, exact-before-case-insensitive, position).
+    Column ``_hit_<target>`` holds (header, position) or NULL.
     """
     spark = archive_lines.sparkSession
     headers = archive_lines.where(F.col("line_no") == 1).select(
         "source_path", F.posexplode(F.split(F.col("line"), ",", -1)).alias("position", "header")
     )
     aliases = F.broadcast(alias_table(spark))
-    matches = headers.join(aliases, F.lower(headers["header"]) == F.lower(aliases["alias"]))
+    matches = headers.join(aliases, F.lower(headers["header"]) == F.lower(aliases["alias"]), "left")
     priority = F.col("alias_rank") * 2 + F.when(F.col("header") == F.col("alias"), 0).otherwise(1)
-    best = matches.groupBy("source_path", "target").agg(
-        F.min_by(F.struct("header", "position"), F.struct(priority.alias("p"), F.col("position"))).alias("hit")
-    ).select(
-        F.col("source_path").alias("_path"), F.col("target").alias("_target"),
-        F.col("hit.header").alias("found_header"), F.col("hit.position").cast("int").alias("position"),
-    )
-    slots = headers.select("source_path").distinct().select(
-        "source_path", F.explode(F.array(*[F.lit(t) for t in TARGET_COLUMNS])).alias("target")
-    )
-    resolved = slots.join(
-        best, (slots["source_path"] == best["_path"]) & (slots["target"] == best["_target"]), "left"
-    ).select("source_path", "target", "found_header", "position")
-    found = resolved.groupBy(F.col("source_path").alias("_p")).agg(
-        (F.count("position") == len(TARGET_COLUMNS)).alias("complete")
+    rank = F.struct(priority.alias("p"), F.col("position"))
+    hit = F.struct(F.col("header"), F.col("position").cast("int").alias("position"))
+    per_archive = matches.groupBy("source_path").agg(
+        *[F.min_by(hit, F.when(F.col("target") == t, rank)).alias(f"_hit_{t}") for t in TARGET_COLUMNS]
     )
-    return resolved.join(found, resolved["source_path"] == found["_p"]).drop("_p")
+    complete = F.lit(True)
+    for t in TARGET_COLUMNS:
+        complete = complete & F.col(f"_hit_{t}").isNotNull()
+    return per_archive.withColumn("complete", complete)
 
 
-def header_positions(resolved: DataFrame) -> DataFrame:
-    """One row per archive: its completeness and the position of each target."""
-    return resolved.groupBy("source_path").agg(
-        F.first("complete").alias("complete"),
-        *[F.max(F.when(F.col("target") == t, F.col("position"))).alias(f"_pos_{t}") for t in TARGET_COLUMNS],
+def resolve_header_aliases(archive_lines: DataFrame) -> DataFrame:
+    """For each archive and target column: the header cell that supplies it.
+
+    For each alias in priority order an exact match wins, then a match
+    ignoring case; the first hit wins (leftmost cell on a tie).  Targets
+    with no match have NULL header and position; ``complete`` tells whether
+    the archive supplies all 26 targets.
+    """
+    per_archive = header_positions(archive_lines)
+    slots = F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(f"_hit_{t}.header").alias("found_header"),
+                 F.col(f"_hit_{t}.position").alias("position"))
+        for t in TARGET_COLUMNS
+    ])
+    return per_archive.select("source_path", "complete", F.inline(slots)).select(
+        "source_path", "target", "found_header", "position", "complete"
     )
 
 
@@ -99,10 +103,19 @@ def _is_blank(c: Column) -> Column:
     return c.isNull() | (strip_ws(c) == "")
 
 
-def scan_archive_text(archive_lines: DataFrame, resolved: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Data lines of complete archives as the 26 target columns, still text."""
-    positions = header_positions(resolved).where(F.col("complete"))
-    width_row = resolved.agg(F.max("position").alias("w")).first()
+def scan_archive_text(archive_lines: DataFrame, positions: DataFrame | None = None,
+                      keep_line: bool = False) -> DataFrame:
+    """Data lines of complete archives as the 26 target columns, still text.
+
+    ``positions`` is ``header_positions(archive_lines)``, computed here when
+    not given.
+    """
+    if positions is None:
+        positions = header_positions(archive_lines)
+    positions = positions.where(F.col("complete")).select(
+        "source_path", *[F.col(f"_hit_{t}.position").alias(f"_pos_{t}") for t in TARGET_COLUMNS]
+    )
+    width_row = positions.agg(F.max(F.greatest(*[F.col(f"_pos_{t}") for t in TARGET_COLUMNS])).alias("w")).first()
     width = (width_row["w"] or 0) + 1
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     data = archive_lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
@@ -132,7 +145,7 @@ def scan_archive_text(archive_lines: DataFrame, resolved: DataFrame, keep_line:
 
 def archive_csv_scan(archive_lines: DataFrame) -> DataFrame:
     """Data lines of every archive whose header resolves all targets, as text."""
-    return scan_archive_text(archive_lines, resolve_header_aliases(archive_lines))
+    return scan_archive_text(archive_lines)
 
 
 def coerce_fields(scanned: DataFrame) -> DataFrame:
@@ -200,7 +213,7 @@ def fault_reason(year_req: Column, month_req: Column) -> Column:
 
 def quarantine_bad_archive_rows(archive_lines: DataFrame) -> DataFrame:
     """Data lines that cannot be loaded, with the first reason that applies."""
-    scanned = scan_archive_text(archive_lines, resolve_header_aliases(archive_lines), keep_line=True)
+    scanned = scan_archive_text(archive_lines, keep_line=True)
     coerced = coerce_fields(scanned)
     y, m = requested_month("source_path")
     return coerced.select("source_path", "line_no", fault_reason(y, m).alias("reason"), "line").where(
