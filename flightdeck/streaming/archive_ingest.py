@@ -2,11 +2,11 @@
 
 Archive lines are read as a file stream.  Each landed lines file carries
 whole archives (the landing writes an archive's lines in one commit), so an
-archive is complete once its file is in a micro-batch.  For every month of
-the archives in a batch, the newest ready archive (by landing time, ties by
-path) is loaded exactly as the yearly load does, unless an archive at least
-as new is already loaded for that month; a small progress table records
-which archive each month holds.  Month writes replace partitions and the
+archive is complete once its file is in a micro-batch.  The ready archives
+of a batch are loaded exactly as the yearly load does, in landing order
+(landing time, then path), so the newest accepted archive of each month
+wins; archives older than the one a month already holds are skipped.  A
+small progress table records which archive each month holds.  Month writes replace partitions and the
 stream's checkpoint records consumed files, so a restart neither skips nor
 duplicates an archive.
 """
@@ -72,24 +72,31 @@ def ready_archives(landed_files: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def ingest_batch(wh: Warehouse, batch: DataFrame, landed_files: DataFrame, load_time: _dt.datetime) -> None:
-    """Load the newest ready archive of each month present in ``batch``."""
+    """Load the ready archives of ``batch`` in landing order, month by month.
+
+    Archives of the same month are applied oldest first (by landing time,
+    then path), so the newest accepted archive ends up holding the month and
+    a rejected newer archive leaves the older one in place, exactly as
+    loading them one after another in landing order would.  Archives older
+    than the one a month already holds are skipped.
+    """
     paths = batch.select("source_path").distinct()
     candidates = ready_archives(landed_files, paths).collect()
-    newest: dict[tuple[int, int], tuple] = {}
+    held = loaded_archives(wh)
+    by_month: dict[tuple[int, int], list[tuple]] = {}
     for r in candidates:
         key = (r["year"], r["month"])
-        rank = (r["modified_at"], r["path"])
-        if key not in newest or rank > newest[key]:
-            newest[key] = rank
-    held = loaded_archives(wh)
-    todo = {k: v[1] for k, v in newest.items() if k not in held or v[0] >= held[k]}
-    if not todo:
-        return
-    outcomes = load_archives(wh, batch, todo, load_time)
-    progress = [
-        (y, m, todo[(y, m)], newest[(y, m)][0], o.status) for (y, m), o in outcomes.items()
-    ]
-    wh.spark.createDataFrame(progress, PROGRESS).write.mode("append").parquet(_progress_path(wh))
+        if key in held and r["modified_at"] < held[key]:
+            continue
+        by_month.setdefault(key, []).append((r["modified_at"], r["path"]))
+    for lst in by_month.values():
+        lst.sort()
+    rounds = max((len(v) for v in by_month.values()), default=0)
+    for i in range(rounds):
+        todo = {k: v[i][1] for k, v in by_month.items() if i < len(v)}
+        outcomes = load_archives(wh, batch, todo, load_time)
+        progress = [(y, m, todo[(y, m)], by_month[(y, m)][i][0], o.status) for (y, m), o in outcomes.items()]
+        wh.spark.createDataFrame(progress, PROGRESS).write.mode("append").parquet(_progress_path(wh))
 
 
 def archive_ingest_stream(spark: SparkSession, lines_dir: str, landed_files: DataFrame, wh: Warehouse,

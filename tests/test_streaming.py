@@ -81,3 +81,34 @@ def test_weather_stream_applies_files_in_fetch_order(spark, sf001):
     last_2024 = [p for p in payloads if p.year == 2024][-1]
     year_2024 = {k: v for k, v in result.items() if k[1].year == 2024}
     assert set(year_2024.values()) == {last_2024.fetched_at}
+
+
+def test_newest_accepted_archive_wins(spark):
+    header = ("FlightDate,Reporting_Airline,Flight_Number_Reporting_Airline,Origin,Dest,CRSDepTime,DepTime,"
+              "DepDelay,TaxiOut,TaxiIn,CRSArrTime,ArrTime,ArrDelay,Cancelled,Diverted,CRSElapsedTime,"
+              "ActualElapsedTime,AirTime,Distance,CarrierDelay,WeatherDelay,NASDelay,SecurityDelay,"
+              "LateAircraftDelay,Year,Month")
+
+    def line(day):
+        return f"{day},AA,1,ATL,BOS,1,1,1,1,1,1,1,1,0,0,1,1,1,1,,,,,,2024,1"
+
+    import datetime as dt
+    from flightdeck.schemas import FLIGHTS, LOAD_RUNS
+    files = {
+        "/a/otp_2024_01.zip": ([header, line("2024-01-02")], dt.datetime(2024, 2, 1)),
+        "/b/otp_2024_01.zip": ([header, line("2024-01-02"), line("2024-01-03")], dt.datetime(2024, 2, 2)),
+        "/c/otp_2024_01.zip": ([header, line("not a date")], dt.datetime(2024, 2, 3)),
+    }
+    rows = [(p, i + 1, text) for p, (lines, _) in files.items() for i, text in enumerate(lines)]
+    lines_df = spark.createDataFrame(rows, archive_ingest.ARCHIVE_LINES)
+    landed_df = spark.createDataFrame(
+        [(p, p.rsplit("/", 1)[1], 5000, t, bytearray(b"PK\x03\x04"), ["x.csv"]) for p, (_, t) in files.items()],
+        "path string, file_name string, length bigint, modified_at timestamp, magic binary, members array<string>")
+    wh = Warehouse(spark, new_run_dir(spark, "test-newest")).seed_from(
+        flight_rows=spark.createDataFrame([], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
+    archive_ingest.ingest_batch(wh, lines_df, landed_df, dt.datetime(2024, 3, 1))
+    counts = {(r.year, r.month): r.row_count for r in month_row_counts(wh.flights()).collect()}
+    assert counts == {(2024, 1): 2}
+    assert {r.source_file for r in wh.flights().collect()} == {"otp_2024_01.zip"}
+    audited = [r.notes for r in wh.runs().collect()]
+    assert audited == ["2024-01", "2024-01"]
