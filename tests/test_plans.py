@@ -166,3 +166,41 @@ def test_build_gate_and_report(spark, wh):
     assert len(report) == 33
     assert all(r.status == "pass" for r in report), [r for r in report if r.status != "pass"]
     assert spark.read.parquet(wh.analytics_path("mart_carrier_reliability")).count() == 1
+
+
+def test_fixture_full_refresh(spark, wh):
+    wh.seed_from(airports=spark.createDataFrame([("QQQ", "Regional", None, None, 1.0, 1.0, False)], AIRPORTS),
+                 load_runs=spark.createDataFrame([(7, "bts_flights", T0, T0, "ok", 3, "2023-01")], LOAD_RUNS))
+    flights = spark.createDataFrame([flight(dt.date(2024, 1, 5), 2024, 1)] * 3, FLIGHTS)
+    weather = spark.createDataFrame([("AAA", dt.date(2024, 1, 5), 1.0, 0.0, 0.0, 0.0, 1, T0)], WEATHER_DAILY)
+    hubs = spark.createDataFrame([(1, "AAA", "Alpha", None, None, 1.0, 1.0)], HUB_LIST)
+    runs = loads.fixture_full_refresh(spark, wh, flights, weather, hubs, T1).orderBy("run_id").collect()
+    assert [(r.run_id, r.source_name, r.row_count, r.notes, r.started_at) for r in runs] == [
+        (1, "bts_flights", 3, None, T1), (2, "weather_daily", 1, None, T1)]
+    assert wh.flights().where(F.col("loaded_at") == T1).count() == 3
+    assert {r.iata_code: r.is_hub for r in wh.airports().collect()} == {"QQQ": False, "AAA": True}
+
+
+def test_daily_chain_retries_a_failing_step(spark, wh, monkeypatch):
+    from flightdeck.plans import daily
+
+    calls = {"n": 0}
+
+    def flaky_weather(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("weather service hiccup")
+        return None
+
+    monkeypatch.setattr(loads, "load_weather_year", flaky_weather)
+    monkeypatch.setattr(build, "build_warehouse", lambda *a, **k: spark.createDataFrame([], build.REPORT_SCHEMA))
+    files = {"/l/otp_2024_01.zip": [CAMEL, row("2024-01-05")]}
+    wh.seed_from(flight_rows=spark.createDataFrame([], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
+    log = daily.daily_refresh_run(spark, wh, landed(spark, list(files)), lines_df(spark, files),
+                                  spark.createDataFrame([], "path string, year int, fetched_at timestamp, body string"),
+                                  spark.createDataFrame([], HUB_LIST),
+                                  spark.createDataFrame([], "carrier_code string, carrier_name string"),
+                                  2024, "/w/none.json", T1, retries=2).collect()
+    steps = [(r.step, r.attempt, r.status) for r in log]
+    assert steps == [("check_landed_files", 1, "ok"), ("load_flights /l", 1, "ok"), ("load_weather", 1, "error"),
+                     ("load_weather", 2, "ok"), ("build_warehouse", 1, "ok")]
