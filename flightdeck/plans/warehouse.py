@@ -9,9 +9,10 @@ Layout under one root folder:
 ``analytics/<name>/``             dimensions, fact (partitioned) and marts
 ``quarantine/<name>/``            rows set aside by loads
 
-Flights are replaced one (year, month) partition at a time by writing that
-partition's folder directly, so an empty batch still clears the month and
-no other month is touched.  Small whole-table rewrites (weather, airports)
+Flights are replaced by (year, month) partition with dynamic partition
+overwrite, which swaps only the partitions present in the batch and only
+when the job commits; no other month is touched, and an empty batch clears
+its month explicitly.  Small whole-table rewrites (weather, airports)
 never overwrite the folder they read: each writes the next version and
 readers take the highest committed one, so a failed write leaves the
 current version in place.
@@ -88,10 +89,24 @@ class Warehouse:
     def write_month(self, rows: DataFrame, year: int, month: int) -> None:
         """Replace partition (year, month) with ``rows`` (whose year/month are ignored).
 
-        Only that partition's folder is written; an empty ``rows`` leaves the
-        month empty.
+        A non-empty batch is written with dynamic partition overwrite: files
+        are staged and the partition is swapped only when the job commits, so
+        a failed write leaves the old month in place.  An empty batch clears
+        the month by overwriting that partition's folder alone.
         """
-        rows.select(*FLIGHT_DATA_COLUMNS).write.mode("overwrite").parquet(self.month_path(year, month))
+        data = rows.select(*FLIGHT_DATA_COLUMNS)
+        if data.limit(1).count() == 0:
+            data.limit(0).write.mode("overwrite").parquet(self.month_path(year, month))
+            return
+        (
+            data.withColumn("year", F.lit(year).cast("int"))
+            .withColumn("month", F.lit(month).cast("int"))
+            .sortWithinPartitions("fl_date", "origin")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(self.flights_path)
+        )
 
     # Versioned small tables
 
