@@ -21,7 +21,7 @@ from flightdeck.functions import year_month_label
 from flightdeck.operators import quality
 from flightdeck.plans.upserts import hub_airport_upsert, weather_year_upsert
 from flightdeck.plans.warehouse import FLIGHT_DATA_COLUMNS, Warehouse
-from flightdeck.schemas import LOAD_RUNS, REQUIRED_CODES, TARGET_COLUMNS
+from flightdeck.schemas import LOAD_RUNS, REQUIRED_CODES
 from flightdeck.sources import archives, landing, weather_json
 
 FLIGHTS_SOURCE = "bts_flights"

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 from collections import deque
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from flightdeck import queries
 from flightdeck.operators import network, quality, sketches
@@ -155,7 +153,7 @@ def test_regression_matches_least_squares(spark):
     assert out["BB"].b_precip is None and out["BB"].intercept is None
 
 
-def test_classifier_beats_majority_on_held_out_rows(spark, sf001):
+def test_classifier_held_out_accuracy_reaches_majority_baseline(spark, sf001):
     out = {r.split: r for r in queries.on_time_classifier(spark, sf001).collect()}
     assert out["test"].rows > 0 and out["train"].rows > out["test"].rows
     assert 0.0 <= out["test"].area_under_roc <= 1.0

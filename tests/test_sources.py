@@ -7,7 +7,6 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from flightdeck.schemas import TARGET_COLUMNS
 from flightdeck.sources import archives, landing, weather_json

@@ -7,10 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from flightdeck.operators import marts, staging, star
 from flightdeck.plans.warehouse import Warehouse, month_row_counts
 from flightdeck.session import new_run_dir
-from flightdeck.streaming import archive_ingest, carrier_reliability, weather_upsert
+from flightdeck.streaming import archive_ingest, carrier_reliability
 from flightdeck.tables import Tables
 from flightdeck import queries
 
