@@ -340,7 +340,7 @@ GROUP BY 1, 2, 3, 4
 LOAD_RECONCILIATION_SQL = f"""
 WITH r AS ({STAGE_LOAD_RUNS_SQL}),
      a AS (SELECT notes AS year_month,
-                  arg_max(row_count, (coalesce(epoch_us(finished_at), -9223372036854775807), run_id)) AS audited_rows
+                  arg_max_null(row_count, (coalesce(epoch_us(finished_at), -9223372036854775807), run_id)) AS audited_rows
            FROM r WHERE source_name = 'bts_flights' AND status = 'ok' GROUP BY 1),
      s AS (SELECT printf('%04d-%02d', year, month) AS year_month, count(*) AS stored_rows
            FROM flight_rows WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY 1)
