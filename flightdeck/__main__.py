@@ -2,7 +2,8 @@
 
 Examples::
 
-    spark-submit -m flightdeck query mart_carrier_reliability --tables /data/tables --out /data/out/carriers
+    spark-submit --py-files flightdeck.zip flightdeck/__main__.py query mart_carrier_reliability \\
+        --tables /data/tables --out /data/out/carriers
     python -m flightdeck load-flights --warehouse /wh --tables /data/tables --folder /landing/drop-01 --year 2024
     python -m flightdeck load-weather --warehouse /wh --tables /data/tables \\
         --payload /landing/weather/hubs_daily_2024.json --year 2024
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as _dt
+import inspect
 import sys
 
 from flightdeck import queries
@@ -35,7 +37,7 @@ def _time(text: str | None) -> _dt.datetime:
 def _query_names() -> list[str]:
     return sorted(
         name for name, fn in vars(queries).items()
-        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == queries.__name__
+        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == queries.__name__
         and fn.__code__.co_varnames[:2] == ("spark", "tables_dir")
         and fn.__annotations__.get("return") == "DataFrame"
     )
