@@ -15,9 +15,14 @@ def norm_code(c: str | Column) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
+# White space removed from both ends of archive fields (space, tab, line
+# breaks, form feed, vertical tab).
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove all leading and trailing white space, tabs included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def month_start(c: str | Column = "fl_date") -> Column:

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.codes import strip_ws
 
-# A plain decimal number: optional sign, digits with an optional fraction, and
-# an optional exponent.  Anything else is not a number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a plain decimal number may contain: digits, sign, point and
+# exponent.  Text with any other character (NaN, Infinity, 1d, 0x1p3, x) is
+# not a number; the cast then rejects malformed arrangements (1.2.3, e5, -).
+DECIMAL_CHARACTERS = "0123456789+-.eE"
 
-# Accepted flight date layouts, tried in order.
-DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy h:mm:ss a", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy"]
+# Accepted flight date text: ISO year-month-day or US month/day/year, each with
+# an optional time of day (24-hour, or 12-hour with AM/PM), which is ignored.
+_TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?( ?[AaPp][Mm])?)?"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,7 +35,7 @@ def parse_decimal(c: str | Column, stripped: bool = False) -> Column:
     Pass ``stripped=True`` when surrounding white space is already removed.
     """
     s = _col(c) if stripped else strip_ws(_col(c))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return F.when(F.translate(s, DECIMAL_CHARACTERS, "") == "", s.try_cast("double"))
 
 
 def parse_rounded_int(c: str | Column, stripped: bool = False) -> Column:
@@ -40,6 +44,14 @@ def parse_rounded_int(c: str | Column, stripped: bool = False) -> Column:
 
 
 def parse_flight_date(c: str | Column, stripped: bool = False) -> Column:
-    """A flight date from ISO or US month/day/year text; NULL if neither fits."""
+    """A flight date from ISO or US month/day/year text; NULL if neither fits.
+
+    The text's shape picks one layout, and only the date part is parsed, so
+    each value is parsed once; an impossible date (month 13) is NULL.
+    """
     s = _col(c) if stripped else strip_ws(_col(c))
-    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in DATE_FORMATS])
+    date_part = F.substring_index(F.translate(s, "T", " "), " ", 1)
+    return (
+        F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(date_part, "yyyy-M-d"))
+        .when(s.rlike(US_DATE_PATTERN), F.try_to_date(date_part, "M/d/yyyy"))
+    )
