@@ -58,9 +58,10 @@ def header_positions(archive_lines: DataFrame) -> DataFrame:
     """One row per archive: the header cell chosen for each target, and completeness.
 
     Header cells (line 1, split on commas) meet the fixed alias table in a
-    broadcast left join; one grouped aggregate then picks, per target, the
-    cell with the best (alias rank, exact-before-case-insensitive, position).
-    Column ``_hit_<target>`` holds (header, position) or NULL.
+    broadcast left join.  The best cell per (archive, target) is the
+    smallest (alias rank, exact-before-case-insensitive, position); the hits
+    of one archive (at most 26) are then gathered into a map keyed by
+    target.  Column ``_hit_<target>`` holds (header, position) or NULL.
     """
     spark = archive_lines.sparkSession
     headers = archive_lines.where(F.col("line_no") == 1).select(
@@ -69,15 +70,20 @@ def header_positions(archive_lines: DataFrame) -> DataFrame:
     aliases = F.broadcast(alias_table(spark))
     matches = headers.join(aliases, F.lower(headers["header"]) == F.lower(aliases["alias"]), "left")
     priority = F.col("alias_rank") * 2 + F.when(F.col("header") == F.col("alias"), 0).otherwise(1)
-    rank = F.struct(priority.alias("p"), F.col("position"))
-    hit = F.struct(F.col("header"), F.col("position").cast("int").alias("position"))
-    per_archive = matches.groupBy("source_path").agg(
-        *[F.min_by(hit, F.when(F.col("target") == t, rank)).alias(f"_hit_{t}") for t in TARGET_COLUMNS]
+    best = matches.groupBy("source_path", "target").agg(
+        F.min(F.struct(priority.alias("p"), F.col("position").cast("int").alias("position"),
+                       F.col("header"))).alias("b")
+    )
+    hit = F.struct(F.col("b.header").alias("header"), F.col("b.position").alias("position"))
+    per_archive = best.groupBy("source_path").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", hit))))
+        .alias("_hits")
+    )
+    return per_archive.select(
+        "source_path",
+        *[F.col("_hits")[t].alias(f"_hit_{t}") for t in TARGET_COLUMNS],
+        (F.size("_hits") == len(TARGET_COLUMNS)).alias("complete"),
     )
-    complete = F.lit(True)
-    for t in TARGET_COLUMNS:
-        complete = complete & F.col(f"_hit_{t}").isNotNull()
-    return per_archive.withColumn("complete", complete)
 
 
 def resolve_header_aliases(archive_lines: DataFrame) -> DataFrame:
