@@ -92,3 +92,71 @@ def test_headers_and_lines_match_python_csv(spark, request, folder):
     scanned = queries.archive_csv_scan(spark, tables_dir).collect()
     got_lines = {(r.source_path, r.line_no): tuple(r[t] for t in TARGET_COLUMNS) for r in scanned}
     assert got_lines == want_lines
+
+
+WS = " \t\n\r\f\v"
+NUMBER_CHARS = set("0123456789+-.eE")
+
+
+def _number(text):
+    if text is None:
+        return None
+    s = text.strip(WS)
+    if not s or not set(s) <= NUMBER_CHARS:
+        return None
+    try:
+        return float(s)
+    except ValueError:
+        return None
+
+
+def _date(text):
+    if text is None:
+        return None
+    s = text.strip(WS)
+    part = s.replace("T", " ").split(" ")[0]
+    for fmt in ("%Y-%m-%d", "%m/%d/%Y"):
+        try:
+            d = dt.datetime.strptime(part, fmt).date()
+        except ValueError:
+            continue
+        rest = s[len(part):]
+        if fmt == "%Y-%m-%d" and rest and not rest[1:].replace(":", "").isdigit():
+            return None
+        return d
+    return None
+
+
+def _typed(t, text):
+    from flightdeck.schemas import INT_COLUMNS, REQUIRED_CODES
+    if t == "fl_date":
+        return _date(text)
+    if t in REQUIRED_CODES:
+        s = None if text is None else text.strip(WS).upper()
+        return s or None
+    if t == "op_carrier_fl_num":
+        s = None if text is None else text.strip(WS)
+        return s or None
+    n = _number(text)
+    if t in INT_COLUMNS:
+        return None if n is None else int(round(n))
+    return n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typing_rules_match_python(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    scanned = queries.archive_csv_scan(spark, tables_dir).collect()
+    want = {}
+    bad = set()
+    for r in scanned:
+        values = tuple(_typed(t, r[t]) for t in TARGET_COLUMNS)
+        want[(r.source_path, r.line_no)] = values
+        if values[0] is None:
+            bad.add(r.source_path)
+    got_rows = queries.coerce_flight_fields(spark, tables_dir).collect()
+    got = {(r.source_path, r.line_no): tuple(r[t] for t in TARGET_COLUMNS) for r in got_rows}
+    assert set(got) == set(want)
+    for key, values in want.items():
+        assert got[key] == values, (key, got[key], values)
+    assert {r.source_path for r in got_rows if r.bad_archive} == bad
