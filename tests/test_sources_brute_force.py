@@ -160,3 +160,34 @@ def test_typing_rules_match_python(spark, request, folder):
     for key, values in want.items():
         assert got[key] == values, (key, got[key], values)
     assert {r.source_path for r in got_rows if r.bad_archive} == bad
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_reasons_match_python(spark, request, folder):
+    import re
+
+    from flightdeck.sources.archives import NUMERIC_COLUMNS
+
+    tables_dir = request.getfixturevalue(folder)
+    lines = {(r["source_path"], r["line_no"]): r["line"]
+             for r in pq.read_table(f"{tables_dir}/archive_lines.parquet").to_pylist()}
+    want = {}
+    for r in queries.archive_csv_scan(spark, tables_dir).collect():
+        typed = {t: _typed(t, r[t]) for t in TARGET_COLUMNS}
+        m = re.search(r"otp_([0-9]{4})_([0-9]{2})\.zip$", r.source_path)
+        req = (int(m.group(1)), int(m.group(2))) if m else None
+        reason = None
+        if typed["fl_date"] is None:
+            reason = "bad_date"
+        elif any(typed[c] is None for c in ("op_unique_carrier", "origin", "dest")):
+            reason = "missing_required"
+        elif req is None or (typed["fl_date"].year, typed["fl_date"].month) != req:
+            reason = "outside_month"
+        elif any(r[c] is not None and r[c].strip(WS) != "" and typed[c] is None for c in NUMERIC_COLUMNS):
+            reason = "bad_number"
+        if reason:
+            key = (r.source_path, r.line_no)
+            want[key] = (reason, lines[key])
+    got = {(r.source_path, r.line_no): (r.reason, r.line) for r in queries.quarantine_bad_archive_rows(
+        spark, tables_dir).collect()}
+    assert got == want
