@@ -191,3 +191,39 @@ def test_quarantine_reasons_match_python(spark, request, folder):
     got = {(r.source_path, r.line_no): (r.reason, r.line) for r in queries.quarantine_bad_archive_rows(
         spark, tables_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_yearly_load_outcome_matches_python(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    landed = pq.read_table(f"{tables_dir}/landed_files.parquet").to_pylist()
+    folder_name = min(p["path"].rsplit("/", 1)[0] for p in landed)
+    year = max(int(p["file_name"][4:8]) for p in landed
+               if len(p["file_name"]) == 15 and p["file_name"].startswith("otp_") and p["file_name"].endswith(".zip")
+               and p["file_name"][4:8].isdigit() and p["file_name"][9:11].isdigit())
+    by_path = {p["path"]: p for p in landed}
+    scanned = {}
+    for r in queries.archive_csv_scan(spark, tables_dir).collect():
+        scanned.setdefault(r.source_path, []).append({t: _typed(t, r[t]) for t in TARGET_COLUMNS})
+    resolved = {}
+    for r in queries.resolve_header_aliases(spark, tables_dir).collect():
+        resolved[r.source_path] = r.complete
+    want = {}
+    for m in range(1, 13):
+        path = f"{folder_name}/otp_{year:04d}_{m:02d}.zip"
+        f = by_path.get(path)
+        ready = (f is not None and f["length"] >= 1000 and f["members"] is not None
+                 and any(x.lower().endswith(".csv") for x in f["members"]))
+        if not ready:
+            want[m] = ("not_ready", None, None)
+            continue
+        rows = scanned.get(path, [])
+        in_month = [r for r in rows if r["fl_date"] is not None and (r["fl_date"].year, r["fl_date"].month) == (year, m)]
+        if not resolved.get(path, False) or any(r["fl_date"] is None for r in rows) or any(
+                r[c] is None for r in in_month for c in ("op_unique_carrier", "origin", "dest")):
+            want[m] = ("rejected", None, None)
+        else:
+            want[m] = ("loaded", len(in_month), len(rows) - len(in_month))
+    got = {r.month: (r.status, r.rows_loaded, r.rows_dropped) for r in queries.load_flights_year(spark, tables_dir)
+           .collect()}
+    assert got == want
