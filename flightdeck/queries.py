@@ -1,9 +1,13 @@
 """Named queries over a folder of stored tables.
 
-Each function takes ``(spark, tables_dir)``, reads the tables it needs from
-``<tables_dir>/<name>.parquet`` and returns a lazy DataFrame.  Parameters
-that a caller would normally pass (a month, ``k``, a clock) default to values
-derived from the data, so every query runs over the whole tables as stored.
+Each function takes ``(spark, tables_dir)`` and reads the tables it needs
+from ``<tables_dir>/<name>.parquet``.  Model, report, check and analytics
+queries return lazy DataFrames.  Jobs (loads, upserts, the build, the
+streams) first copy the tables they change into a fresh warehouse under the
+session's checkpoint folder, run there, and return their result.
+Parameters that a caller would normally pass (a month, ``k``, a clock)
+default to values derived from the data, so every query runs over the whole
+tables as stored.
 """
 
 from __future__ import annotations
