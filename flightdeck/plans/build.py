@@ -1,9 +1,10 @@
 """Warehouse build: freshness gate, models in dependency order, declared data tests.
 
 Staging relations are published as temporary views; dimensions, the fact
-(partitioned by year and month) and the marts are written as tables and read
-back, so each later model and every test reads the stored table instead of
-recomputing its lineage.  The fact is written once and the four marts are
+(partitioned by year and month) and the marts are written as tables, read
+back and published under their names too, so each later model and every
+test reads the stored table instead of recomputing its lineage, and users
+can query every layer with ``spark.sql``.  The fact is written once and the four marts are
 built from it.  Tests run right after their model; a failing test skips
 every model downstream of it, and the tests of skipped models are reported
 as ``skipped``.
@@ -80,6 +81,7 @@ class Build:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         stored = self.spark.read.parquet(path).select(*df.columns)
+        stored.createOrReplaceTempView(name)
         self.models[name] = stored
         return stored
 

@@ -166,6 +166,8 @@ def test_build_gate_and_report(spark, wh):
     assert len(report) == 33
     assert all(r.status == "pass" for r in report), [r for r in report if r.status != "pass"]
     assert spark.read.parquet(wh.analytics_path("mart_carrier_reliability")).count() == 1
+    assert spark.sql("SELECT flight_count FROM mart_carrier_reliability").first()[0] == 1
+    assert spark.sql("SELECT count(*) FROM stage_flights").first()[0] == 1
 
 
 def test_fixture_full_refresh(spark, wh):
