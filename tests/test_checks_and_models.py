@@ -99,7 +99,7 @@ def test_distinct_and_heavy_routes_match_brute_force(spark):
     df = staged_routes(spark, rng, 3000)
     pdf = df.toPandas()
     pdf["m"] = pdf.fl_date.map(lambda d: d.replace(day=1))
-    exact = pdf.groupby(["op_unique_carrier", "m"]).apply(lambda g: len(set(zip(g.origin, g.dest))))
+    exact = pdf.drop_duplicates(["op_unique_carrier", "m", "origin", "dest"]).groupby(["op_unique_carrier", "m"]).size()
     for r in sketches.approx_distinct_routes(df).collect():
         assert r.routes == exact[(r.carrier_code, r.month_start)]
     phi = 0.03
