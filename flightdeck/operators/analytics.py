@@ -157,6 +157,39 @@ def route_carrier_share(staged_flights: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("flights") / F.sum("flights").over(route_month))
 
 
+def diversion_by_route(fact: DataFrame) -> DataFrame:
+    """Monthly diverted-flight rate per directional route (``diverted = 1`` over all rows)."""
+    agg = fact.groupBy("origin_airport", "dest_airport", month_start("fl_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("flight_count"),
+        F.count_if(F.col("diverted") == 1).alias("diverted_flights"),
+    )
+    return agg.withColumn("diversion_rate", F.col("diverted_flights") / F.col("flight_count"))
+
+
+def taxi_times_by_airport(staged_flights: DataFrame) -> DataFrame:
+    """Monthly mean taxi-out of departures and taxi-in of arrivals per airport.
+
+    Each flight contributes its taxi-out to its origin and its taxi-in to its
+    destination: one row per flight end from ``explode``, then one grouped
+    aggregate, so the flights are scanned and shuffled once.
+    """
+    ends = staged_flights.select(
+        month_start("fl_date").alias("month_start"),
+        F.explode(F.array(
+            F.struct(F.col("origin").alias("airport_iata"), F.col("taxi_out").alias("taxi_out"),
+                     F.lit(None).cast("double").alias("taxi_in")),
+            F.struct(F.col("dest").alias("airport_iata"), F.lit(None).cast("double").alias("taxi_out"),
+                     F.col("taxi_in").alias("taxi_in")),
+        )).alias("e"),
+    )
+    return ends.groupBy(F.col("e.airport_iata").alias("airport_iata"), "month_start").agg(
+        F.count(F.col("e.taxi_out")).alias("departures_timed"),
+        F.avg("e.taxi_out").alias("avg_taxi_out_min"),
+        F.count(F.col("e.taxi_in")).alias("arrivals_timed"),
+        F.avg("e.taxi_in").alias("avg_taxi_in_min"),
+    )
+
+
 # Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
 def _flown(value: str) -> str:
     return f"avg(CASE WHEN cancelled = 0 THEN {value} END)"
@@ -236,3 +269,21 @@ WITH c AS (SELECT origin, dest, CAST(date_trunc('month', fl_date) AS DATE) AS mo
            FROM ({STAGE_FLIGHTS_SQL}) s GROUP BY 1, 2, 3, 4)
 SELECT *, flights / sum(flights) OVER (PARTITION BY origin, dest, month_start) AS share FROM c
 """
+
+DIVERSION_BY_ROUTE_SQL = f"""
+SELECT origin_airport, dest_airport, CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
+       count(*) AS flight_count, count(*) FILTER (WHERE diverted = 1) AS diverted_flights,
+       CAST(count(*) FILTER (WHERE diverted = 1) AS DOUBLE) / count(*) AS diversion_rate
+FROM ({FACT_FLIGHTS_SQL}) f GROUP BY 1, 2, 3
+"""
+
+TAXI_TIMES_BY_AIRPORT_SQL = f"""
+WITH s AS ({STAGE_FLIGHTS_SQL}),
+     e AS (SELECT origin AS airport_iata, CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
+                  taxi_out, CAST(NULL AS DOUBLE) AS taxi_in FROM s
+           UNION ALL
+           SELECT dest, CAST(date_trunc('month', fl_date) AS DATE), CAST(NULL AS DOUBLE), taxi_in FROM s)
+SELECT airport_iata, month_start, count(taxi_out) AS departures_timed, avg(taxi_out) AS avg_taxi_out_min,
+       count(taxi_in) AS arrivals_timed, avg(taxi_in) AS avg_taxi_in_min
+FROM e GROUP BY 1, 2
+"""

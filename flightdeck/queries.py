@@ -278,6 +278,14 @@ def route_carrier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.route_carrier_share(Model(spark, tables_dir).staged_flights())
 
 
+def diversion_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.diversion_by_route(Model(spark, tables_dir).fact())
+
+
+def taxi_times_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.taxi_times_by_airport(Model(spark, tables_dir).staged_flights())
+
+
 # Bounded-error summaries, network and models
 
 

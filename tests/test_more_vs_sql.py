@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flightdeck import queries
-from flightdeck.operators import quality, sketches
+from flightdeck.operators import analytics, quality, sketches
 from flightdeck.plans import upserts
 from flightdeck.sources import landing, seeds
 from tests.oracle import assert_same, duckdb_result
@@ -18,6 +18,8 @@ CASES = [
     ("approx_heavy_routes", queries.approx_heavy_routes, sketches.HEAVY_ROUTES_SQL),
     ("raw_constraints", queries.raw_constraints, quality.RAW_CONSTRAINTS_SQL),
     ("source_freshness", queries.source_freshness, quality.SOURCE_FRESHNESS_LATEST_LOAD_SQL),
+    ("diversion_by_route", queries.diversion_by_route, analytics.DIVERSION_BY_ROUTE_SQL),
+    ("taxi_times_by_airport", queries.taxi_times_by_airport, analytics.TAXI_TIMES_BY_AIRPORT_SQL),
 ]
 
 
