@@ -206,3 +206,15 @@ def test_daily_chain_retries_a_failing_step(spark, wh, monkeypatch):
     steps = [(r.step, r.attempt, r.status) for r in log]
     assert steps == [("check_landed_files", 1, "ok"), ("load_flights /l", 1, "ok"), ("load_weather", 1, "error"),
                      ("load_weather", 2, "ok"), ("build_warehouse", 1, "ok")]
+
+
+def test_failed_month_write_keeps_the_old_month(spark, wh):
+    stored = [flight(dt.date(2024, 1, 5), 2024, 1), flight(dt.date(2024, 1, 6), 2024, 1)]
+    wh.seed_from(flight_rows=spark.createDataFrame(stored, FLIGHTS))
+    before = counts(wh)
+    # A batch whose values fail while the write runs, standing in for a job that dies mid-write.
+    batch = spark.createDataFrame([flight(dt.date(2024, 1, 9), 2024, 1)], FLIGHTS).withColumn(
+        "dep_delay", F.raise_error(F.lit("write failed")).cast("double"))
+    with pytest.raises(Exception):
+        wh.write_month(batch, 2024, 1)
+    assert counts(wh) == before
