@@ -3,8 +3,8 @@
 Layout under one root folder:
 
 ``raw/flights/year=Y/month=M/``   flights, partitioned by the archive's month
-``raw/weather_daily/version=N/``  weather, one full version per load
-``raw/airports/version=N/``       airports, one full version per upsert
+``raw/weather_daily/version=N/``  weather, one full version per load (N rising)
+``raw/airports/version=N/``       airports, one full version per upsert (N rising)
 ``raw/ingestion_runs/``           append-only audit log
 ``analytics/<name>/``             dimensions, fact (partitioned) and marts
 ``quarantine/<name>/``            rows set aside by loads
@@ -21,6 +21,7 @@ current version in place.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,8 +126,14 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(f"{self.versioned_path(name)}/version={v}")
 
     def write_version(self, name: str, df: DataFrame, schema) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
-        v = (self.current_version(name) or 0) + 1
+        """Write ``df`` as the next version of ``name`` and return it read back.
+
+        Version numbers rise and are unique per write (at least the write's
+        start time in microseconds), so a folder left behind by a failed
+        write, which holds no committed files and is never read, cannot
+        collide with a later version.
+        """
+        v = max((self.current_version(name) or 0) + 1, time.time_ns() // 1000)
         path = f"{self.versioned_path(name)}/version={v}"
         df.select(*[f.name for f in schema.fields]).write.mode("error").parquet(path)
         return self.spark.read.schema(schema).parquet(path)

@@ -218,3 +218,15 @@ def test_failed_month_write_keeps_the_old_month(spark, wh):
     with pytest.raises(Exception):
         wh.write_month(batch, 2024, 1)
     assert counts(wh) == before
+
+
+def test_failed_weather_version_keeps_the_current_one(spark, wh):
+    current = spark.createDataFrame([("AAA", dt.date(2024, 1, 1), 1.0, 0.0, 0.0, 0.0, 1, T0)], WEATHER_DAILY)
+    wh.write_weather(current)
+    # A version whose values fail while it is written, standing in for a job that dies mid-write.
+    broken = current.withColumn("precip_mm", F.raise_error(F.lit("write failed")).cast("double"))
+    with pytest.raises(Exception):
+        wh.write_weather(broken)
+    assert [(r.airport_iata, r.precip_mm) for r in wh.weather().collect()] == [("AAA", 0.0)]
+    wh.write_weather(current.withColumn("precip_mm", F.lit(2.0)))
+    assert [r.precip_mm for r in wh.weather().collect()] == [2.0]
