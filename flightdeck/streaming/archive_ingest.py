@@ -5,7 +5,7 @@ whole archives (the landing writes an archive's lines in one commit), so an
 archive is complete once its file is in a micro-batch.  The ready archives
 of a batch are loaded exactly as the yearly load does, in landing order
 (landing time, then path), so the newest accepted archive of each month
-wins; archives older than the one a month already holds are skipped.  A
+wins; archives no newer than the one a month already holds are skipped.  A
 small progress table records which archive each month holds.  Month writes replace partitions and the
 stream's checkpoint records consumed files, so a restart neither skips nor
 duplicates an archive.
@@ -47,15 +47,15 @@ def _progress_path(wh: Warehouse) -> str:
     return f"{wh.root}/raw/_archive_progress"
 
 
-def loaded_archives(wh: Warehouse) -> dict[tuple[int, int], _dt.datetime]:
-    """Landing time of the archive each month currently holds (one row per month)."""
+def loaded_archives(wh: Warehouse) -> dict[tuple[int, int], tuple]:
+    """(landing time, path) of the archive each month currently holds (one row per month)."""
     try:
         df = wh.spark.read.schema(PROGRESS).parquet(_progress_path(wh))
     except AnalysisException:
         return {}
     rows = df.where(F.col("status") == "loaded").groupBy("year", "month").agg(
-        F.max("modified_at").alias("m")).collect()
-    return {(r["year"], r["month"]): r["m"] for r in rows}
+        F.max(F.struct("modified_at", "source_path")).alias("m")).collect()
+    return {(r["year"], r["month"]): (r["m"]["modified_at"], r["m"]["source_path"]) for r in rows}
 
 
 def ready_archives(landed_files: DataFrame, paths: DataFrame) -> DataFrame:
@@ -77,8 +77,9 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, landed_files: DataFrame, load_
     Archives of the same month are applied oldest first (by landing time,
     then path), so the newest accepted archive ends up holding the month and
     a rejected newer archive leaves the older one in place, exactly as
-    loading them one after another in landing order would.  Archives older
-    than the one a month already holds are skipped.
+    loading them one after another in landing order would.  Archives no
+    newer than the one a month already holds are skipped, so replaying a
+    batch after a failure loads and audits nothing twice.
     """
     paths = batch.select("source_path").distinct()
     candidates = ready_archives(landed_files, paths).collect()
@@ -86,9 +87,10 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, landed_files: DataFrame, load_
     by_month: dict[tuple[int, int], list[tuple]] = {}
     for r in candidates:
         key = (r["year"], r["month"])
-        if key in held and r["modified_at"] < held[key]:
+        rank = (r["modified_at"], r["path"])
+        if key in held and rank <= held[key]:
             continue
-        by_month.setdefault(key, []).append((r["modified_at"], r["path"]))
+        by_month.setdefault(key, []).append(rank)
     for lst in by_month.values():
         lst.sort()
     rounds = max((len(v) for v in by_month.values()), default=0)

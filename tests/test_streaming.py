@@ -111,3 +111,7 @@ def test_newest_accepted_archive_wins(spark):
     assert {r.source_file for r in wh.flights().collect()} == {"otp_2024_01.zip"}
     audited = [r.notes for r in wh.runs().collect()]
     assert audited == ["2024-01", "2024-01"]
+    # Replaying the same batch, as after a failure, changes nothing.
+    archive_ingest.ingest_batch(wh, lines_df, landed_df, dt.datetime(2024, 3, 1))
+    assert {(r.year, r.month): r.row_count for r in month_row_counts(wh.flights()).collect()} == counts
+    assert len(wh.runs().collect()) == 2
