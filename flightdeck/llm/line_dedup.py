@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.cutting import without_parts
-from flightdeck.llm.links import similar_pairs
+from flightdeck.llm.links import hash_filter, similar_pairs
 from flightdeck.llm.storage import stored
 from flightdeck.llm.words import Slice, groups, mix, slices
 
@@ -87,14 +87,15 @@ def _set_hash(word: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(word + np.uint64(1)), begin)).view(np.int64)
 
 
-def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similarity: float, whole: bool) -> DataFrame:
+def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similarity: float, wanted: np.ndarray | None = None) -> DataFrame:
     """One row for each line with words.
 
-    Without ``whole``: its place, size, sketch and prefix (the latter only if
-    the batch holds no earlier line with the same words).  With ``whole``: the
-    hash of its set and all words, once for each batch.
+    Its place, size, sketch and prefix; the latter only if the batch holds no
+    earlier line with the same words.  With ``wanted``, a table of set hashes:
+    the hash of each wanted set and all its words, once for each batch.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(rarity)
+    whole = wanted is not None
+    shared = documents.sparkSession.sparkContext.broadcast((rarity, wanted))
     key = documents.schema[id].dataType.simpleString()
     schema = "id bigint, members array<bigint>" if whole else f"id {key}, line int, set bigint, size int, sketch bigint, prefix array<bigint>"
 
@@ -102,7 +103,7 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
         for batch in batches:
             seen = np.empty(0, dtype=np.int64)
             for part in slices(batch.column(1)):
-                row, line, begin, word = _line_sets(part, shared.value)
+                row, line, begin, word = _line_sets(part, shared.value[0])
                 if not len(begin):
                     continue
                 size = np.diff(begin, append=len(word))
@@ -110,7 +111,7 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
                 _, first = np.unique(sets, return_index=True)
                 first = first[~np.isin(sets[first], seen)]
                 new = np.zeros(len(sets), dtype=bool)
-                new[first] = True
+                new[first] = shared.value[1][sets[first] % len(shared.value[1])] if whole else True
                 seen = np.concatenate((seen, sets[first]))
                 length = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 length = np.where(new, length, 0)
@@ -182,12 +183,11 @@ def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "tex
     """
     counts = count_words(documents.select(F.col(text).cast("string")))
     rarity = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint64)
-    lines = stored(_lines(documents, id, text, rarity, similarity, False), "lines")
+    lines = stored(_lines(documents, id, text, rarity, similarity), "lines")
     entries = lines.select("id", "line", "set", "size", "sketch", F.posexplode("prefix").alias("position", "word"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        words = _lines(documents, id, text, rarity, similarity, True)
-        return similar_pairs(pairs, words, similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
+        return similar_pairs(pairs, lambda sets: _lines(documents, id, text, rarity, similarity, hash_filter(sets)), similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
 
     first = stored(verified(_meetings(entries.withColumn("ask", F.lit(True)), similarity, False)), "line-pairs")
     near = first.where("near").select("set")

@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.storage import stored
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+_FILTER_BITS = 1 << 23
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size that is true at ``hash % len(table)`` for every value of the only column."""
+    bit = F.pmod(F.col(hashes.columns[0]), F.lit(_FILTER_BITS)) + 1
+    blocks = hashes.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    table = np.zeros((_FILTER_BITS >> 15, 1 << 15), dtype=bool)
+    for row in blocks:
+        table[row.block - 1] = np.unpackbits(np.frombuffer(row.bits, dtype=np.uint8), bitorder="little")
+    return table.reshape(-1)
+
+
+def similar_pairs(pairs: DataFrame, members_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """``pairs`` (a, b) with ``near``: whether the Jaccard similarity of their sets is high enough.
 
-    ``sets`` has an ``id`` and its distinct ``members``; only those that occur in a pair are shuffled.
+    ``members_of`` takes the distinct ids that occur in pairs, and returns each
+    ``id`` with its distinct ``members``; it may return more ids.
     """
+    pairs = stored(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = sets.join(needed, "id", "left_semi").dropDuplicates(["id"])
+    sets = stored(members_of(needed).join(needed, "id", "left_semi").dropDuplicates(["id"]), "members")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.links import components, similar_pairs
+from flightdeck.llm.links import components, hash_filter, similar_pairs
 from flightdeck.llm.storage import stored
 from flightdeck.llm.words import Slice, mix, runs, slices
 
@@ -80,13 +80,20 @@ def dart_sketches(row: np.ndarray, unit: np.ndarray, texts: int, size: int) -> n
     return sketch
 
 
-def _sketched(documents: DataFrame, id: str, text: str, length: int, whole: bool) -> DataFrame:
-    """For each document with words: its copies' common hashes, size and bands, or with ``whole`` all members."""
+def _sketched(documents: DataFrame, id: str, text: str, length: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """For each document with words: its copies' common hashes and its bands.
+
+    With ``wanted``, a table of hashed ids: all members of the wanted documents.
+    """
+    whole = wanted is not None
+    shared = documents.sparkSession.sparkContext.broadcast(wanted)
     key = documents.schema[id].dataType.simpleString()
     schema = f"id {key}, members array<bigint>" if whole else f"id {key}, hash_a bigint, hash_b bigint, bands array<bigint>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if whole:
+                batch = batch.filter(pa.array(shared.value[batch.column(2).to_numpy() % len(shared.value)]))
             for part in slices(batch.column(1)):
                 row, unit = _occurrences(part, length)
                 order = np.argsort(row, kind="stable")
@@ -107,7 +114,7 @@ def _sketched(documents: DataFrame, id: str, text: str, length: int, whole: bool
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(len(begin) + 1) * BANDS, pa.int32()), pa.array(band.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, hashes), bands], names=["id", "hash_a", "hash_b", "bands"])
 
-    return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string")).mapInArrow(run, schema)
+    return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string"), F.xxhash64(id)).mapInArrow(run, schema)
 
 
 def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
@@ -118,7 +125,7 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     connect.  Documents without words, a text or an id have no row.  Rows that
     repeat an id are one document.
     """
-    sketches = stored(_sketched(documents, id, text, run_words, False), "sketches")
+    sketches = stored(_sketched(documents, id, text, run_words), "sketches")
     copies = ["hash_a", "hash_b"]
     first = sketches.groupBy(copies).agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"))
     first = stored(first, "copies")
@@ -126,7 +133,9 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     leaders = entries.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     star = entries.join(leaders, "band").where("id <> leader").groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b"))
 
-    members = _sketched(documents, id, text, run_words, True)
+    def members(ids: DataFrame) -> DataFrame:
+        return _sketched(documents, id, text, run_words, hash_filter(ids.select(F.xxhash64("id"))))
+
     checked = stored(similar_pairs(star, members, similarity), "star")
     links = checked.where("near")
     groups = components(links)
@@ -139,7 +148,7 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     across = across.join(placed.select("band", F.col("component").alias("x"), F.col("id").alias("a")), ["band", "x"])
     across = across.join(placed.select("band", F.col("component").alias("y"), F.col("id").alias("b")), ["band", "y"])
     rest = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(checked, ["a", "b"], "left_anti")
-    rest = stored(similar_pairs(stored(rest, "rest"), members, similarity).where("near"), "rest-links")
+    rest = stored(similar_pairs(rest, members, similarity).where("near"), "rest-links")
     if not rest.isEmpty():
         groups = components(links.select("a", "b").union(rest.select("a", "b")))
     first = first.join(groups, first["first"] == groups["id"], "left").select(*copies, F.coalesce("component", "first").alias("group_id"))
