@@ -7,7 +7,7 @@ An exact set-similarity join over the sets of words of all lines:
 2. Two sets with a Jaccard similarity of at least t share a word among their
    rarest words (the prefix), so lines meet at these words only.
 3. Of the lines that meet, drop pairs by length, by the position of the shared
-   word, and by a parity sketch: each word flips one bit of 64, so two sets
+   word, and by a parity sketch: each word flips one bit of 128, so two sets
    differ in at least as many words as their sketches differ in bits.
 4. Verify the Jaccard similarity of what is left from the whole sets.
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.cutting import without_parts
-from flightdeck.llm.links import hash_filter, similar_pairs
+from flightdeck.llm.links import hash_filter, may_be_in, similar_pairs
 from flightdeck.llm.storage import stored
 from flightdeck.llm.words import Slice, groups, mix, slices
 
@@ -97,7 +97,7 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
     whole = wanted is not None
     shared = documents.sparkSession.sparkContext.broadcast((rarity, wanted))
     key = documents.schema[id].dataType.simpleString()
-    schema = "id bigint, members array<bigint>" if whole else f"id {key}, line int, set bigint, size int, sketch bigint, prefix array<bigint>"
+    schema = "id bigint, members array<bigint>" if whole else f"id {key}, line int, set bigint, size int, sketch_a bigint, sketch_b bigint, prefix array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,15 +116,20 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
                 length = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 length = np.where(new, length, 0)
                 inside = np.arange(len(word)) - np.repeat(begin, size) < np.repeat(length, size)
-                words = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), pa.array(word[inside].view(np.int64)))
+                ends = pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32())
                 if whole:
                     keep = pa.array(new)
+                    words = pa.ListArray.from_arrays(ends, pa.array(word[inside].view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array(sets).filter(keep), words.filter(keep)], names=["id", "members"])
                 else:
-                    sketch = np.bitwise_xor.reduceat(np.uint64(1) << (word & np.uint64(63)), begin).view(np.int64)
+                    # Lines that meet only because 32 bits of two words agree don't pass the later steps.
+                    words = pa.ListArray.from_arrays(ends, pa.array((word[inside] >> np.uint64(6)).astype(np.uint32).view(np.int32)))
+                    flip = np.uint64(1) << (word & np.uint64(63))
+                    half = (word & np.uint64(64)) != 0
+                    sketch = [np.bitwise_xor.reduceat(np.where(x, flip, np.uint64(0)), begin).view(np.int64) for x in (half, ~half)]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row + part.first)), pa.array(line, pa.int32()), pa.array(sets), pa.array(size, pa.int32()), pa.array(sketch), words],
-                        names=["id", "line", "set", "size", "sketch", "prefix"])
+                        [batch.column(0).take(pa.array(row + part.first)), pa.array(line, pa.int32()), pa.array(sets), pa.array(size, pa.int32()), *map(pa.array, sketch), words],
+                        names=["id", "line", "set", "size", "sketch_a", "sketch_b", "prefix"])
 
     return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string")).mapInArrow(run, schema)
 
@@ -136,7 +141,7 @@ def _meetings(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
     with ``ask`` get pairs: all of them with ``every``, else one for each word.
     """
     def group(columns: list[np.ndarray]) -> pa.RecordBatch:
-        word, sets, size, position, sketch, ask = columns
+        word, sets, size, position, *sketch, ask = columns
         begin = np.flatnonzero(np.diff(word, prepend=word[:1] - 1))
         begin = np.repeat(begin, np.diff(begin, append=len(word)))
         index = np.arange(len(word)) - begin
@@ -147,7 +152,8 @@ def _meetings(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
             least = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
             copy = sets[active] == sets[other]
             hit = ~copy & (least <= np.minimum(a - position[active], b - position[other])) & (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9)
-            hit[hit] = np.bitwise_count((sketch[active[hit]] ^ sketch[other[hit]]).view(np.uint64)) <= (a + b - 2 * least)[hit]
+            apart = sum(np.bitwise_count((x[active[hit]] ^ x[other[hit]]).view(np.uint64)).astype(np.int64) for x in sketch)
+            hit[hit] = apart <= (a + b - 2 * least)[hit]
             found.append((sets[active[hit]], sets[other[hit]]))
             step += 1
             active = active[~copy & (index[active] > step) & (every | ~hit)]
@@ -170,7 +176,7 @@ def _meetings(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
             yield group([np.concatenate(x) for x in zip(*held)])
 
     order = entries.repartition("word").sortWithinPartitions("word", "id", "line")
-    return order.select("word", "set", "size", "position", "sketch", "ask").mapInArrow(run, "a bigint, b bigint").distinct()
+    return order.select("word", "set", "size", "position", "sketch_a", "sketch_b", "ask").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -184,18 +190,24 @@ def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "tex
     counts = count_words(documents.select(F.col(text).cast("string")))
     rarity = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint64)
     lines = stored(_lines(documents, id, text, rarity, similarity), "lines")
-    entries = lines.select("id", "line", "set", "size", "sketch", F.posexplode("prefix").alias("position", "word"))
+    entries = lines.select("id", "line", "set", "size", "sketch_a", "sketch_b", F.posexplode("prefix").alias("position", "word"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return similar_pairs(pairs, lambda sets: _lines(documents, id, text, rarity, similarity, hash_filter(sets)), similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
+        def members(sets: DataFrame) -> DataFrame:
+            wanted = hash_filter(sets)
+            holders = lines.where(F.size("prefix") > 0).where(may_be_in(wanted, F.col("set")))
+            there = may_be_in(hash_filter(holders.select(F.xxhash64("id"))), F.xxhash64(id))
+            return _lines(documents.select(id, text).where(there), id, text, rarity, similarity, wanted)
+
+        return similar_pairs(pairs, members, similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
 
     first = stored(verified(_meetings(entries.withColumn("ask", F.lit(True)), similarity, False)), "line-pairs")
     near = first.where("near").select("set")
-    open_sets = first.where(~F.col("near")).select("set", F.lit(True).alias("ask"))
+    open_sets = first.where(~F.col("near")).select("set")
     if not open_sets.isEmpty():
-        asked = entries.join(open_sets, "set", "left").withColumn("ask", F.coalesce("ask", F.lit(False)))
-        asked = asked.join(asked.where("ask").select("word").distinct(), "word", "left_semi")
-        near = near.union(verified(_meetings(asked, similarity, True)).where("near").select("set"))
+        asked = entries.withColumn("ask", may_be_in(hash_filter(open_sets), F.col("set")))
+        asked = asked.where(may_be_in(hash_filter(asked.where("ask").select(F.col("word").cast("long"))), F.col("word")))
+        near = near.union(verified(_meetings(asked, similarity, True)).where("near").select("set")).distinct()
     place = F.struct("id", "line")
     sets = lines.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(near.withColumn("near", F.lit(True)), "set", "left")
     sets = sets.where("n > 1 or near").select("set", "first", F.coalesce("near", F.lit(False)).alias("near"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.storage import stored
@@ -24,6 +25,17 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
+def may_be_in(table: np.ndarray, hashes: Column) -> Column:
+    """Whether a hash may be among those that the table was made from."""
+    shared = SparkSession.active().sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def look_up(values: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[values.to_numpy() % len(shared.value)])
+
+    return look_up(hashes)
+
+
 def similar_pairs(pairs: DataFrame, members_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """``pairs`` (a, b) with ``near``: whether the Jaccard similarity of their sets is high enough.
 
