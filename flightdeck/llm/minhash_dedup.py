@@ -11,7 +11,7 @@ in which its darts fill the sketch, so the cost hardly depends on its length.
 Documents that agree in a whole band of coordinates are candidates.  Copies
 are one document from here on, and each candidate pair is verified from the
 whole multisets.  Members of a bucket are compared with its smallest id first;
-only members that are not in one group after that are compared with each other.
+only members that are still in different groups are then compared with each other.
 """
 
 from __future__ import annotations
@@ -131,25 +131,30 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     first = stored(first, "copies")
     entries = first.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     leaders = entries.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    star = entries.join(leaders, "band").where("id <> leader").groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b"))
+    led = stored(entries.join(leaders, "band").select("band", "id", "leader"), "buckets")
 
     def members(ids: DataFrame) -> DataFrame:
         return _sketched(documents, id, text, run_words, hash_filter(ids.select(F.xxhash64("id"))))
 
-    checked = stored(similar_pairs(star, members, similarity), "star")
-    links = checked.where("near")
-    groups = components(links)
-
-    placed = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = stored(placed.join(mixed.select("band"), "band"), "mixed-buckets")
-    parts = placed.select("band", "component").distinct()
-    across = parts.select("band", F.col("component").alias("x")).join(parts.select("band", F.col("component").alias("y")), "band").where("x < y")
-    across = across.join(placed.select("band", F.col("component").alias("x"), F.col("id").alias("a")), ["band", "x"])
-    across = across.join(placed.select("band", F.col("component").alias("y"), F.col("id").alias("b")), ["band", "y"])
-    rest = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(checked, ["a", "b"], "left_anti")
-    rest = stored(similar_pairs(rest, members, similarity).where("near"), "rest-links")
-    if not rest.isEmpty():
-        groups = components(links.select("a", "b").union(rest.select("a", "b")))
+    # First the smallest id that a document meets in most buckets, then all smallest ids, then everyone.
+    meetings = led.where("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("n"))
+    pairs = meetings.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", "n").alias("b"))
+    checked = stored(similar_pairs(pairs, members, similarity), "checked")
+    for everyone in (False, True):
+        groups = components(checked.where("near"))
+        placed = led.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        placed = stored(placed.join(mixed.select("band"), "band"), "mixed-buckets")
+        if everyone:
+            parts = placed.select("band", "component").distinct()
+            pairs = parts.select("band", F.col("component").alias("x")).join(parts.select("band", F.col("component").alias("y")), "band").where("x < y")
+            pairs = pairs.join(placed.select("band", F.col("component").alias("x"), F.col("id").alias("a")), ["band", "x"])
+            pairs = pairs.join(placed.select("band", F.col("component").alias("y"), F.col("id").alias("b")), ["band", "y"])
+        else:
+            heads = placed.where("id = leader").select("band", F.col("component").alias("head"))
+            pairs = placed.join(heads, "band").where("component <> head").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(checked, ["a", "b"], "left_anti")
+        checked = checked.union(stored(similar_pairs(pairs, members, similarity), "checked"))
+    groups = components(checked.where("near"))
     first = first.join(groups, first["first"] == groups["id"], "left").select(*copies, F.coalesce("component", "first").alias("group_id"))
     return sketches.select("id", *copies).join(first, copies).select(F.col("id").alias(id), "group_id")

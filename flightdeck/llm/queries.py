@@ -20,6 +20,7 @@ from flightdeck.llm.passage_dedup import remove_repeated_passages
 from flightdeck.llm.quality import learn_quality, score_quality
 from flightdeck.llm.sentencepiece_codec import decode, encode
 from flightdeck.llm.sharding import balanced_shards
+from flightdeck.llm.vector_dedup import near_vectors
 from flightdeck.tables import Tables
 
 SHARDS = 24
@@ -57,6 +58,11 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.groupBy("doc_id").agg(F.count("*").alias("n_removed"), F.count_if("near").alias("n_near"), F.sort_array(F.collect_list("line")).alias("removed_lines"))
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of each vector; the smallest id of a component is kept."""
+    return near_vectors(Tables(spark, tables_dir).read("embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the piece ids of each document and of the text decoded from them."""
     documents = Tables(spark, tables_dir).read("documents")
