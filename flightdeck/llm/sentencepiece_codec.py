@@ -216,4 +216,5 @@ def decode(encoded: DataFrame, model: str, *, ids: str = "ids", keep: list[str]
             texts = [_codec(name).decode(column[i].as_py() or []) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=schema.fieldNames())
 
-    return encoded.select(*[encoded[c] for c in keep], encoded[ids].alias("__ids")).mapInArrow(run, schema)
+    rows = encoded.select(*[encoded[c] for c in keep], encoded[ids])
+    return rows.toDF(*(f"c{i}" for i in range(len(keep) + 1))).mapInArrow(run, schema)

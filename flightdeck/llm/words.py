@@ -157,4 +157,5 @@ def map_texts(documents: DataFrame, text: str, keep: list[str], added: StructTyp
                 columns = [batch.column(i) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays(columns + work(batch.column(len(keep))), names=names)
 
-    return documents.select(*[documents[c] for c in keep], documents[text].cast("string").alias("__text")).mapInArrow(run, schema)
+    rows = documents.select(*[documents[c] for c in keep], documents[text].cast("string"))
+    return rows.toDF(*(f"c{i}" for i in range(len(keep) + 1))).mapInArrow(run, schema)
