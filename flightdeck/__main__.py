@@ -78,6 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("--payload", required=True)
     d.add_argument("--load-time")
     d.add_argument("--retries", type=int, default=2)
+    d.add_argument("--require-weather", action="store_true", help="stop before loading if the weather file is missing")
 
     args = parser.parse_args(argv)
     spark = build_session("flightdeck")
@@ -99,7 +100,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         out = daily.daily_refresh_run(spark, wh, t.landed_files(), t.archive_lines(), t.weather_payloads(),
                                       t.hub_list(), t.carrier_seed(), args.year, args.payload,
-                                      _time(args.load_time), retries=args.retries)
+                                      _time(args.load_time), retries=args.retries, require_weather=args.require_weather)
     out.show(100, truncate=False)
     return 0
 

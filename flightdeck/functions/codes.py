@@ -15,13 +15,12 @@ def norm_code(c: str | Column) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-# White space removed from both ends of archive fields (space, tab, line
-# breaks, form feed, vertical tab).
-WHITESPACE = " \t\n\r\f\v"
+# All Unicode white space, the non-breaking space included.
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove all leading and trailing white space, tabs included."""
+    """Remove all leading and trailing white space."""
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 

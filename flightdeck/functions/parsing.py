@@ -19,9 +19,10 @@ from flightdeck.functions.codes import strip_ws
 DECIMAL_CHARACTERS = "0123456789+-.eE"
 
 # Accepted flight date text: ISO year-month-day or US month/day/year, each with
-# an optional time of day (24-hour, or 12-hour with AM/PM), which is ignored.
+# an optional time of day (24-hour, with an optional fraction and zone for ISO
+# dates, or 12-hour with AM/PM), which is ignored.
 _TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?( ?[AaPp][Mm])?)?"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?( ?(Z|[+-][0-9]{2}:?([0-9]{2})?))?)?$"
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + "$"
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import flown_mean, month_start, reliability_measures
-from flightdeck.operators.star import FACT_FLIGHTS_SQL
 
 
 def mart_carrier_reliability(fact: DataFrame) -> DataFrame:
@@ -77,48 +76,3 @@ def _flown(value: str) -> str:
 _RELIABILITY = """count(*) AS flight_count,
        count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights,
        CAST(count(*) FILTER (WHERE cancelled = 1) AS DOUBLE) / count(*) AS cancel_rate"""
-
-MART_CARRIER_RELIABILITY_SQL = f"""
-SELECT carrier_code, CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
-       {_RELIABILITY},
-       {_flown('arr_delay')} AS avg_arr_delay_min,
-       {_flown('is_on_time')} AS on_time_rate
-FROM ({FACT_FLIGHTS_SQL}) fct
-GROUP BY 1, 2
-"""
-
-MART_AIRPORT_OPS_SQL = f"""
-SELECT origin_airport AS airport_iata, CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
-       {_RELIABILITY},
-       {_flown('dep_delay')} AS avg_dep_delay_min,
-       {_flown('arr_delay')} AS avg_arr_delay_min,
-       {_flown('is_on_time')} AS on_time_rate
-FROM ({FACT_FLIGHTS_SQL}) fct
-GROUP BY 1, 2
-"""
-
-MART_WEATHER_IMPACT_SQL = f"""
-SELECT origin_weather_bucket AS weather_bucket,
-       CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
-       count(*) AS flight_count,
-       {_flown('arr_delay')} AS avg_arr_delay_min,
-       {_flown('dep_delay')} AS avg_dep_delay_min,
-       {_flown('is_on_time')} AS on_time_rate,
-       {_flown('weather_delay')} AS avg_weather_delay_min,
-       avg(origin_precip_mm) AS avg_precip_mm,
-       avg(origin_wind_max_kmh) AS avg_wind_kmh
-FROM ({FACT_FLIGHTS_SQL}) fct
-WHERE origin_weather_bucket IS NOT NULL
-GROUP BY 1, 2
-"""
-
-MART_ROUTE_PERFORMANCE_SQL = f"""
-SELECT origin_airport, dest_airport, CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
-       count(*) AS flight_count,
-       {_flown('arr_delay')} AS avg_arr_delay_min,
-       {_flown('is_on_time')} AS on_time_rate,
-       avg(distance) AS avg_distance_miles
-FROM ({FACT_FLIGHTS_SQL}) fct
-GROUP BY 1, 2, 3
-HAVING count(*) >= 1
-"""

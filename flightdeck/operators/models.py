@@ -73,7 +73,7 @@ def on_time_training_rows(fact: DataFrame) -> DataFrame:
 
 
 def on_time_classifier(fact: DataFrame, test_fraction: float = 0.2, seed: int = 7,
-                       num_features: int = 1 << 12, max_iter: int = 10, reg_param: float = 0.1) -> DataFrame:
+                       num_features: int = 1 << 18, max_iter: int = 100, reg_param: float = 0.01) -> DataFrame:
     """Train a logistic model of on-time arrival and report held-out quality.
 
     Returns one row per split (train, test): rows, accuracy, area under ROC,

@@ -15,11 +15,6 @@ from pyspark.sql.types import StringType
 
 from flightdeck.functions import norm_code, year_month_label
 from flightdeck.schemas import FLIGHTS, RAW_REQUIRED
-from flightdeck.operators.staging import (
-    STAGE_AIRPORTS_SQL,
-    STAGE_FLIGHTS_SQL,
-    STAGE_LOAD_RUNS_SQL,
-)
 
 WARN_AFTER = _dt.timedelta(hours=24)
 ERROR_AFTER = _dt.timedelta(days=7)
@@ -261,7 +256,7 @@ def stale_and_failed_loads(staged_runs: DataFrame) -> DataFrame:
     ).agg(F.max("run_id").alias("_last_ok"))
     flagged = staged_runs.where((F.col("status") != "ok") | F.col("finished_at").isNull())
     joined = flagged.join(
-        F.broadcast(last_ok),
+        last_ok,
         flagged["source_name"].eqNullSafe(last_ok["_s"]) & flagged["notes"].eqNullSafe(last_ok["_n"]),
         "left",
     )
@@ -283,45 +278,6 @@ SELECT column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END
 FROM (UNPIVOT c ON fl_date, op_unique_carrier, origin, dest INTO NAME column_name VALUE failures)
 """
 
-CHECK_UNIQUE_AIRPORT_CODES_SQL = f"""
-SELECT iata_code AS value, count(*) AS occurrences
-FROM ({STAGE_AIRPORTS_SQL}) a
-WHERE iata_code IS NOT NULL
-GROUP BY 1 HAVING count(*) > 1
-"""
-
-CHECK_RELATIONSHIPS_FLIGHTS_SQL = f"""
-WITH f AS ({STAGE_FLIGHTS_SQL}), a AS ({STAGE_AIRPORTS_SQL})
-SELECT 'op_unique_carrier' AS check_column, op_unique_carrier AS value, count(*) AS orphan_rows
-FROM f WHERE op_unique_carrier IS NOT NULL
-  AND op_unique_carrier NOT IN (SELECT carrier_code FROM carrier_seed WHERE carrier_code IS NOT NULL)
-GROUP BY 2
-UNION ALL
-SELECT 'origin', origin, count(*) FROM f
-WHERE origin IS NOT NULL AND origin NOT IN (SELECT iata_code FROM a WHERE iata_code IS NOT NULL)
-GROUP BY 2
-UNION ALL
-SELECT 'dest', dest, count(*) FROM f
-WHERE dest IS NOT NULL AND dest NOT IN (SELECT iata_code FROM a WHERE iata_code IS NOT NULL)
-GROUP BY 2
-"""
-
-CHECK_ACCEPTED_STATUS_SQL = f"""
-SELECT status AS value, count(*) AS row_count
-FROM ({STAGE_LOAD_RUNS_SQL}) r
-WHERE status IS NOT NULL AND status NOT IN ('ok', 'error')
-GROUP BY 1
-"""
-
-WEATHER_KEY_COLLISIONS_SQL = f"""
-WITH k AS (SELECT upper(trim(airport_iata)) AS airport_iata, weather_date,
-                  count(*) AS n, count(DISTINCT airport_iata) AS stored_codes
-           FROM weather_daily GROUP BY 1, 2 HAVING count(*) > 1),
-     f AS (SELECT origin, fl_date, count(*) AS flights FROM ({STAGE_FLIGHTS_SQL}) s GROUP BY 1, 2)
-SELECT k.airport_iata, k.weather_date, k.stored_codes, coalesce(f.flights, 0) AS flights_affected
-FROM k LEFT JOIN f ON f.origin = k.airport_iata AND f.fl_date = k.weather_date
-"""
-
 DUPLICATE_FLIGHT_ROWS_SQL = """
 WITH g AS (SELECT source_file, count(*) AS n FROM flight_rows GROUP BY ALL_COLUMNS HAVING count(*) > 1)
 SELECT source_file, count(*) AS distinct_rows, CAST(sum(n - 1) AS BIGINT) AS extra_rows
@@ -337,27 +293,6 @@ WHERE year IS NOT NULL AND month IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
 
-LOAD_RECONCILIATION_SQL = f"""
-WITH r AS ({STAGE_LOAD_RUNS_SQL}),
-     a AS (SELECT notes AS year_month,
-                  arg_max_null(row_count, (coalesce(epoch_us(finished_at), -9223372036854775807), run_id)) AS audited_rows
-           FROM r WHERE source_name = 'bts_flights' AND status = 'ok' GROUP BY 1),
-     s AS (SELECT printf('%04d-%02d', year, month) AS year_month, count(*) AS stored_rows
-           FROM flight_rows WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY 1)
-SELECT coalesce(a.year_month, s.year_month) AS year_month, a.audited_rows,
-       coalesce(s.stored_rows, 0) AS stored_rows,
-       coalesce(a.audited_rows = s.stored_rows, false) AS matches
-FROM a FULL OUTER JOIN s ON a.year_month = s.year_month
-"""
-
-STALE_AND_FAILED_LOADS_SQL = f"""
-WITH r AS ({STAGE_LOAD_RUNS_SQL}),
-     w AS (SELECT *, max(CASE WHEN status = 'ok' THEN run_id END)
-                     OVER (PARTITION BY source_name, notes) AS last_ok FROM r)
-SELECT run_id, source_name, notes, status, started_at, coalesce(last_ok > run_id, false) AS superseded
-FROM w WHERE status <> 'ok' OR finished_at IS NULL
-"""
-
 
 def _blank_sql(c: str) -> str:
     return f"count(*) FILTER (WHERE {c} IS NULL OR regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g') = '')"

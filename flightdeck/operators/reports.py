@@ -11,12 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.operators.marts import (
-    MART_AIRPORT_OPS_SQL,
-    MART_CARRIER_RELIABILITY_SQL,
-    MART_ROUTE_PERFORMANCE_SQL,
-)
-from flightdeck.operators.star import FACT_FLIGHTS_SQL
 
 
 def _ranked_top(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
@@ -121,52 +115,3 @@ FROM load_runs
 ORDER BY finished_at DESC NULLS FIRST, run_id DESC
 LIMIT 10
 """
-
-CARRIER_RANKING_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY on_time_rate DESC NULLS LAST, carrier_code, month_start) AS INTEGER) AS rank,
-       carrier_code, month_start, on_time_rate, cancel_rate
-FROM ({MART_CARRIER_RELIABILITY_SQL}) m
-"""
-
-WEATHER_DELAY_SUMMARY_SQL = f"""
-SELECT origin_weather_bucket AS weather_bucket, count(*) AS flight_count,
-       avg(CASE WHEN cancelled = 0 THEN arr_delay END) AS avg_arr_delay_min,
-       avg(CASE WHEN cancelled = 0 THEN is_on_time END) AS on_time_rate
-FROM ({FACT_FLIGHTS_SQL}) fct
-GROUP BY 1
-"""
-
-BUSIEST_ROUTES_SQL = f"""
-WITH totals AS (SELECT origin_airport, dest_airport, CAST(sum(flight_count) AS BIGINT) AS flight_count
-                FROM ({MART_ROUTE_PERFORMANCE_SQL}) m GROUP BY 1, 2)
-SELECT CAST(row_number() OVER (ORDER BY flight_count DESC, origin_airport, dest_airport) AS INTEGER) AS rank,
-       origin_airport, dest_airport, flight_count
-FROM totals
-ORDER BY flight_count DESC, origin_airport, dest_airport
-LIMIT 10
-"""
-
-CARRIER_MONTHLY_RANK_SQL = f"""
-SELECT carrier_code, month_start, on_time_rate,
-       CAST(rank() OVER (PARTITION BY month_start ORDER BY on_time_rate DESC NULLS LAST) AS INTEGER) AS rank_in_month,
-       CAST(count(*) OVER (PARTITION BY month_start) AS INTEGER) AS carriers_in_month
-FROM ({MART_CARRIER_RELIABILITY_SQL}) m
-"""
-
-ON_TIME_TREND_SQL = f"""
-WITH m AS ({MART_CARRIER_RELIABILITY_SQL})
-SELECT m.carrier_code, m.month_start, m.on_time_rate, p.on_time_rate AS prev_on_time_rate,
-       m.on_time_rate - p.on_time_rate AS change
-FROM m LEFT JOIN m p
-  ON p.carrier_code = m.carrier_code AND p.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS DATE)
-"""
-
-TOP_DELAY_AIRPORTS_LATEST_MONTH_SQL = f"""
-WITH m AS ({MART_AIRPORT_OPS_SQL}),
-     latest AS (SELECT max(month_start) AS month_start FROM m)
-SELECT CAST(row_number() OVER (ORDER BY avg_dep_delay_min DESC NULLS LAST, airport_iata) AS INTEGER) AS rank,
-       airport_iata, avg_dep_delay_min, flight_count
-FROM m JOIN latest USING (month_start)
-ORDER BY avg_dep_delay_min DESC NULLS LAST, airport_iata
-LIMIT 10
-"""

@@ -61,24 +61,3 @@ def approx_heavy_routes(staged_flights: DataFrame, phi: float = 0.001) -> DataFr
     return counted.where(
         (F.col("_gid") == 0) & (F.col("est_flights") > F.lit(phi * total))
     ).select("origin", "dest", "est_flights")
-
-
-# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
-# Both route summaries are exact, so plain SQL states their results.
-def _staged():
-    from flightdeck.operators.staging import STAGE_FLIGHTS_SQL
-    return STAGE_FLIGHTS_SQL
-
-
-DISTINCT_ROUTES_SQL = f"""
-SELECT op_unique_carrier AS carrier_code, CAST(date_trunc('month', fl_date) AS DATE) AS month_start,
-       count(DISTINCT (origin, dest)) AS routes
-FROM ({_staged()}) s GROUP BY 1, 2
-"""
-
-HEAVY_ROUTES_SQL = f"""
-WITH s AS ({_staged()}),
-     r AS (SELECT origin, dest, count(*) AS est_flights FROM s GROUP BY 1, 2)
-SELECT origin, dest, est_flights FROM r
-WHERE est_flights > 0.001 * (SELECT count(*) FROM s)
-"""

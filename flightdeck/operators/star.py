@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.operators.staging import (
-    STAGE_AIRPORTS_SQL,
-    STAGE_FLIGHTS_SQL,
-    STAGE_WEATHER_DAILY_SQL,
     STAGED_FLIGHT_COLUMNS,
 )
 
@@ -145,54 +142,3 @@ def dim_date(staged_flights: DataFrame) -> DataFrame:
         (F.dayofweek("date_day") - 1).alias("day_of_week"),
         F.date_format("date_day", "yyyy-MM").alias("year_month"),
     )
-
-
-# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
-ENRICHED_SQL = f"""
-WITH stg_flights AS ({STAGE_FLIGHTS_SQL}),
-     stg_weather AS ({STAGE_WEATHER_DAILY_SQL})
-SELECT f.*,
-       w.temp_max_c AS origin_temp_max_c, w.temp_min_c AS origin_temp_min_c,
-       w.precip_mm AS origin_precip_mm, w.wind_max_kmh AS origin_wind_max_kmh,
-       w.weather_code AS origin_weather_code,
-       coalesce(w.weather_bucket, 'unknown') AS origin_weather_bucket
-FROM stg_flights f
-LEFT JOIN stg_weather w ON f.origin = w.airport_iata AND f.fl_date = w.weather_date
-"""
-
-FACT_FLIGHTS_SQL = f"""
-SELECT {", ".join(f"{src} AS {dst}" for src, dst in FACT_COLUMNS)}
-FROM ({ENRICHED_SQL}) e
-"""
-
-SEEN_AIRPORTS_SQL = f"""
-WITH stg_flights AS ({STAGE_FLIGHTS_SQL})
-SELECT origin AS iata_code FROM stg_flights
-UNION
-SELECT dest FROM stg_flights
-"""
-
-DIM_CARRIER_SQL = f"""
-WITH stg_flights AS ({STAGE_FLIGHTS_SQL}),
-     carriers AS (SELECT DISTINCT op_unique_carrier AS carrier_code FROM stg_flights)
-SELECT c.carrier_code, coalesce(s.carrier_name, c.carrier_code) AS carrier_name
-FROM carriers c LEFT JOIN carrier_seed s ON s.carrier_code = c.carrier_code
-"""
-
-DIM_AIRPORT_SQL = f"""
-WITH seen AS ({SEEN_AIRPORTS_SQL}),
-     stg_airports AS ({STAGE_AIRPORTS_SQL})
-SELECT s.iata_code, coalesce(a.airport_name, s.iata_code) AS airport_name, a.city, a.state,
-       a.latitude, a.longitude, coalesce(a.is_hub, false) AS is_hub
-FROM seen s LEFT JOIN stg_airports a ON a.iata_code = s.iata_code
-"""
-
-DIM_DATE_SQL = f"""
-WITH stg_flights AS ({STAGE_FLIGHTS_SQL}),
-     bounds AS (SELECT min(fl_date) AS lo, max(fl_date) AS hi FROM stg_flights),
-     days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day
-              FROM bounds WHERE lo IS NOT NULL)
-SELECT date_day, CAST(year(date_day) AS INTEGER) AS year, CAST(month(date_day) AS INTEGER) AS month,
-       CAST(dayofweek(date_day) AS INTEGER) AS day_of_week, strftime(date_day, '%Y-%m') AS year_month
-FROM days
-"""

@@ -76,7 +76,7 @@ class Build:
             self.skipped.add(name)
             return None
         path = self.wh.analytics_path(name)
-        writer = df.write.mode("overwrite")
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

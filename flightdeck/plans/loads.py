@@ -141,6 +141,19 @@ def load_archives(wh: Warehouse, archive_lines: DataFrame, archives_by_month: di
     return outcomes
 
 
+def load_newest_archives(wh: Warehouse, archive_lines: DataFrame, candidates: dict[tuple[int, int], list[str]],
+                         load_time: _dt.datetime) -> dict[str, MonthOutcome]:
+    """Load the first acceptable archive of each month's list; returns the outcome of each archive tried, by path."""
+    tried: dict[str, MonthOutcome] = {}
+    place = 0
+    while todo := {month: paths[place] for month, paths in candidates.items() if place < len(paths)}:
+        outcomes = load_archives(wh, archive_lines, todo, load_time)
+        tried |= {todo[month]: outcome for month, outcome in outcomes.items()}
+        candidates = {month: paths for month, paths in candidates.items() if month in outcomes and outcomes[month].status == "rejected"}
+        place += 1
+    return tried
+
+
 def load_flights_year(spark: SparkSession, wh: Warehouse, landed_files: DataFrame, archive_lines: DataFrame,
                       folder: str, year: int, load_time: _dt.datetime,
                       months: list[int] | None = None) -> DataFrame:
@@ -174,11 +187,9 @@ def _write_accepted_months(wh: Warehouse, marked: DataFrame, paths: dict[tuple[i
 
     One job with dynamic partition overwrite replaces exactly the months
     present in the kept rows and leaves every other month alone; accepted
-    months with no kept rows are cleared explicitly.  No repartition is
-    needed: each input split holds lines of few archives, and sorting
-    within tasks keeps one file per month per task with tight min/max
-    statistics on date and origin.  Audit rows are appended only after the
-    write has committed.
+    months with no kept rows are cleared explicitly.  Rows are gathered by
+    month first, so a month has a few files however many tasks write.  Audit
+    rows are appended only after the write has committed.
     """
     kept = marked.where(F.col("_in_month") & F.col("source_path").isin(list(paths.values())))
     req_year, req_month = archives.requested_month("source_path")
@@ -192,7 +203,7 @@ def _write_accepted_months(wh: Warehouse, marked: DataFrame, paths: dict[tuple[i
     non_empty = [k for k in paths if kept_rows.get(k, 0) > 0]
     if non_empty:
         (
-            rows.sortWithinPartitions("year", "month", "fl_date", "origin")
+            rows.hint("rebalance", "year", "month").sortWithinPartitions("year", "month", "fl_date", "origin")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")

@@ -69,11 +69,12 @@ class Warehouse:
     def seed_flights(self, flight_rows: DataFrame) -> None:
         """Write ``flight_rows`` as the flights table, replacing what was there.
 
-        Rows are sorted within each task by month, date and origin so each
-        file covers few months and Parquet min/max statistics prune well.
+        Rows are gathered by month first, so a month has a few files however
+        many tasks write, and sorted so that Parquet statistics prune well.
         """
         (
             flight_rows.select(*[f.name for f in FLIGHTS.fields])
+            .hint("rebalance", "year", "month")
             .sortWithinPartitions("year", "month", "fl_date", "origin")
             .write.mode("overwrite")
             .partitionBy("year", "month")

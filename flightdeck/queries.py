@@ -392,7 +392,7 @@ def fact_flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "fact")
     fact = Model(spark, tables_dir).fact()
     path = wh.analytics_path("fact_flights")
-    fact.write.partitionBy("year", "month").parquet(path)
+    fact.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(path)
     return spark.read.parquet(path).select(*fact.columns)
 
 
@@ -504,7 +504,7 @@ def stream_carrier_reliability(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "stream-carriers")
     carrier_reliability.carrier_reliability_stream(
-        spark, t.folder, t.weather_daily(), f"{run}/mart", f"{run}/checkpoint", file_glob="flight_rows.parquet")
+        spark, t.stream_path("flight_rows"), t.weather_daily(), f"{run}/mart", f"{run}/checkpoint")
     return carrier_reliability.read_mart(spark, f"{run}/mart")
 
 
@@ -512,8 +512,7 @@ def stream_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored weather after every fetched file has been applied by the payload stream."""
     t = Tables(spark, tables_dir)
     wh = _fresh_warehouse(spark, "stream-weather").seed_from(weather=t.weather_daily())
-    weather_upsert.weather_upsert_stream(spark, t.folder, wh, f"{wh.root}/checkpoint",
-                                         file_glob="weather_payloads.parquet")
+    weather_upsert.weather_upsert_stream(spark, t.stream_path("weather_payloads"), wh, f"{wh.root}/checkpoint")
     return wh.weather()
 
 
@@ -521,6 +520,6 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per stored month after the archive-lines stream has loaded every archive."""
     t = Tables(spark, tables_dir)
     wh = _fresh_warehouse(spark, "stream-archives").seed_from(flight_rows=t.flight_rows(), load_runs=t.load_runs())
-    archive_ingest.archive_ingest_stream(spark, t.folder, t.landed_files(), wh, f"{wh.root}/checkpoint",
-                                         replay_load_time(spark, tables_dir), file_glob="archive_lines.parquet")
+    archive_ingest.archive_ingest_stream(spark, t.stream_path("archive_lines"), t.landed_files, wh, f"{wh.root}/checkpoint",
+                                         replay_load_time(spark, tables_dir))
     return month_row_counts(wh.flights()).select("year", "month", "row_count")

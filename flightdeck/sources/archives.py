@@ -130,14 +130,12 @@ def scan_archive_text(archive_lines: DataFrame, positions: DataFrame | None = No
     # cheap positional pick from it.
     parsed = data.select(
         "source_path", "line_no", "line",
-        F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"}).alias("_cells"),
+        F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE", "escape": '"'}).alias("_cells"),
     ).select(
         "source_path", "line_no", "line",
         F.array(*[F.col("_cells")[f"c{i}"] for i in range(width)]).alias("_arr"),
     )
-    # One row per archive file: bounded by the landing listing, so it is
-    # broadcast and the lines are never shuffled to meet it.
-    as_array = parsed.join(F.broadcast(positions), "source_path")
+    as_array = parsed.join(positions, "source_path")
     out = [
         file_name("source_path").alias("source_file"),
         F.col("source_path"),
@@ -190,8 +188,7 @@ def with_bad_archive_flag(coerced: DataFrame) -> DataFrame:
     bad = coerced.groupBy(F.col("source_path").alias("_bp")).agg(
         F.max(F.col("fl_date").isNull()).alias("bad_archive")
     )
-    # One row per archive file (see scan_archive_text): broadcast.
-    return coerced.join(F.broadcast(bad), coerced["source_path"] == bad["_bp"]).drop("_bp")
+    return coerced.join(bad, coerced["source_path"] == bad["_bp"]).drop("_bp")
 
 
 def coerce_flight_fields(scanned: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def read_flight_csv(spark: SparkSession, paths: str | list[str], load_time: _dt.
     """
     schema = ", ".join(f"{c} STRING" for c in TARGET_COLUMNS)
     text = (
-        spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
+        spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"').csv(paths)
         .select("*", F.col("_metadata.file_name").alias("source_file"))
     )
     typed = archives.coerce_fields(text)

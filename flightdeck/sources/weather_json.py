@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions.codes import strip_ws
 from flightdeck.schemas import WEATHER_PAYLOAD
 
 MEASURE_ARRAYS = {
@@ -29,7 +30,7 @@ def weather_blocks(payloads: DataFrame, body: str = "body") -> DataFrame:
     A body that is not a JSON array fails the job, naming nothing but the
     rule (the body may be large).
     """
-    is_array = F.ltrim(F.col(body)).startswith("[")
+    is_array = strip_ws(body).startswith("[")
     checked = F.when(is_array, F.col(body)).otherwise(
         F.raise_error(F.lit("weather file is not a JSON array"))
     )

@@ -1,26 +1,29 @@
 """Continuous ingest of landed archive lines into the flights table.
 
-Archive lines are read as a file stream.  Each landed lines file carries
-whole archives (the landing writes an archive's lines in one commit), so an
-archive is complete once its file is in a micro-batch.  The ready archives
-of a batch are loaded exactly as the yearly load does, in landing order
-(landing time, then path), so the newest accepted archive of each month
-wins; archives no newer than the one a month already holds are skipped.  A
-small progress table records which archive each month holds.  Month writes replace partitions and the
-stream's checkpoint records consumed files, so a restart neither skips nor
-duplicates an archive.
+Archive lines arrive in any order and split: a batch may hold part of an
+archive, and lines may come before the listing names their file.  So landed
+lines are kept, and an archive is loaded again from all its lines whenever more
+of them arrive.  A month is replaced as a whole, which makes this harmless.  The
+listing is read again for every batch, and archives that it doesn't name yet
+stay pending.
+
+Of the archives of a month, the newest accepted one (by landing time, then
+path) holds it; a rejected newer archive leaves an older one in place.  A
+progress table records how each archive fared.  It is written after the load,
+so a crash in between loads the month again and repeats its audit row.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from flightdeck.plans.loads import load_archives
+from flightdeck.plans.loads import load_newest_archives
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.sources import archives, landing
 
@@ -37,7 +40,7 @@ PROGRESS = StructType(
         StructField("year", IntegerType()),
         StructField("month", IntegerType()),
         StructField("source_path", StringType()),
-        StructField("modified_at", TimestampType()),
+        StructField("batch_id", LongType()),
         StructField("status", StringType()),
     ]
 )
@@ -47,15 +50,17 @@ def _progress_path(wh: Warehouse) -> str:
     return f"{wh.root}/raw/_archive_progress"
 
 
-def loaded_archives(wh: Warehouse) -> dict[tuple[int, int], tuple]:
-    """(landing time, path) of the archive each month currently holds (one row per month)."""
+def _read(wh: Warehouse, schema: StructType, path: str) -> DataFrame:
     try:
-        df = wh.spark.read.schema(PROGRESS).parquet(_progress_path(wh))
-    except AnalysisException:
-        return {}
-    rows = df.where(F.col("status") == "loaded").groupBy("year", "month").agg(
-        F.max(F.struct("modified_at", "source_path")).alias("m")).collect()
-    return {(r["year"], r["month"]): (r["m"]["modified_at"], r["m"]["source_path"]) for r in rows}
+        return wh.spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing has been written yet
+        return wh.spark.createDataFrame([], schema)
+
+
+def archive_outcomes(wh: Warehouse) -> dict[str, str]:
+    """The latest outcome (loaded or rejected) of each archive that was tried, by path."""
+    rows = _read(wh, PROGRESS, _progress_path(wh)).groupBy("source_path").agg(F.max_by("status", "batch_id").alias("status"))
+    return {r["source_path"]: r["status"] for r in rows.collect()}
 
 
 def ready_archives(landed_files: DataFrame, paths: DataFrame) -> DataFrame:
@@ -71,48 +76,46 @@ def ready_archives(landed_files: DataFrame, paths: DataFrame) -> DataFrame:
     ).where(F.col("month").between(1, 12))
 
 
-def ingest_batch(wh: Warehouse, batch: DataFrame, landed_files: DataFrame, load_time: _dt.datetime) -> None:
-    """Load the ready archives of ``batch`` in landing order, month by month.
+def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int, landed_files: DataFrame, load_time: _dt.datetime) -> None:
+    """Keep the lines of ``batch`` and bring every month that it touches up to date.
 
-    Archives of the same month are applied oldest first (by landing time,
-    then path), so the newest accepted archive ends up holding the month and
-    a rejected newer archive leaves the older one in place, exactly as
-    loading them one after another in landing order would.  Archives no
-    newer than the one a month already holds are skipped, so replaying a
-    batch after a failure loads and audits nothing twice.
+    Only paths, landing times and outcomes of archives reach the driver.
     """
-    paths = batch.select("source_path").distinct()
-    candidates = ready_archives(landed_files, paths).collect()
-    held = loaded_archives(wh)
-    by_month: dict[tuple[int, int], list[tuple]] = {}
-    for r in candidates:
-        key = (r["year"], r["month"])
-        rank = (r["modified_at"], r["path"])
-        if key in held and rank <= held[key]:
-            continue
-        by_month.setdefault(key, []).append(rank)
-    for lst in by_month.values():
-        lst.sort()
-    rounds = max((len(v) for v in by_month.values()), default=0)
-    for i in range(rounds):
-        todo = {k: v[i][1] for k, v in by_month.items() if i < len(v)}
-        outcomes = load_archives(wh, batch, todo, load_time)
-        progress = [(y, m, todo[(y, m)], by_month[(y, m)][i][0], o.status) for (y, m), o in outcomes.items()]
+    kept = f"{wh.root}/raw/_landed_lines"
+    batch.select(*ARCHIVE_LINES.names).write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+    lines = _read(wh, ARCHIVE_LINES, kept)
+    touched = {r["source_path"] for r in batch.select("source_path").distinct().collect()}
+    before = archive_outcomes(wh)
+    by_month: dict[tuple[int, int], list[str]] = {}
+    newest_first = ready_archives(landed_files, lines.select("source_path").distinct()).orderBy(F.desc("modified_at"), F.desc("path"))
+    for r in newest_first.collect():
+        by_month.setdefault((r["year"], r["month"]), []).append(r["path"])
+
+    for month, paths in by_month.items():
+        # An untouched archive that was loaded still holds its month; one that was rejected would be again.
+        held = next((i for i, p in enumerate(paths) if p not in touched and before.get(p) == "loaded"), len(paths))
+        by_month[month] = [p for p in paths[:held] if p in touched or before.get(p) != "rejected"]
+    tried = load_newest_archives(wh, lines, by_month, load_time)
+    progress = [(o.year, o.month, path, batch_id, o.status) for path, o in tried.items()]
+    if progress:
         wh.spark.createDataFrame(progress, PROGRESS).write.mode("append").parquet(_progress_path(wh))
 
 
-def archive_ingest_stream(spark: SparkSession, lines_dir: str, landed_files: DataFrame, wh: Warehouse,
-                          checkpoint: str, load_time: _dt.datetime, file_glob: str = "*.parquet",
+def archive_ingest_stream(spark: SparkSession, lines_dir: str, landed_files: Callable[[], DataFrame], wh: Warehouse,
+                          checkpoint: str, load_time: _dt.datetime,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest stream; returns the StreamingQuery (finished when ``available_now``)."""
-    reader = spark.readStream.schema(ARCHIVE_LINES).option("pathGlobFilter", file_glob)
+    """Start the ingest stream; returns the StreamingQuery (finished when ``available_now``).
+
+    ``landed_files`` reads the current listing; it is called for every batch.
+    """
+    reader = spark.readStream.schema(ARCHIVE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(lines_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        ingest_batch(wh, batch, landed_files, load_time)
+        ingest_batch(wh, batch, batch_id, landed_files(), load_time)
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -18,10 +18,10 @@ from flightdeck.schemas import FLIGHTS
 
 
 def carrier_reliability_stream(spark: SparkSession, flights_dir: str, weather: DataFrame, mart_path: str,
-                               checkpoint: str, file_glob: str = "*.parquet",
+                               checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream; returns the StreamingQuery (already finished when ``available_now``)."""
-    reader = spark.readStream.schema(FLIGHTS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FLIGHTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     flights = reader.parquet(flights_dir)

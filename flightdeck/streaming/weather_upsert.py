@@ -40,9 +40,9 @@ def apply_payload_batch(wh: Warehouse, batch: DataFrame) -> int:
 
 
 def weather_upsert_stream(spark: SparkSession, payloads_dir: str, wh: Warehouse, checkpoint: str,
-                          file_glob: str = "*.parquet", available_now: bool = True):
+                          available_now: bool = True):
     """Start the stream; returns the StreamingQuery (already finished when ``available_now``)."""
-    payloads = spark.readStream.schema(PAYLOADS).option("pathGlobFilter", file_glob).parquet(payloads_dir)
+    payloads = spark.readStream.schema(PAYLOADS).parquet(payloads_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

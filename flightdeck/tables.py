@@ -19,6 +19,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """The table's path as a pattern, which a file stream reads whether it is one file or a folder of part files."""
+        return f"{self.folder}/{name}.parque[t]"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -204,10 +204,35 @@ def test_daily_chain_retries_a_failing_step(spark, wh, monkeypatch):
                                   spark.createDataFrame([], "carrier_code string, carrier_name string"),
                                   2024, "/w/none.json", T1, retries=2).collect()
     steps = [(r.step, r.attempt, r.status) for r in log]
-    assert steps == [("check_landed_files", 1, "ok"), ("load_flights /l", 1, "ok"), ("load_weather", 1, "error"),
+    assert steps == [("check_landed_files", 1, "ok"), ("load_flights", 1, "ok"), ("load_weather", 1, "error"),
                      ("load_weather", 2, "ok"), ("build_warehouse", 1, "ok")]
 
 
+def test_daily_chain_raises_when_a_step_fails_for_good(spark, wh, monkeypatch):
+    from flightdeck.plans import daily
+
+    long_text = "down " * 200
+    monkeypatch.setattr(loads, "load_weather_year", lambda *a, **k: (_ for _ in ()).throw(RuntimeError(long_text)))
+    files = {"/l/otp_2024_01.zip": [CAMEL, row("2024-01-05")]}
+    wh.seed_from(flight_rows=spark.createDataFrame([], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
+    payloads = spark.createDataFrame([], "path string, year int, fetched_at timestamp, body string")
+    arguments = (spark, wh, landed(spark, list(files)), lines_df(spark, files), payloads, spark.createDataFrame([], HUB_LIST),
+                 spark.createDataFrame([], "carrier_code string, carrier_name string"), 2024, "/w/none.json", T1)
+    with pytest.raises(daily.StepFailed) as failed:
+        daily.daily_refresh_run(*arguments, retries=1)
+    assert [(step, attempt, status) for step, attempt, status, _ in failed.value.log[-2:]] == [("load_weather", 1, "error"), ("load_weather", 2, "error")]
+    assert long_text in failed.value.log[-1][3]
+    with pytest.raises(daily.StepFailed) as failed:
+        daily.daily_refresh_run(*arguments, retries=1, require_weather=True)
+    assert [step[:3] for step in failed.value.log] == [("check_landed_files", 1, "error")]
+
+
+def test_month_has_few_files_however_many_tasks_write(spark, wh):
+    rows = [flight(dt.date(2024, m, d), 2024, m) for m in (1, 2) for d in range(1, 21)]
+    wh.seed_flights(spark.createDataFrame(rows, FLIGHTS).repartition(20))
+    assert wh.flights().select(F.input_file_name()).distinct().count() <= 4
+
+
 def test_failed_month_write_keeps_the_old_month(spark, wh):
     stored = [flight(dt.date(2024, 1, 5), 2024, 1), flight(dt.date(2024, 1, 6), 2024, 1)]
     wh.seed_from(flight_rows=spark.createDataFrame(stored, FLIGHTS))

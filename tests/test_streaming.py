@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.plans.warehouse import Warehouse, month_row_counts
+from flightdeck.schemas import FLIGHTS, LOAD_RUNS
 from flightdeck.session import new_run_dir
 from flightdeck.streaming import archive_ingest, carrier_reliability
 from flightdeck.tables import Tables
@@ -61,11 +64,9 @@ def test_archive_stream_restart_matches_single_run(spark, sf001):
     wh = Warehouse(spark, new_run_dir(spark, "test-ingest")).seed_from(
         flight_rows=t.flight_rows(), load_runs=t.load_runs())
     land(first, "a")
-    archive_ingest.archive_ingest_stream(spark, lines_dir, t.landed_files(), wh, f"{wh.root}/ck", load_time,
-                                         file_glob="*.parquet")
+    archive_ingest.archive_ingest_stream(spark, lines_dir, t.landed_files, wh, f"{wh.root}/ck", load_time)
     land(second, "b")
-    archive_ingest.archive_ingest_stream(spark, lines_dir, t.landed_files(), wh, f"{wh.root}/ck", load_time,
-                                         file_glob="*.parquet")
+    archive_ingest.archive_ingest_stream(spark, lines_dir, t.landed_files, wh, f"{wh.root}/ck", load_time)
     restarted = {(r.year, r.month): r.row_count for r in month_row_counts(wh.flights()).collect()}
     single = {(r.year, r.month): r.row_count for r in queries.stream_archive_ingest(spark, sf001).collect()}
     assert restarted == single
@@ -91,8 +92,6 @@ def test_newest_accepted_archive_wins(spark):
     def line(day):
         return f"{day},AA,1,ATL,BOS,1,1,1,1,1,1,1,1,0,0,1,1,1,1,,,,,,2024,1"
 
-    import datetime as dt
-    from flightdeck.schemas import FLIGHTS, LOAD_RUNS
     files = {
         "/a/otp_2024_01.zip": ([header, line("2024-01-02")], dt.datetime(2024, 2, 1)),
         "/b/otp_2024_01.zip": ([header, line("2024-01-02"), line("2024-01-03")], dt.datetime(2024, 2, 2)),
@@ -105,13 +104,44 @@ def test_newest_accepted_archive_wins(spark):
         "path string, file_name string, length bigint, modified_at timestamp, magic binary, members array<string>")
     wh = Warehouse(spark, new_run_dir(spark, "test-newest")).seed_from(
         flight_rows=spark.createDataFrame([], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
-    archive_ingest.ingest_batch(wh, lines_df, landed_df, dt.datetime(2024, 3, 1))
+    archive_ingest.ingest_batch(wh, lines_df, 0, landed_df, dt.datetime(2024, 3, 1))
     counts = {(r.year, r.month): r.row_count for r in month_row_counts(wh.flights()).collect()}
     assert counts == {(2024, 1): 2}
     assert {r.source_file for r in wh.flights().collect()} == {"otp_2024_01.zip"}
     audited = [r.notes for r in wh.runs().collect()]
-    assert audited == ["2024-01", "2024-01"]
+    assert audited == ["2024-01"]
     # Replaying the same batch, as after a failure, changes nothing.
-    archive_ingest.ingest_batch(wh, lines_df, landed_df, dt.datetime(2024, 3, 1))
+    archive_ingest.ingest_batch(wh, lines_df, 0, landed_df, dt.datetime(2024, 3, 1))
     assert {(r.year, r.month): r.row_count for r in month_row_counts(wh.flights()).collect()} == counts
-    assert len(wh.runs().collect()) == 2
+
+
+@pytest.mark.parametrize("listed_late", [False, True])
+def test_split_archive_loads_whole(spark, listed_late):
+    """Made-up archive of three flights whose lines arrive in two batches, its listing with the second one or the first."""
+    header = ",".join(["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime", "DepTime",
+                       "DepDelay", "TaxiOut", "TaxiIn", "CRSArrTime", "ArrTime", "ArrDelay", "Cancelled", "Diverted", "CRSElapsedTime",
+                       "ActualElapsedTime", "AirTime", "Distance", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
+                       "LateAircraftDelay", "Year", "Month"])
+    path = "/a/otp_2024_01.zip"
+    rows = [(path, 1, header)] + [(path, n + 1, f"2024-01-0{n},AA,{n},ATL,BOS,1,1,1,1,1,1,1,1,0,0,1,1,1,1,,,,,,2024,1") for n in (1, 2, 3)]
+    listing = spark.createDataFrame([(path, "otp_2024_01.zip", 5000, dt.datetime(2024, 2, 1), bytearray(b"PK"), ["x.csv"])],
+                                    "path string, file_name string, length bigint, modified_at timestamp, magic binary, members array<string>")
+    wh = Warehouse(spark, new_run_dir(spark, "test-split")).seed_from(
+        flight_rows=spark.createDataFrame([], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
+    for batch_id, (part, listed) in enumerate([(rows[2:], not listed_late), (rows[:2], True)]):
+        batch = spark.createDataFrame(part, archive_ingest.ARCHIVE_LINES)
+        archive_ingest.ingest_batch(wh, batch, batch_id, listing if listed else listing.limit(0), dt.datetime(2024, 3, 1))
+    assert sorted(r.op_carrier_fl_num for r in wh.flights().collect()) == ["1", "2", "3"]
+
+
+@pytest.mark.parametrize("query", [queries.stream_carrier_reliability, queries.stream_weather_upsert, queries.stream_archive_ingest])
+def test_streams_read_a_folder_of_part_files(spark, sf0001, query):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in os.listdir(sf0001):
+        os.symlink(os.path.join(sf0001, name), os.path.join(folder, name)) if name not in ("flight_rows.parquet", "weather_payloads.parquet", "archive_lines.parquet") else (
+            spark.read.parquet(os.path.join(sf0001, name)).repartition(3).write.parquet(os.path.join(folder, name)))
+
+    def rows(tables_dir):
+        return sorted(str([round(x, 6) if isinstance(x, float) else x for x in r]) for r in query(spark, tables_dir).collect())
+
+    assert rows(folder) == rows(sf0001)
