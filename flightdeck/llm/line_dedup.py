@@ -87,12 +87,13 @@ def _set_hash(word: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(word + np.uint64(1)), begin)).view(np.int64)
 
 
-def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similarity: float, wanted: np.ndarray | None = None) -> DataFrame:
+def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similarity: float, wanted: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
     """One row for each line with words.
 
     Its place, size, sketch and prefix; the latter only if the batch holds no
-    earlier line with the same words.  With ``wanted``, a table of set hashes:
-    the hash of each wanted set and all its words, once for each batch.
+    earlier line with the same words.  With ``wanted``, tables of set hashes and
+    of hashed ids: the hash of each wanted set in the wanted documents, and all
+    its words, once for each batch.
     """
     whole = wanted is not None
     shared = documents.sparkSession.sparkContext.broadcast((rarity, wanted))
@@ -102,6 +103,9 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = np.empty(0, dtype=np.int64)
+            if whole:
+                _, (_, holders) = shared.value
+                batch = batch.filter(pa.array(holders[batch.column(2).to_numpy() % len(holders)]))
             for part in slices(batch.column(1)):
                 row, line, begin, word = _line_sets(part, shared.value[0])
                 if not len(begin):
@@ -111,7 +115,7 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
                 _, first = np.unique(sets, return_index=True)
                 first = first[~np.isin(sets[first], seen)]
                 new = np.zeros(len(sets), dtype=bool)
-                new[first] = shared.value[1][sets[first] % len(shared.value[1])] if whole else True
+                new[first] = shared.value[1][0][sets[first] % len(shared.value[1][0])] if whole else True
                 seen = np.concatenate((seen, sets[first]))
                 length = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 length = np.where(new, length, 0)
@@ -131,7 +135,7 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
                         [batch.column(0).take(pa.array(row + part.first)), pa.array(line, pa.int32()), pa.array(sets), pa.array(size, pa.int32()), *map(pa.array, sketch), words],
                         names=["id", "line", "set", "size", "sketch_a", "sketch_b", "prefix"])
 
-    return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string")).mapInArrow(run, schema)
+    return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string"), F.xxhash64(id)).mapInArrow(run, schema)
 
 
 def _meetings(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
@@ -196,8 +200,7 @@ def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "tex
         def members(sets: DataFrame) -> DataFrame:
             wanted = hash_filter(sets)
             holders = lines.where(F.size("prefix") > 0).where(may_be_in(wanted, F.col("set")))
-            there = may_be_in(hash_filter(holders.select(F.xxhash64("id"))), F.xxhash64(id))
-            return _lines(documents.select(id, text).where(there), id, text, rarity, similarity, wanted)
+            return _lines(documents, id, text, rarity, similarity, (wanted, hash_filter(holders.select(F.xxhash64("id")))))
 
         return similar_pairs(pairs, members, similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
 
