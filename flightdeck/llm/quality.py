@@ -66,6 +66,12 @@ def follow_leader(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     return weights(slice(None))
 
 
+def draw_labels(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``rows`` of the labels at random, or all if there are fewer: small enough to broadcast."""
+    count = labels.count()
+    return labels.sample(rows / count, seed=2) if count > rows else labels
+
+
 def learn_quality(labelled: DataFrame, *, text: str = "text", label: str = "quality", training_rows: int = TRAINING_ROWS) -> np.ndarray:
     """Weights for ``score_quality`` from rows with a label of 0 or 1.
 
@@ -74,7 +80,8 @@ def learn_quality(labelled: DataFrame, *, text: str = "text", label: str = "qual
     """
     labelled = labelled.where(F.col(label).isNotNull())
     count = labelled.select(label).count()
-    drawn = labelled.sample(min(1.0, training_rows / max(count, 1)), seed=2) if count > training_rows else labelled
+    # A few more than asked for are what a random draw brings.
+    drawn = labelled.sample(training_rows / count, seed=3) if count > 1.1 * training_rows else labelled
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []

@@ -17,7 +17,7 @@ from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.line_dedup import repeated_lines
 from flightdeck.llm.minhash_dedup import near_duplicates
 from flightdeck.llm.passage_dedup import remove_repeated_passages
-from flightdeck.llm.quality import learn_quality, score_quality
+from flightdeck.llm.quality import draw_labels, learn_quality, score_quality
 from flightdeck.llm.sentencepiece_codec import decode, encode
 from flightdeck.llm.sharding import balanced_shards
 from flightdeck.llm.vector_dedup import near_vectors
@@ -88,7 +88,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of each document, learned from four fifths of the labelled ones."""
     tables = Tables(spark, tables_dir)
     documents = tables.read("documents").withColumn("held_out", _held_out(5, 0))
-    labelled = documents.where("not held_out").join(tables.read("labels").select("doc_id", "quality"), "doc_id")
+    labels = draw_labels(tables.read("labels").where(~_held_out(5, 0) & F.col("quality").isNotNull()).select("doc_id", "quality"))
+    labelled = documents.join(F.broadcast(labels), "doc_id")
     scored = score_quality(documents, learn_quality(labelled), keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
