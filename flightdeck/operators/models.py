@@ -94,7 +94,8 @@ def on_time_classifier(fact: DataFrame, test_fraction: float = 0.2, seed: int =
         outputCol="features",
         numFeatures=num_features,
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param)
+    # Without standardisation the penalty holds back routes with few flights most, as they tell least.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param, standardization=False)
     model = Pipeline(stages=[hasher, lr]).fit(train)
     majority = train.agg(F.avg("label").alias("rate")).first()["rate"] or 0.0
     majority_label = 1.0 if majority >= 0.5 else 0.0
