@@ -111,13 +111,16 @@ def near_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "embed
     is NULL or zero, or has NULL or non-finite components, has no links, nor has
     one of another length than most.  Copies are compared once.
     """
-    rows = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    size = rows.where(sound).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = vectors.select(F.col(id), F.lit(0).cast("long").alias("n_links"), F.col(id).alias("component_id"))
+    values = F.col(vector).cast("array<double>")
+    sound = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
+    rows = vectors.select(F.col(id).alias("id"), F.when(sound, values).alias("vector"))
+    size = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
-        return alone
-    copies = stored(rows.where(sound & (F.size("vector") == size["size"])).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.collect_list("id").alias("ids")), "vectors")
+        return vectors.select(F.col(id), F.lit(0).cast("long").alias("n_links"), F.col(id).alias("component_id"))
+    usable, keys = F.size("vector") == size["size"], ["hash_a", "hash_b"]
+    rows = rows.withColumns({key: F.when(usable, F.xxhash64(F.lit(seed), "vector")) for seed, key in enumerate(keys)})
+    copies = rows.where(usable).groupBy(keys).agg(F.min("id").alias("id"), F.count("*").alias("n"), F.any_value("vector").alias("vector"))
+    copies = stored(copies, "vectors")
     count = copies.count()
     # One pivot for each shard, none within reach of another: a dense group stays together.
     pivots = _unit(copies.select("vector").sample(min(1.0, 2 * math.ceil(count / shard_rows) / count), seed=4).union(copies.select("vector").limit(1)).toPandas()["vector"])
@@ -135,8 +138,9 @@ def near_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "embed
         overlap *= 2
     links = found.select(F.col("id").alias("a"), F.explode("to").alias("b"))
     linked = found.join(components(links), "id", "left").select("id", "near", F.coalesce("component", "id").alias("component_id"))
-    linked = copies.join(linked, "id").select(F.explode("ids").alias(id), (F.col("near") + F.col("n") - 1).alias("n_links"), "component_id")
-    return linked.union(alone.join(linked.select(id), id, "left_anti"))
+    linked = copies.select("id", "n", *keys).join(linked, "id").select(*keys, (F.col("near") + F.col("n") - 1).alias("n_links"), "component_id")
+    linked = rows.select("id", *keys).join(linked, keys, "left")
+    return linked.select(F.col("id").alias(id), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def _searched(copies: DataFrame, pivots: np.ndarray, overlap: int, similarity: float) -> DataFrame:
