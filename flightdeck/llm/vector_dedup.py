@@ -12,6 +12,7 @@ if it is too low, shards are made to overlap more.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -60,12 +61,15 @@ def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def search_range(x: np.ndarray, links: np.ndarray, queries: np.ndarray, similarity: float) -> list[np.ndarray]:
-    """For each query (a row of x), the other rows that are similar enough and that the graph leads to.
+def search_range(x: np.ndarray, links: list[np.ndarray], queries: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a query (a row of x) and another row that is similar enough and that the graph leads to.
 
-    ``links`` has the neighbours of each row, filled up with the row itself.
+    ``links`` has the neighbours of each row.  The pairs come in blocks of
+    queries, as a dense group has too many to hold at once.
     """
-    medoid, out = int((x @ x.mean(0)).argmax()), []
+    medoid = int((x @ x.mean(0)).argmax())
+    degree = np.array([len(row) for row in links])
+    begin, neighbours = np.cumsum(degree) - degree, np.concatenate(links).astype(int)
     for a in range(0, len(queries), _BLOCK):
         query = queries[a : a + _BLOCK]
         each = np.arange(len(query))
@@ -73,15 +77,15 @@ def search_range(x: np.ndarray, links: np.ndarray, queries: np.ndarray, similari
         closed = np.zeros(cosine.shape, dtype=bool)
         cosine[:, medoid] = x[query] @ x[medoid]
 
-        def open_rows(q: np.ndarray, row: np.ndarray) -> np.ndarray:
+        def open_rows(q: np.ndarray, row: np.ndarray) -> None:
             closed[q, row] = True
-            new = np.zeros(cosine.shape, dtype=bool)
-            new[np.repeat(q, links.shape[1]), links[row].reshape(-1)] = True
+            new, n = np.zeros(cosine.shape, dtype=bool), degree[row]
+            at = np.repeat(begin[row] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            new[np.repeat(q, n), neighbours[at]] = True
             q, row = np.nonzero(new & np.isneginf(cosine))
             for i in range(0, len(q), 1 << 16):
                 part = slice(i, i + (1 << 16))
                 cosine[q[part], row[part]] = np.einsum("ij,ij->i", x[query[q[part]]], x[row[part]])
-            return q
 
         while len(each):  # walk towards the query while one of the closest rows is unopened
             best = np.where(closed[each], -np.inf, cosine[each]).argmax(1)
@@ -95,11 +99,21 @@ def search_range(x: np.ndarray, links: np.ndarray, queries: np.ndarray, similari
             q, row = np.nonzero((cosine >= similarity) & ~closed)
             if not len(q):
                 break
-            open_rows(q, row)
+            open_rows(q[: 1 << 15], row[: 1 << 15])
         found = cosine >= similarity
         found[np.arange(len(query)), query] = False
-        out += [np.flatnonzero(row) for row in found]
-    return out
+        q, row = np.nonzero(found)
+        yield query[q], row
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add links (a, b) to components, each of which has its smallest row as root."""
+    while len(a := a[apart := root[a] != root[b]]):
+        b = b[apart]
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
 def near_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: str = "embedding", similarity: float = SIMILARITY,
@@ -165,23 +179,19 @@ def _searched(copies: DataFrame, pivots: np.ndarray, overlap: int, similarity: f
         ids, x = shard["id"].to_numpy(), _unit(shard["vector"])
         index = pd.Index(ids)
         lists = [np.empty(0, dtype=int) if o is None else (at := index.get_indexer(o))[at >= 0] for o in shard["others"]]
-        links = np.repeat(np.arange(len(ids))[:, None], max(1, *map(len, lists)), 1)
-        for row, found in zip(links, lists):
-            row[: len(found)] = found
         queries = np.flatnonzero(shard["rank"].to_numpy() == 0)
-        found = search_range(x, links, queries, similarity)
-        weight = shard["n"].to_numpy()
-        a, b = np.repeat(queries, list(map(len, found))), np.concatenate([*found, np.empty(0, dtype=int)]).astype(int)
-        label, before = np.arange(len(ids)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, a, before[b])
-            np.minimum.at(label, b, before[a])
-        # Links to the first row of a component in this shard, and one link to each row found, stand for all.
-        to = {i: [ids[label[i]]] for i in queries.tolist()}
-        for row, query in dict(zip(b.tolist(), a.tolist())).items():
-            to[query].append(ids[row])
-        return pd.DataFrame({"id": ids[queries], "near": [int(weight[f].sum()) for f in found], "to": [*to.values()]})
+        weight, near = shard["n"].to_numpy(), np.zeros(len(ids), dtype=np.int64)
+        root, finder = np.arange(len(ids)), np.full(len(ids), -1)
+        for a, b in search_range(x, lists, queries, similarity):
+            near += np.bincount(a, weight[b], len(ids)).astype(np.int64)
+            finder[b] = a
+            unite(root, a, b)
+        # A link to the first row of its component for each query, and one link to each other row found, stand for all.
+        to = {i: [ids[root[i]]] for i in queries.tolist()}
+        finder[queries] = -1
+        for row in np.flatnonzero(finder >= 0).tolist():
+            to[finder[row]].append(ids[row])
+        return pd.DataFrame({"id": ids[queries], "near": near[queries], "to": [*to.values()]})
 
     return stored(members.join(edges, "id", "left").groupBy("shard").applyInPandas(search, f"id {key}, near long, to array<{key}>"), "found")
 
@@ -191,10 +201,12 @@ def _recall(copies: DataFrame, found: DataFrame, similarity: float) -> float:
     some = copies.select("id", "vector", "n").join(found.select("id", "near"), "id").orderBy(F.xxhash64("id")).limit(AUDIT_ROWS).toPandas()
     queries = _unit(some["vector"])
 
-    @F.pandas_udf("array<int>")
-    def hits(vectors: pd.Series) -> pd.Series:
-        return pd.Series([np.flatnonzero(row >= similarity).astype(np.int32) for row in _unit(vectors) @ queries.T])
+    def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                n = batch["n"].to_numpy() @ (_unit(batch["vector"]) @ queries.T >= similarity)
+                yield pd.DataFrame({"query": np.flatnonzero(n), "n": n[n > 0]})
 
-    true = copies.select("n", F.explode(hits("vector")).alias("query")).groupBy("query").agg(F.sum("n").alias("n")).toPandas().set_index("query")["n"]
+    true = copies.select("vector", "n").mapInPandas(hits, "query int, n long").groupBy("query").agg(F.sum("n").alias("n")).toPandas().set_index("query")["n"]
     expected = true.reindex(range(len(some)), fill_value=0).to_numpy() - some["n"].to_numpy()
     return float(np.minimum(some["near"], expected).sum() / expected.sum()) if expected.sum() else 1.0
