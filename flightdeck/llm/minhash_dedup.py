@@ -11,12 +11,13 @@ in which its darts fill the sketch, so the cost hardly depends on its length.
 Documents that agree in a whole band of coordinates are candidates.  Copies
 are one document from here on, and each candidate pair is verified from the
 whole multisets.  Members of a bucket are compared with its smallest id first;
-only members that are still in different groups are then compared with each other.
+members that are still in different groups are then compared with each other,
+unless they have too many runs that no other group has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,21 @@ def _sketched(documents: DataFrame, id: str, text: str, length: int, wanted: np.
     return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string"), F.xxhash64(id)).mapInArrow(run, schema)
 
 
+def _shared_members(members: Callable[[DataFrame], DataFrame], placed: DataFrame, similarity: float) -> DataFrame:
+    """``id``, ``component``, ``size`` and ``common``, the members that documents of other components have too.
+
+    Documents of two components have no more in common than the smaller of
+    these counts, so an edited copy with many runs of its own needs no
+    comparison.  Documents that can't be similar to any other are left out.
+    """
+    sets = stored(members(placed.select("id")).dropDuplicates(["id"]).join(placed, "id"), "members")
+    runs_of = sets.select("id", "component", F.explode("members").alias("member"))
+    common = runs_of.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    counted = runs_of.join(common, "member").groupBy("id").agg(F.count("*").alias("common"))
+    counted = sets.select("id", "component", F.size("members").alias("size")).join(counted, "id")
+    return stored(counted.where(F.col("common") >= similarity * F.col("size") - 1e-9), "shared")
+
+
 def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                     run_words: int = RUN_WORDS) -> DataFrame:
     """``id`` and ``group_id`` of every document that has words: the smallest id of its group.
@@ -146,10 +162,13 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
         mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         placed = stored(placed.join(mixed.select("band"), "band"), "mixed-buckets")
         if everyone:
-            parts = placed.select("band", "component").distinct()
-            pairs = parts.select("band", F.col("component").alias("x")).join(parts.select("band", F.col("component").alias("y")), "band").where("x < y")
-            pairs = pairs.join(placed.select("band", F.col("component").alias("x"), F.col("id").alias("a")), ["band", "x"])
-            pairs = pairs.join(placed.select("band", F.col("component").alias("y"), F.col("id").alias("b")), ["band", "y"])
+            open_ids = _shared_members(members, placed.select("id", "component").distinct(), similarity)
+            placed = placed.select("band", "id").join(open_ids.join(first.select(F.col("first").alias("id"), "bands"), "id"), "id")
+            a, b = (placed.select("band", F.struct("id", "component", "size", "common", "bands").alias(side)) for side in "ab")
+            enough = F.least("a.common", "b.common") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-9
+            once = a["band"] == F.array_min(F.array_intersect("a.bands", "b.bands"))  # in one of the buckets that they share
+            pairs = a.join(b, (a["band"] == b["band"]) & (F.col("a.id") > F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & enough & once)
+            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         else:
             heads = placed.where("id = leader").select("band", F.col("component").alias("head"))
             pairs = placed.join(heads, "band").where("component <> head").select(F.col("id").alias("a"), F.col("leader").alias("b"))
