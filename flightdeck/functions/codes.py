@@ -32,3 +32,9 @@ def month_start(c: str | Column = "fl_date") -> Column:
 def year_month_label(year: str | Column, month: str | Column) -> Column:
     """Zero-padded ``YYYY-MM`` label."""
     return F.format_string("%04d-%02d", _col(year), _col(month))
+
+
+def in_month(date: str, month: str) -> Column:
+    """Whether a date column lies in the month that starts at ``month``, as a range that scans can use."""
+    start = F.to_date(F.lit(month))
+    return (F.col(date) >= start) & (F.col(date) < F.add_months(start, 1))

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.functions import month_start
+from flightdeck.functions import in_month
 
 
 def route_edges(staged_flights: DataFrame, month: str) -> DataFrame:
     """Distinct flown (origin, dest) pairs of the month starting at ``month``."""
     return (
         staged_flights.where(
-            (month_start("fl_date") == F.to_date(F.lit(month))) & (F.col("cancelled") == 0)
+            in_month("fl_date", month) & (F.col("cancelled") == 0)
         )
         .select("origin", "dest")
         .distinct()

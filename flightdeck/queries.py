@@ -17,6 +17,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.functions import in_month
 from flightdeck.operators import analytics, marts, models, network, quality, reports, sketches, staging, star
 from flightdeck.plans import build, daily, loads, upserts
 from flightdeck.plans.warehouse import Warehouse, month_row_counts
@@ -142,11 +143,10 @@ def weather_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_delay_airports(spark: SparkSession, tables_dir: str, month: str | None = None,
                        k: int = 10) -> DataFrame:
     """Top-k departure-delay origins; ``month`` defaults to the latest flown month."""
-    mart = mart_airport_ops(spark, tables_dir)
+    m = Model(spark, tables_dir)
     if month is None:
-        month = _latest_month(Model(spark, tables_dir).staged_flights().select(
-            F.trunc("fl_date", "month").alias("month_start")))
-    return reports.top_delay_airports(mart, month, k)
+        month = _latest_month(m.staged_flights().select(F.trunc("fl_date", "month").alias("month_start")))
+    return reports.top_delay_airports(marts.mart_airport_ops(m.fact().where(in_month("fl_date", month))), month, k)
 
 
 def busiest_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightdeck import queries
+from flightdeck.operators import network
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.session import new_run_dir
 
@@ -55,3 +56,15 @@ def test_no_python_outside_file_decoding(spark, sf001):
 def test_top_k_uses_per_task_top_k(spark, sf001):
     plan = plan_of(queries.busiest_routes(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_one_month_reads_a_date_range(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # plans cut long filter lists short
+    try:
+        flights = queries.Model(spark, sf001).staged_flights()
+        for df in (queries.top_delay_airports(spark, sf001, "2024-02-01"), network.route_edges(flights, "2024-02-01")):
+            scan = next(line for line in plan_of(df).splitlines() if "flight_rows.parquet" in line)
+            pushed = scan.split("PushedFilters")[1]
+            assert "GreaterThanOrEqual(fl_date,2024-02-01)" in pushed and "LessThan(fl_date,2024-03-01)" in pushed
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
