@@ -1,9 +1,10 @@
 """Remove passages that repeat an earlier passage of the corpus.
 
-From every sentence on, the following sentences up to a number of words form a
-span.  Spans are joined over all documents by the hash of their words, and the
-sentences of every span but the first of its kind go.  Spans overlap, so a
-longer passage goes as a whole.
+The shortest run of sentences with a number of words that starts with a
+sentence is a span, as is the shortest that ends with it.  Spans are joined over
+all documents by the hash of their words, and the sentences of every span but
+the first of its kind go.  Spans overlap and reach both ends of a longer
+passage, so it goes as a whole.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from flightdeck.llm.cutting import without_parts
 from flightdeck.llm.storage import stored
 from flightdeck.llm.words import hash_spans, mix, slices
 
-# A span ends with the sentence in which it reaches this number of words.
+# The fewest words of a span.
 SPAN_WORDS = 25
 
 
@@ -44,10 +45,14 @@ def _spans(documents: DataFrame, id: str, text: str, span_words: int) -> DataFra
                 end = np.append(word[1:], len(part.start))
                 last = np.searchsorted(word, word + span_words - 1, side="right") - 1
                 good = (end > word) & (end[last] - word >= span_words) & (row[last] == row)
-                hashes = [hash_spans(mix(part.hash + np.uint64(k)), word[good], end[last[good]]).view(np.int64) for k in (1, 2)]
+                first = np.maximum(np.searchsorted(word, end - span_words, side="right") - 1, 0)
+                # Without those that are also the shortest from their first sentence.
+                back = (end > word) & (end - word[first] >= span_words) & (row[first] == row) & ~(good[first] & (last[first] == sentence))
+                first, last = np.concatenate((sentence[good], first[back])), np.concatenate((last[good], sentence[back]))
+                hashes = [hash_spans(mix(part.hash + np.uint64(k)), word[first], end[last]).view(np.int64) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[0]), pa.array(hashes[1]), batch.column(0).take(pa.array(row[good] + part.first)),
-                     pa.array(number[good], pa.int32()), pa.array(number[last[good]], pa.int32())],
+                    [pa.array(hashes[0]), pa.array(hashes[1]), batch.column(0).take(pa.array(row[first] + part.first)),
+                     pa.array(number[first], pa.int32()), pa.array(number[last], pa.int32())],
                     names=["hash_a", "hash_b", "id", "first", "last"])
 
     return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string")).mapInArrow(run, f"hash_a bigint, hash_b bigint, id {key}, first int, last int")

@@ -97,6 +97,14 @@ def test_repeated_passages(spark):
     assert out[2].text == "Second one.\nAnother end." and out[2].removed == 4
 
 
+def test_short_last_sentences_of_a_repeated_passage_go(spark):
+    passage = " ".join(f"word{i}" for i in range(40)) + ". Then a short one. And the last."
+    rows = [(1, f"Before it. {passage} One way on."), (2, f"Ahead of it.\n{passage}\nAnother way on."), (3, passage), (4, "And the last.")]
+    out = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert out[1].removed == out[4].removed == 0
+    assert (out[2].text, out[2].removed, out[3].text, out[3].removed) == ("Ahead of it.\nAnother way on.", 3, "", 3)
+
+
 def test_token_ids_match_the_library(documents, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
