@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.decontamination import scan_for_benchmarks
-from flightdeck.llm.language_id import UNDETERMINED, identify_language, learn_languages
+from flightdeck.llm.language_id import learn_languages, texts_in_a_language
 from flightdeck.llm.line_dedup import remove_repeated_lines
 from flightdeck.llm.minhash_dedup import near_duplicates
 from flightdeck.llm.queries import vocabulary
@@ -19,14 +19,13 @@ from flightdeck.llm.sentencepiece_codec import decode, encode
 from flightdeck.llm.storage import stored
 from flightdeck.tables import Tables
 
-# A text this far from every language is no language.  Clean texts of a few words reach 0.3.
+# A text this far from every language of its script is no language.  Clean texts of a few words reach 0.3.
 LEAST_LANGUAGE_SCORE = 0.15
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and texts that resemble no language."""
-    found = identify_language(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    """Drop texts without letters, and texts that resemble no language although their script is known."""
+    return texts_in_a_language(docs, learn_languages(docs), LEAST_LANGUAGE_SCORE)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ to the language whose prototype is closest by cosine.
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,6 +30,9 @@ TEXTS_PER_LANGUAGE = 5_000
 
 UNDETERMINED = "und"
 
+# The least share of a language's letters for a script that it is written in; fewer may be quotes or wrong labels.
+SCRIPT_SHARE = 0.1
+
 _SLOTS = 64
 
 
@@ -43,6 +47,26 @@ def _letters() -> np.ndarray:
     return slots
 
 
+@lru_cache(maxsize=1)
+def _scripts() -> tuple[np.ndarray, int]:
+    """The number of each character's script, which its Unicode name begins with, and how many numbers there are.
+
+    Characters that are no letters have number 0.
+    """
+    scripts, known = np.zeros(sys.maxunicode + 1, dtype=np.int16), {}
+    for code in np.flatnonzero(_letters()).tolist():
+        scripts[code] = known.setdefault(unicodedata.name(chr(code), "").split(" ")[0], len(known) + 1)
+    return scripts, len(known) + 1
+
+
+def script_shares(text: str) -> np.ndarray:
+    """The share of a text's letters in each script; all are 0 if it has no letter."""
+    scripts, size = _scripts()
+    counts = np.bincount(scripts[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)], minlength=size)
+    counts[0] = 0
+    return counts / max(int(counts.sum()), 1)
+
+
 @lru_cache(maxsize=1)
 def _vectors() -> tuple[np.ndarray, np.ndarray]:
     """The vectors of bound pairs of letters, and of single letters."""
@@ -74,10 +98,11 @@ def profile(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class Prototypes:
-    """The languages that were learned, in order, and the unit vector of each."""
+    """The languages that were learned, in order, the unit vector of each, and whether any is written in each script."""
 
     languages: list[str]
     vectors: np.ndarray
+    scripts: np.ndarray
 
 
 def learn_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lang",
@@ -96,16 +121,18 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lan
         for batch in batches:
             for text, lang in zip(*(x.to_pylist() for x in batch.columns)):
                 if (found := profile(text)) is not None:
-                    total[lang] = total.get(lang, 0) + found
+                    total[lang] = total.get(lang, 0) + np.concatenate((found, script_shares(text)))
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array([x.tolist() for x in total.values()], pa.list_(pa.float64()))], names=["lang", "vector"])
 
     parts = drawn.mapInArrow(add, "lang string, vector array<double>").select("lang", F.posexplode("vector"))
     sums = parts.groupBy("lang", "pos").agg(F.sum("col").alias("value")).collect()
     languages = sorted({r.lang for r in sums})
-    vectors = np.zeros((len(languages), DIMENSIONS))
+    vectors = np.zeros((len(languages), DIMENSIONS + _scripts()[1]))
     for row in sums:
         vectors[languages.index(row.lang), row.pos] = row.value
-    return Prototypes(languages, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+    vectors, scripts = np.split(vectors, [DIMENSIONS], axis=1)
+    written = (scripts >= SCRIPT_SHARE * scripts.sum(1, keepdims=True)) & (scripts > 0)
+    return Prototypes(languages, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), written.any(0))
 
 
 def identify_language(documents: DataFrame, prototypes: Prototypes, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -126,3 +153,22 @@ def identify_language(documents: DataFrame, prototypes: Prototypes, *, text: str
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
     return map_texts(documents, text, documents.columns if keep is None else keep, StructType.fromDDL("lang_pred string, score double"), work)
+
+
+def texts_in_a_language(documents: DataFrame, prototypes: Prototypes, least_score: float, *, text: str = "text") -> DataFrame:
+    """The documents whose text may be in a language, known or not.
+
+    A text without letters is in none.  If most of its letters are in a script
+    that was learned, its cosine with a prototype must reach ``least_score``.
+    The prototypes say nothing about other scripts, so texts in these stay.
+    """
+    def work(texts: pa.Array) -> list[pa.Array]:
+        good = []
+        for value in texts.to_pylist():
+            found = profile(value)
+            far = found is not None and bool(prototypes.languages) and (prototypes.vectors @ found).max() < least_score
+            good.append(found is not None and not (far and prototypes.scripts[script_shares(value).argmax()]))
+        return [pa.array(good, pa.bool_())]
+
+    kept = map_texts(documents, text, documents.columns, StructType.fromDDL("in_a_language boolean"), work)
+    return kept.where("in_a_language").select(documents.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from corpus_pipeline import known_language
 from flightdeck.llm.decontamination import scan_for_benchmarks, without_spans
 from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.licenses import scan_licenses
@@ -124,6 +125,15 @@ def test_language(spark):
     assert identify_language(frame, learn_languages(frame.limit(0))).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_texts_of_unlearned_languages_stay(spark):
+    english = "The committee will publish the report after the meeting in the spring"
+    others = ["Все люди рождаются свободными и равными", "人人生而自由在尊严和权利上一律平等", "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι"]
+    texts = [english, *others, "12 !?", "", None, "xqzkj wvvbn qqxz jjkw zxcv"]  # the last one is made up as noise
+    for labels, kept in (({0: "en"}, {0, 1, 2, 3}), ({}, {0, 1, 2, 3, 7})):
+        docs = spark.createDataFrame([(i, t, labels.get(i)) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+        assert {r.doc_id for r in known_language(spark, docs, "").collect()} == kept
+
+
 def test_quality(spark):
     random = np.random.default_rng(2)
     rows = [(int(good), " ".join(w + ("" if good else "!!") for w in random.choice(["a", "b", "c", "d"], 20))) for good in random.random(400) > 0.2]
