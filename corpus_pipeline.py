@@ -28,9 +28,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return texts_in_a_language(docs, learn_languages(docs), LEAST_LANGUAGE_SCORE)
 
 
+# As the line stage sees words: ASCII letters and digits, and all non-ASCII characters.
+WORD_CHARACTER = r"[0-9A-Za-z]|[^\x00-\x7F]"
+
+
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has, and documents that lose all their text by it."""
-    cut = remove_repeated_lines(docs).where((F.col("removed") == 0) | (F.trim("text") != ""))
+    """Drop lines that an earlier document has, and documents that lose all their words by it."""
+    cut = remove_repeated_lines(docs).where((F.col("removed") == 0) | F.col("text").rlike(WORD_CHARACTER))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, new_lines
 from flightdeck.llm.decontamination import scan_for_benchmarks, without_spans
 from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.licenses import scan_licenses
@@ -79,6 +79,13 @@ def test_repeated_lines(documents, texts):
         assert words(cut[i]) == [w for n, line in enumerate((text or "").split("\n")) if (i, n) not in expected for w in words(line)]
 
 
+def test_copies_leave_no_blank_documents(spark):
+    text = "The first paragraph.\n\nAnother one follows.\n\n---\n\nHere is the third."
+    rows = [(1, text, 0), (2, text, 0), (3, text + "\nNothing else has this line.", 0), (4, "\n", 0)]
+    out = new_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"), "").collect()
+    assert {r.doc_id for r in out} == {1, 3, 4}
+
+
 def test_near_duplicates(documents, texts):
     sets = {i: Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) for i, t in enumerate(texts) if (w := words(t))}
     group = {i: i for i in sets}
