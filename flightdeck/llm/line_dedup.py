@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
     """One row for each line with words.
 
     Its place, size, sketch and prefix; the latter only if the batch holds no
-    earlier line with the same words.  With ``wanted``, tables of set hashes and
+    line with the same words that comes earlier by id and place.  With ``wanted``, tables of set hashes and
     of hashed ids: the hash of each wanted set in the wanted documents, and all
     its words, once for each batch.
     """
@@ -106,6 +107,10 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
             if whole:
                 _, (_, holders) = shared.value
                 batch = batch.filter(pa.array(holders[batch.column(2).to_numpy() % len(holders)]))
+            elif (np.diff(order := pc.sort_indices(batch.column(0)).to_numpy().astype(np.int64)) < 0).any():
+                batch = batch.take(pa.array(order))
+            ids = batch.column(2).to_numpy()
+            again = np.diff(ids, prepend=~ids[:1]) == 0  # rows that repeat an id: their lines may come before those seen
             for part in slices(batch.column(1)):
                 row, line, begin, word = _line_sets(part, shared.value[0])
                 if not len(begin):
@@ -116,6 +121,8 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
                 first = first[~np.isin(sets[first], seen)]
                 new = np.zeros(len(sets), dtype=bool)
                 new[first] = shared.value[1][0][sets[first] % len(shared.value[1][0])] if whole else True
+                if not whole:
+                    new |= again[row + part.first]
                 seen = np.concatenate((seen, sets[first]))
                 length = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 length = np.where(new, length, 0)

@@ -79,6 +79,17 @@ def test_repeated_lines(documents, texts):
         assert words(cut[i]) == [w for n, line in enumerate((text or "").split("\n")) if (i, n) not in expected for w in words(line)]
 
 
+def test_the_first_line_by_id_stays_in_any_row_order(spark):
+    line = "one two three four five six seven eight nine ten"
+    rows = [(5, line), (3, line), (4, line + " eleven"), (8, "\n" + line.upper() + " eleven twelve"), (8, "words of its own")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id bigint, text string").coalesce(1)
+        assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == {(4, 0), (5, 0), (8, 1)}
+    again = [(1, f"\n\n{line}"), (1, f"{line}\n{line} eleven")]
+    found = repeated_lines(spark.createDataFrame(again, "doc_id bigint, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.line) for r in found} == {(1, 1), (1, 2)}
+
+
 def test_copies_leave_no_blank_documents(spark):
     text = "The first paragraph.\n\nAnother one follows.\n\n---\n\nHere is the third."
     rows = [(1, text, 0), (2, text, 0), (3, text + "\nNothing else has this line.", 0), (4, "\n", 0)]
