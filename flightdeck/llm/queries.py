@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.decontamination import scan_for_benchmarks
+from flightdeck.llm.hard_negatives import hard_negatives
 from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.line_dedup import repeated_lines
 from flightdeck.llm.minhash_dedup import near_duplicates
+from flightdeck.llm.mixing import mix_sources
 from flightdeck.llm.passage_dedup import remove_repeated_passages
 from flightdeck.llm.quality import draw_labels, learn_quality, score_quality
 from flightdeck.llm.sentencepiece_codec import decode, encode
 from flightdeck.llm.sharding import balanced_shards
 from flightdeck.llm.vector_dedup import near_vectors
+from flightdeck.llm.whitening import whiten
 from flightdeck.tables import Tables
 
 SHARDS = 24
@@ -28,6 +31,9 @@ SHARDS = 24
 # Documents with a lower score are predicted to be of low quality.
 GOOD_QUALITY = 0.3
 
+# Weights of the sources of a mix, in order of their names, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def vocabulary() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
@@ -98,3 +104,31 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in shards of nearly equal bytes."""
     placed = balanced_shards(Tables(spark, tables_dir).read("documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix by source weights takes of each document."""
+    documents = Tables(spark, tables_dir).read("documents")
+    sources = sorted((row.source for row in documents.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    return mix_sources(documents, {source: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, source in enumerate(sources)})
+
+
+def _whole_vectors(scale: int) -> Column:
+    """Embeddings in whole steps of 1 / ``scale``; NULL where a component is NULL or not finite."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first whitened components of each vector, one per row."""
+    vectors = Tables(spark, tables_dir).read("embeddings")
+    steps = F.transform(_whole_vectors(64), lambda x: x + 1_000_000)
+    white = whiten(vectors.select("vec_id", steps.alias("vector"))).select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "component"))
+    return white.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "component.whitened", "component.explained", "identity_error")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for each hundredth vector, where each seventh has a wrong label."""
+    vectors = Tables(spark, tables_dir).read("embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.select("vec_id", label.alias("label"), _whole_vectors(256).alias("vector")), F.col("vec_id") % 100 == 0)
