@@ -25,6 +25,7 @@ from flightdeck import queries
 from flightdeck.plans import build, daily, loads
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.session import build_session
+from flightdeck.sources import landing
 from flightdeck.tables import Tables
 
 
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     lf.add_argument("--folder", required=True)
     lf.add_argument("--year", type=int, required=True)
     lf.add_argument("--load-time")
+    lf.add_argument("--require-weather", action="store_true", help="load nothing unless the year's weather file has been fetched")
 
     lw = sub.add_parser("load-weather", help="upsert hubs and load one fetched weather file")
     lw.add_argument("--warehouse", required=True)
@@ -89,6 +91,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     wh = Warehouse(spark, args.warehouse)
     if args.command == "load-flights":
+        landing.require_sources(t.landed_files(), t.weather_payloads(), args.folder, args.year, args.require_weather)
         out = loads.load_flights_year(spark, wh, t.landed_files(), t.archive_lines(), args.folder, args.year,
                                       _time(args.load_time))
     elif args.command == "load-weather":

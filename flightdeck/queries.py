@@ -13,16 +13,17 @@ tables as stored.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions import in_month
-from flightdeck.operators import analytics, marts, models, network, quality, reports, sketches, staging, star
-from flightdeck.plans import build, daily, loads, upserts
+from flightdeck.operators import analytics, marts, models, network, quality, reliability, reports, sketches, staging, star
+from flightdeck.plans import build, daily, history, incremental, loads, publish, upserts
 from flightdeck.plans.warehouse import Warehouse, month_row_counts
 from flightdeck.session import new_run_dir
-from flightdeck.sources import archives, landing, seeds, weather_json
+from flightdeck.sources import archives, landing, records, seeds, weather_json
 from flightdeck.streaming import archive_ingest, carrier_reliability, weather_upsert
 from flightdeck.tables import Tables
 
@@ -320,9 +321,40 @@ def on_time_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.on_time_classifier(Model(spark, tables_dir).fact())
 
 
+def airport_disruption_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return reliability.airport_disruption_episodes(m.staged_flights(), m.staged_weather())
+
+
+def like_for_like_carrier_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reliability.like_for_like_carrier_reliability(Model(spark, tables_dir).fact())
+
+
 # Sources
 
 
+def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the landed monthly archives; those without any go to a quarantine table with the reason."""
+    return _records_of(spark, tables_dir, records.zip_csv_scan, "archives")
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of the landed CSV extracts; refused files go to a quarantine table with the reason."""
+    return _records_of(spark, tables_dir, records.csv_scan, "extracts")
+
+
+def _records_of(spark: SparkSession, tables_dir: str, scan: Callable[[DataFrame, str], tuple[DataFrame, DataFrame]], name: str) -> DataFrame:
+    wh = _fresh_warehouse(spark, name)
+    found, refused = scan(Tables(spark, tables_dir).file_contents(), wh.staging_path(name))
+    refused.write.parquet(wh.quarantine_path(name))
+    return found
+
+
+def landed_source_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return landing.landed_source_gate(t.landed_files(), t.weather_payloads())
+
+
 def source_manifest(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Readiness per landing folder and month; ``year`` defaults to the latest archive year."""
     landed = Tables(spark, tables_dir).landed_files()
@@ -495,6 +527,33 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    t.carrier_seed(), year, path, replay_load_time(spark, tables_dir))
 
 
+def publish_warehouse_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the stored tables, the staging views and the analytics tables in the catalog, and count them by name."""
+    t = Tables(spark, tables_dir)
+    raw = {"flights": "flight_rows", "weather_daily": "weather_daily", "airports": "airports", "ingestion_runs": "load_runs"}
+    publish.publish_warehouse(spark, {name: t.path(table) for name, table in raw.items()}, t.carrier_seed())
+    return publish.published_relations(spark)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, tables_dir: str,
+                                  since: datetime.datetime = datetime.datetime(2024, 12, 1, tzinfo=datetime.timezone.utc)) -> DataFrame:
+    """The carrier mart after a build from rows loaded up to ``since`` and a refresh with the later ones."""
+    t = Tables(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "refresh")
+    incremental.refresh(wh, *[rows.where(F.col("loaded_at") <= F.lit(since)) for rows in (t.flight_rows(), t.weather_daily())])
+    months = incremental.refresh(wh, t.flight_rows(), t.weather_daily())
+    mart = incremental.read_months(wh, "mart_carrier_reliability")
+    return mart.select("carrier_code", "month_start", "flight_count", "cancelled_flights", "cancel_rate", "avg_arr_delay_min", "on_time_rate",
+                       F.col("month_start").isin(months).alias("refreshed"))
+
+
+def table_version_retention(spark: SparkSession, tables_dir: str, keep: int = 3) -> DataFrame:
+    """What the kept versions of weather and airports hold, after all fetched files and the hub list were applied."""
+    t = Tables(spark, tables_dir)
+    weather = history.weather_history(t.weather_daily(), t.weather_payloads(), keep)
+    return weather.report().unionByName(history.airport_history(t.airports(), t.hub_list(), keep).report())
+
+
 # Streaming versions: each stream reads the stored table's file as its
 # source, runs to the end of the available input and returns the result.
 

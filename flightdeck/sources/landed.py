@@ -1,16 +1,16 @@
-"""Readers for files as they land: zip archives, plain CSV exports, weather JSON.
+"""Readers for files as they land: listings, lines of zip archives, weather JSON.
+
+``records`` reads whole flight records from archives and CSV extracts instead.
 
 * ``landed_listing`` lists a landing folder with Spark's ``binaryFile``
   source and records, per file, its size, time, first bytes and (for zip
   archives) the member names.
 * ``archive_lines_from_zips`` turns landed archives into the
   ``archive_lines`` relation the loaders read: one row per line of the first
-  CSV member.  Spark cannot open zip archives, so this is the one step that
+  CSV member, where a line break inside quotes doesn't end a line.  Spark cannot open zip archives, so this is the one step that
   runs Python on executors: ``mapInArrow`` decodes each archive in the task
   that read it and streams its lines out in bounded Arrow batches.  An
   archive is not splittable, so parallelism is one task per archive.
-* ``read_flight_csv`` reads plain CSV files that already carry the stored
-  column names, with the same typing rules as archive lines.
 * ``read_weather_files`` reads whole JSON files as one text value each.
 
 Executors must be able to import this package (ship it with
@@ -19,7 +19,6 @@ Executors must be able to import this package (ship it with
 
 from __future__ import annotations
 
-import datetime as _dt
 import io
 import zipfile
 from collections.abc import Iterator
@@ -28,9 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.schemas import TARGET_COLUMNS
-from flightdeck.sources import archives
-
 LINES_PER_BATCH = 50_000
 
 LISTING_SCHEMA = ("path string, file_name string, length bigint, modified_at timestamp, magic binary, "
@@ -96,6 +92,8 @@ def _archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             with zf.open(member) as raw:
                 text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
                 for i, line in enumerate(text, start=1):
+                    while line.count('"') % 2 and (more := next(text, None)) is not None:
+                        line += more
                     nos.append(i)
                     lines.append(line.rstrip("\r\n"))
                     if len(lines) >= LINES_PER_BATCH:
@@ -113,23 +111,6 @@ def archive_lines_from_zips(spark: SparkSession, paths: str | list[str]) -> Data
     return raw.select("path", "content").mapInArrow(_archive_lines, LINES_SCHEMA)
 
 
-def read_flight_csv(spark: SparkSession, paths: str | list[str], load_time: _dt.datetime) -> DataFrame:
-    """Plain CSV files with the stored column names, typed like archive lines.
-
-    The header must name the 26 flight columns (``enforceSchema`` off makes
-    Spark check it); an empty field is NULL.  Rows are tagged with their file
-    name and ``load_time``.
-    """
-    schema = ", ".join(f"{c} STRING" for c in TARGET_COLUMNS)
-    text = (
-        spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"').csv(paths)
-        .select("*", F.col("_metadata.file_name").alias("source_file"))
-    )
-    typed = archives.coerce_fields(text)
-    return typed.select(*TARGET_COLUMNS, "source_file",
-                        F.lit(load_time).cast("timestamp").alias("loaded_at"))
-
-
 def read_weather_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Whole weather JSON files as (path, body); a missing path fails the read."""
     return spark.read.text(paths, wholetext=True).select(

@@ -27,6 +27,11 @@ def csv_members(members: str | Column = "members") -> Column:
     return F.filter(m, lambda x: F.lower(x).endswith(".csv"))
 
 
+def _is_ready() -> Column:
+    """Whether a listed archive is large enough and has a readable list of members with a CSV file."""
+    return (F.col("length") >= MIN_ARCHIVE_BYTES) & F.col("members").isNotNull() & (F.size(csv_members("members")) > 0)
+
+
 def source_manifest(landed_files: DataFrame, year: int, folder: str | None = None) -> DataFrame:
     """One row per landing folder and month of ``year``: archive path, readiness, CSV member."""
     folders = landed_files.select(folder_of("path").alias("folder")).distinct()
@@ -38,13 +43,7 @@ def source_manifest(landed_files: DataFrame, year: int, folder: str | None = Non
     )
     files = landed_files.select(F.col("path").alias("_path"), "length", "members")
     joined = slots.join(files, slots["_want"] == files["_path"], "left")
-    csvs = csv_members("members")
-    ready = (
-        F.col("_path").isNotNull()
-        & (F.col("length") >= MIN_ARCHIVE_BYTES)
-        & F.col("members").isNotNull()
-        & (F.size(csvs) > 0)
-    )
+    csvs, ready = csv_members("members"), F.col("_path").isNotNull() & _is_ready()
     return joined.select(
         "folder",
         F.col("month").cast("int").alias("month"),
@@ -54,6 +53,35 @@ def source_manifest(landed_files: DataFrame, year: int, folder: str | None = Non
     )
 
 
+class SourcesMissing(Exception):
+    """A landing folder lacks what a load of the year needs."""
+
+
+def landed_source_gate(landed_files: DataFrame, weather_payloads: DataFrame) -> DataFrame:
+    """For each landing folder and year with monthly archives: ready months, the weather file, and whether a load may start.
+
+    A load needs one ready month at least.  ``accepted_with_weather`` is the
+    verdict for callers that need the year's weather file too.
+    """
+    month_file = F.regexp_extract("path", r"/otp_([0-9]{4})_(0[1-9]|1[0-2])\.zip$", 1)
+    archives = landed_files.withColumn("name_year", month_file).where("name_year <> ''")
+    years = archives.groupBy(folder_of("path").alias("folder"), F.col("name_year").cast("int").alias("year")).agg(F.count_if(_is_ready()).alias("ready_months"))
+    fetched = weather_payloads.select("year").distinct().withColumn("has_weather", F.lit(True))
+    accepted = F.col("ready_months") >= 1
+    return years.join(fetched, "year", "left").select(
+        "folder", "year", "ready_months", F.coalesce("has_weather", F.lit(False)).alias("has_weather"), accepted.alias("accepted"),
+        (accepted & F.coalesce("has_weather", F.lit(False))).alias("accepted_with_weather"))
+
+
+def require_sources(landed_files: DataFrame, weather_payloads: DataFrame, folder: str, year: int, require_weather: bool = False) -> None:
+    """Raise ``SourcesMissing`` unless a load of the folder's year may start; call it before anything is written."""
+    gate = landed_source_gate(landed_files, weather_payloads).where((F.col("folder") == folder.rstrip("/")) & (F.col("year") == year)).first()
+    if gate is None or not gate.accepted:
+        raise SourcesMissing(f"no ready archive in {folder} for {year}")
+    if require_weather and not gate.has_weather:
+        raise SourcesMissing(f"no weather file for {year}")
+
+
 # Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests:
 # the manifest for the latest year named by an archive file.
 LATEST_YEAR_MANIFEST_SQL = r"""

@@ -52,3 +52,6 @@ class Tables:
 
     def weather_payloads(self) -> DataFrame:
         return self.read("weather_payloads")
+
+    def file_contents(self) -> DataFrame:
+        return self.read("file_contents")

@@ -11,7 +11,6 @@ import zipfile
 import pytest
 from pyspark.errors import PySparkException
 
-from flightdeck.schemas import TARGET_COLUMNS
 from flightdeck.sources import archives, landed, weather_json
 
 HEADER = ("Year,Month,FlightDate,Reporting_Airline,Flight_Number_Reporting_Airline,Origin,Dest,CRSDepTime,"
@@ -22,7 +21,7 @@ HEADER = ("Year,Month,FlightDate,Reporting_Airline,Flight_Number_Reporting_Airli
 @pytest.fixture(scope="module")
 def landing_dir():
     folder = tempfile.mkdtemp(prefix="run-")
-    line = "2024,1,2024-01-05,AA,10,ATL,BOS,851,851,1,1,1,1,1,1,0,0,1,1,1,1,,,,,"
+    line = '2024,1,2024-01-05,AA,10,ATL,"BOS\r\nLogan",851,851,1,1,1,1,1,1,0,0,1,1,1,1,,,,,'
     with zipfile.ZipFile(os.path.join(folder, "otp_2024_01.zip"), "w") as zf:
         zf.writestr("readme.html", "<p>made up for the test</p>")
         zf.writestr("On_Time_2024_1.CSV", "\r\n".join([HEADER, line, line]) + "\r\n")
@@ -50,25 +49,6 @@ def test_zip_lines_feed_the_archive_scan(spark, landing_dir):
     assert len(typed) == 2 and typed[0].crs_dep_time == 851 and typed[0].fl_date == dt.date(2024, 1, 5)
 
 
-def test_flight_csv_checks_header_and_types(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    good = os.path.join(folder, "sample.csv")
-    values = {c: "" for c in TARGET_COLUMNS}
-    values.update(fl_date="2024-01-04", year="2024", month="1", op_unique_carrier=" aa", origin="ATL",
-                  dest="BOS", crs_dep_time="851.0", arr_delay="NaN", cancelled="0")
-    with open(good, "w") as fh:
-        fh.write(",".join(TARGET_COLUMNS) + "\n" + ",".join(values[c] for c in TARGET_COLUMNS) + "\n")
-    t = dt.datetime(2024, 2, 1)
-    row = landed.read_flight_csv(spark, good, t).first()
-    assert (row.op_unique_carrier, row.crs_dep_time, row.arr_delay, row.source_file) == ("AA", 851, None,
-                                                                                        "sample.csv")
-    bad = os.path.join(folder, "renamed.csv")
-    with open(bad, "w") as fh:
-        fh.write(",".join(["x" + c for c in TARGET_COLUMNS]) + "\n" + ",".join("" for _ in TARGET_COLUMNS) + "\n")
-    with pytest.raises(Exception):
-        landed.read_flight_csv(spark, bad, t).collect()
-
-
 def test_weather_files(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     path = os.path.join(folder, "hubs_daily_2024.json")
