@@ -186,8 +186,3 @@ def taxi_times_by_airport(staged_flights: DataFrame) -> DataFrame:
         F.count(F.col("e.taxi_in")).alias("arrivals_timed"),
         F.avg("e.taxi_in").alias("avg_taxi_in_min"),
     )
-
-
-# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
-def _flown(value: str) -> str:
-    return f"avg(CASE WHEN cancelled = 0 THEN {value} END)"

@@ -66,13 +66,3 @@ def mart_route_performance(fact: DataFrame, min_flights: int = 1) -> DataFrame:
         flown_mean("is_on_time").alias("on_time_rate"),
         F.avg("distance").alias("avg_distance_miles"),
     ).where(F.col("flight_count") >= min_flights)
-
-
-# Expected-result SQL (DuckDB dialect) over the stored tables, used by the tests.
-def _flown(value: str) -> str:
-    return f"avg(CASE WHEN cancelled = 0 THEN {value} END)"
-
-
-_RELIABILITY = """count(*) AS flight_count,
-       count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights,
-       CAST(count(*) FILTER (WHERE cancelled = 1) AS DOUBLE) / count(*) AS cancel_rate"""

@@ -10,9 +10,16 @@ number of features so the model size does not grow with the route network.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions.flags import SEVERE_PRECIP_MM, SEVERE_WIND_KMH
+
 # Relative size of the covariance determinant below which the design is
 # treated as rank-deficient.
 RANK_TOLERANCE = 1e-10
@@ -56,61 +63,46 @@ def weather_delay_regression(fact: DataFrame, min_rows: int = 3) -> DataFrame:
     )
 
 
-def on_time_training_rows(fact: DataFrame) -> DataFrame:
-    """Flown flights with a known on-time outcome and the model's inputs."""
+def on_time_flights(fact: DataFrame) -> DataFrame:
+    """Flown flights with a known outcome, and what the on-time model knows of each before it leaves."""
     return fact.where(F.col("is_on_time").isNotNull() & (F.col("cancelled") == 0)).select(
-        F.col("is_on_time").cast("double").alias("label"),
-        "carrier_code",
-        "origin_airport",
-        "dest_airport",
+        "fl_date", "carrier_code", "flight_number", "origin_airport", "dest_airport", "is_on_time",
         F.concat_ws("-", "origin_airport", "dest_airport").alias("route"),
         F.month("fl_date").cast("string").alias("month_of_year"),
-        F.col("origin_weather_bucket"),
-        F.coalesce(F.col("origin_precip_mm"), F.lit(0.0)).alias("precip"),
-        F.coalesce(F.col("origin_wind_max_kmh"), F.lit(0.0)).alias("wind"),
-        F.col("origin_precip_mm").isNull().cast("double").alias("no_weather"),
+        "origin_weather_bucket",
+        (F.coalesce("origin_precip_mm", F.lit(0.0)) / SEVERE_PRECIP_MM).alias("precipitation"),
+        (F.coalesce("origin_wind_max_kmh", F.lit(0.0)) / SEVERE_WIND_KMH).alias("wind"),
     )
 
 
-def on_time_classifier(fact: DataFrame, test_fraction: float = 0.2, seed: int = 7,
-                       num_features: int = 1 << 18, max_iter: int = 100, reg_param: float = 0.01) -> DataFrame:
-    """Train a logistic model of on-time arrival and report held-out quality.
+def split_flights(flights: DataFrame, held_out: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """Flights to learn from and flights to hold out.  Copies of a row are on the same side, in every run."""
+    out = F.pmod(F.xxhash64(*flights.columns), F.lit(1000)) < 1000 * held_out
+    return flights.where(~out), flights.where(out)
+
 
-    Returns one row per split (train, test): rows, accuracy, area under ROC,
-    and the accuracy of always predicting the majority class of the training
-    split, for comparison.
+def learn_on_time(flights: DataFrame, num_features: int = 1 << 18, max_iter: int = 25, prior_flights: float = 250.0) -> PipelineModel:
+    """A logistic model of on-time arrival from carrier, route, month and origin weather.
+
+    The penalty weighs as much as ``prior_flights`` flights, however many there
+    are: carriers and routes with fewer hardly move the prediction.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import FeatureHasher
-
-    data = on_time_training_rows(fact).persist()
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    hasher = FeatureHasher(
-        inputCols=["carrier_code", "origin_airport", "dest_airport", "route", "month_of_year",
-                   "origin_weather_bucket", "precip", "wind", "no_weather"],
-        categoricalCols=["month_of_year"],
-        outputCol="features",
-        numFeatures=num_features,
-    )
-    # Without standardisation the penalty holds back routes with few flights most, as they tell least.
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param, standardization=False)
-    model = Pipeline(stages=[hasher, lr]).fit(train)
-    majority = train.agg(F.avg("label").alias("rate")).first()["rate"] or 0.0
-    majority_label = 1.0 if majority >= 0.5 else 0.0
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    report = []
-    for name, split in (("train", train), ("test", test)):
-        scored = model.transform(split)
-        auc = evaluator.evaluate(scored)
-        m = scored.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-            F.avg((F.col("label") == F.lit(majority_label)).cast("double")).alias("majority_accuracy"),
-        ).first()
-        report.append((name, m["rows"], m["accuracy"], float(auc), m["majority_accuracy"]))
-    data.unpersist()
-    return fact.sparkSession.createDataFrame(
-        report, "split string, rows bigint, accuracy double, area_under_roc double, majority_accuracy double"
-    )
+    flights = flights.withColumn("label", F.col("is_on_time").cast("double")).persist()
+    inputs = ["carrier_code", "origin_airport", "dest_airport", "route", "month_of_year", "origin_weather_bucket", "precipitation", "wind"]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=num_features)
+    regression = LogisticRegression(maxIter=max_iter, regParam=prior_flights / max(flights.count(), 1), standardization=False)
+    model = Pipeline(stages=[hasher, regression]).fit(flights.select("label", *inputs))
+    flights.unpersist()
+    return model
+
+
+def predict_on_time(model: PipelineModel, flights: DataFrame) -> DataFrame:
+    """Each flight with its outcome and the predicted probability of arriving on time."""
+    return model.transform(flights).select("fl_date", "carrier_code", "flight_number", "origin_airport", "dest_airport", "is_on_time",
+                                           vector_to_array("probability")[1].alias("on_time_probability"))
+
+
+def area_under_roc(predictions: DataFrame) -> float:
+    """How often an on-time flight is given a higher probability than a late one; 0.5 is chance."""
+    labelled = predictions.select(F.col("is_on_time").cast("double").alias("label"), F.col("on_time_probability").alias("rawPrediction"))
+    return BinaryClassificationEvaluator().evaluate(labelled)

@@ -8,6 +8,7 @@ aggregates (partial per task, then merged), and key checks group by the key.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,19 +52,17 @@ def check_unique(df: DataFrame, column: str | Column) -> DataFrame:
     )
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str,
-                        label: str | None = None) -> DataFrame:
-    """Non-NULL child keys with no parent row, counted per value.
+def check_relationships(child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Non-NULL child keys with no parent row, counted per column and value.
 
-    A left anti join never multiplies child rows, so the parent needs no
-    de-duplication; it is small (a dimension) and may be broadcast.
+    ``parents`` gives the parent and its key for each column of the child.  All
+    columns are counted in one pass over the child; only the counts meet the
+    parents, in an anti join, which a repeated parent key doesn't multiply.
     """
-    keys = child.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    parents = parent.select(F.col(field).alias("_parent")).where(F.col("_parent").isNotNull())
-    orphans = keys.join(parents, keys["value"] == parents["_parent"], "left_anti")
-    return orphans.groupBy("value").agg(F.count(F.lit(1)).alias("orphan_rows")).select(
-        F.lit(label or column).alias("check_column"), "value", "orphan_rows"
-    )
+    pairs = F.array(*[F.struct(F.lit(c).alias("check_column"), F.col(c).cast("string").alias("value")) for c in parents])
+    keys = child.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("check_column", "value").agg(F.count("*").alias("orphan_rows"))
+    known = reduce(DataFrame.unionByName, [parent.select(F.lit(c).alias("check_column"), F.col(field).cast("string").alias("value")) for c, (parent, field) in parents.items()])
+    return keys.join(known, ["check_column", "value"], "left_anti")
 
 
 def check_accepted_values(df: DataFrame, column: str, accepted: list[str]) -> DataFrame:

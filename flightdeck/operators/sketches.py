@@ -7,9 +7,8 @@
   before the shuffle, so what crosses the network is bounded by the route
   network (airports squared per carrier-month), not by flights.  The count is
   exact, which is within any stated error bound.
-* Heavy routes come from one grouped pass that yields both the per-route
-  counts and the total (grouping sets), so the threshold needs no second
-  scan of the flights.  Counts are exact, so the error bound holds with zero
+* Heavy routes come from one pass that counts flights per route; the total is
+  the sum of those counts, so the threshold needs no second scan.  Counts are exact, so the error bound holds with zero
   slack.
 """
 
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import month_start
+from flightdeck.session import stored
 
 QUANTILE_ACCURACY = 10_000
 
@@ -46,18 +46,9 @@ def approx_distinct_routes(staged_flights: DataFrame) -> DataFrame:
 def approx_heavy_routes(staged_flights: DataFrame, phi: float = 0.001) -> DataFrame:
     """Routes carrying more than ``phi`` of all flights, with their flight counts.
 
-    One aggregation computes route counts and the grand total together.  Its
-    result (one row per route) is checkpointed to the shared checkpoint
-    folder, so the flights are scanned once and the total is read back as a
-    single scalar.
+    Flights are counted per route in one pass.  The counts (one row per route)
+    are stored, and their sum gives the total.
     """
-    counted = (
-        staged_flights.groupingSets([["origin", "dest"], []], "origin", "dest")
-        .agg(F.count(F.lit(1)).alias("est_flights"), F.grouping_id().alias("_gid"))
-        .checkpoint()
-    )
-    total_row = counted.where(F.col("_gid") != 0).select("est_flights").first()
-    total = total_row["est_flights"] if total_row else 0
-    return counted.where(
-        (F.col("_gid") == 0) & (F.col("est_flights") > F.lit(phi * total))
-    ).select("origin", "dest", "est_flights")
+    counted = stored(staged_flights.groupBy("origin", "dest").agg(F.count("*").alias("est_flights")), "route-counts")
+    total = counted.agg(F.sum("est_flights")).first()[0] or 0
+    return counted.where(F.col("est_flights") > F.lit(phi * total))

@@ -41,11 +41,6 @@ def _unique(df: DataFrame, col: str) -> int:
     return quality.check_unique(df, col).count()
 
 
-def _relationship(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> int:
-    row = quality.check_relationships(child, col, parent, pcol).agg(F.sum("orphan_rows").alias("n")).first()
-    return int(row["n"] or 0)
-
-
 def _accepted(df: DataFrame, col: str, values: list[str]) -> int:
     return quality.check_accepted_values(df, col, values).count()
 
@@ -156,13 +151,13 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, carrier_seed: DataFrame,
     else:
         for c in fact_cols:
             b.test("fact_flights", c, "not_null", None)
-    for col, parent, pcol in (("carrier_code", "dim_carrier", "carrier_code"),
-                              ("origin_airport", "dim_airport", "iata_code"),
-                              ("dest_airport", "dim_airport", "iata_code")):
-        b.test("fact_flights", col, "relationships",
-               lambda col=col, parent=parent, pcol=pcol: _relationship(
-                   b.models["fact_flights"], col, b.models[parent], pcol),
-               extra_parents=[parent])
+    parents = {"carrier_code": ("dim_carrier", "carrier_code"), "origin_airport": ("dim_airport", "iata_code"), "dest_airport": ("dim_airport", "iata_code")}
+    built = {column: (b.models[parent], key) for column, (parent, key) in parents.items() if parent in b.models}
+    orphans = {}
+    if fact is not None and built:
+        orphans = {r.check_column: r.n for r in quality.check_relationships(fact, built).groupBy("check_column").agg(F.sum("orphan_rows").alias("n")).collect()}
+    for column, (parent, _) in parents.items():
+        b.test("fact_flights", column, "relationships", lambda column=column: orphans.get(column, 0), extra_parents=[parent])
 
     mart_specs = [
         ("mart_carrier_reliability", marts.mart_carrier_reliability, ["carrier_code", "month_start", "flight_count"]),

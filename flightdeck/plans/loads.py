@@ -84,10 +84,8 @@ MONTH_OUTCOME_SCHEMA = "year int, month int, status string, rows_loaded bigint,
 
 def _archive_summaries(lines: DataFrame) -> tuple[DataFrame, dict[str, dict]]:
     """Typed rows of the given archives plus one summary per archive."""
-    positions = archives.header_positions(lines).checkpoint()
+    coerced, positions = archives.typed_archive_rows(lines)
     complete = {r["source_path"]: r["complete"] for r in positions.select("source_path", "complete").collect()}
-    scanned = archives.scan_archive_text(lines, positions)
-    coerced = archives.coerce_fields(scanned)
     req_year, req_month = archives.requested_month("source_path")
     in_month = (F.year("fl_date") == req_year) & (F.month("fl_date") == req_month)
     missing = F.lit(False)

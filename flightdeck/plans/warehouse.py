@@ -201,6 +201,26 @@ class Warehouse:
         return self
 
 
+class ReadOnlySources(Warehouse):
+    """A warehouse whose raw tables are given and stay where they are; only what is built from them is written under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, flights: DataFrame, weather: DataFrame, airports: DataFrame, runs: DataFrame):
+        super().__init__(spark, root)
+        self._given = {"flights": flights, "weather": weather, "airports": airports, "runs": runs}
+
+    def flights(self) -> DataFrame:
+        return self._given["flights"]
+
+    def weather(self) -> DataFrame:
+        return self._given["weather"]
+
+    def airports(self) -> DataFrame:
+        return self._given["airports"]
+
+    def runs(self) -> DataFrame:
+        return self._given["runs"]
+
+
 def _flights_read_schema():
     from pyspark.sql.types import IntegerType, StructField, StructType
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import in_month
 from flightdeck.operators import analytics, marts, models, network, quality, reliability, reports, sketches, staging, star
 from flightdeck.plans import build, daily, history, incremental, loads, publish, upserts
-from flightdeck.plans.warehouse import Warehouse, month_row_counts
+from flightdeck.plans.warehouse import ReadOnlySources, Warehouse, month_row_counts
 from flightdeck.session import new_run_dir
 from flightdeck.sources import archives, landing, records, seeds, weather_json
 from flightdeck.streaming import archive_ingest, carrier_reliability, weather_upsert
@@ -184,11 +184,7 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = m.staged_flights()
     airports = m.staged_airports()
     carriers = m.tables.carrier_seed()
-    return (
-        quality.check_relationships(flights, "op_unique_carrier", carriers, "carrier_code")
-        .unionByName(quality.check_relationships(flights, "origin", airports, "iata_code"))
-        .unionByName(quality.check_relationships(flights, "dest", airports, "iata_code"))
-    )
+    return quality.check_relationships(flights, {"op_unique_carrier": (carriers, "carrier_code"), "origin": (airports, "iata_code"), "dest": (airports, "iata_code")})
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +314,9 @@ def weather_delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def on_time_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.on_time_classifier(Model(spark, tables_dir).fact())
+    """Held-out flights with the probability that they arrive on time, by a model learned from the others."""
+    train, held_out = models.split_flights(models.on_time_flights(Model(spark, tables_dir).fact()))
+    return models.predict_on_time(models.learn_on_time(train), held_out)
 
 
 def airport_disruption_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,7 +379,7 @@ def archive_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_flight_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return archives.coerce_flight_fields(archive_csv_scan(spark, tables_dir))
+    return archives.coerce_flight_fields(Tables(spark, tables_dir).archive_lines())
 
 
 def weather_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,8 +506,7 @@ def build_as_of(spark: SparkSession, tables_dir: str) -> datetime.datetime:
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and test a warehouse from the stored raw tables."""
     t = Tables(spark, tables_dir)
-    wh = _fresh_warehouse(spark, "build").seed_from(
-        flight_rows=t.flight_rows(), weather=t.weather_daily(), airports=t.airports(), load_runs=t.load_runs())
+    wh = ReadOnlySources(spark, new_run_dir(spark, "build"), t.flight_rows(), t.weather_daily(), t.airports(), t.load_runs())
     return build.build_warehouse(spark, wh, t.carrier_seed(), build_as_of(spark, tables_dir))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # coalesces shuffle partitions from runtime sizes, splits skewed join
@@ -66,3 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/flightdeck/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new folder under the checkpoint root and read them back.
+
+    A lost executor then costs a reread, not a recomputation, and later steps
+    read only the columns they need.  The folder stays, as results read it.
+    """
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

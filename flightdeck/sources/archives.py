@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import parse_decimal, parse_flight_date, parse_rounded_int, strip_ws
 from flightdeck.schemas import DOUBLE_COLUMNS, HEADER_ALIASES, INT_COLUMNS, REQUIRED_CODES, TARGET_COLUMNS
+from flightdeck.session import stored
 
 ARCHIVE_NAME_PATTERN = r"otp_([0-9]{4})_([0-9]{2})\.zip$"
 NUMERIC_COLUMNS = [c for c in TARGET_COLUMNS if c in INT_COLUMNS or c in DOUBLE_COLUMNS]
@@ -191,9 +192,18 @@ def with_bad_archive_flag(coerced: DataFrame) -> DataFrame:
     return coerced.join(bad, coerced["source_path"] == bad["_bp"]).drop("_bp")
 
 
-def coerce_flight_fields(scanned: DataFrame) -> DataFrame:
-    """Archive text rows typed under the loader's rules, flagged per bad archive."""
-    flagged = with_bad_archive_flag(coerce_fields(scanned))
+def typed_archive_rows(archive_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed data lines of complete archives, and the header positions of every archive, both stored.
+
+    Each line is read and parsed once, however often the results are used.
+    """
+    positions = stored(header_positions(archive_lines), "archive-headers")
+    return stored(coerce_fields(scan_archive_text(archive_lines, positions)), "archive-rows"), positions
+
+
+def coerce_flight_fields(archive_lines: DataFrame) -> DataFrame:
+    """Data lines of complete archives typed under the loader's rules, flagged per bad archive."""
+    flagged = with_bad_archive_flag(typed_archive_rows(archive_lines)[0])
     return flagged.select(
         "source_path", "line_no", *TARGET_COLUMNS, "bad_archive"
     )

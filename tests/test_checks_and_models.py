@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck import queries
-from flightdeck.operators import network, quality, sketches
+from flightdeck.operators import models, network, quality, sketches
 from flightdeck.schemas import LOAD_RUNS
+from tests.conftest import data_root
 
 T = dt.datetime(2024, 1, 10, 0, 0, 0)
 
@@ -23,7 +26,7 @@ def test_not_null_unique_relationships_accepted(spark):
     assert [(r.value, r.occurrences) for r in quality.check_unique(df, "k").collect()] == [("a", 2)]
     parent = spark.createDataFrame([("a",)], "p string")
     rel = {(r.check_column, r.value): r.orphan_rows for r in
-           quality.check_relationships(df, "v", parent, "p").collect()}
+           quality.check_relationships(df, {"v": (parent, "p")}).collect()}
     assert rel == {("v", "x"): 2}
     acc = {r.value: r.row_count for r in quality.check_accepted_values(df, "v", ["y"]).collect()}
     assert acc == {"x": 2}
@@ -153,8 +156,23 @@ def test_regression_matches_least_squares(spark):
     assert out["BB"].b_precip is None and out["BB"].intercept is None
 
 
-def test_classifier_held_out_accuracy_reaches_majority_baseline(spark, sf001):
-    out = {r.split: r for r in queries.on_time_classifier(spark, sf001).collect()}
-    assert out["test"].rows > 0 and out["train"].rows > out["test"].rows
-    assert 0.0 <= out["test"].area_under_roc <= 1.0
-    assert out["test"].accuracy >= out["test"].majority_accuracy - 0.02
+def test_classifier_learns_a_planted_signal(spark):
+    """Flights made up for the test: one carrier and severe weather are mostly late."""
+    rows = spark.range(6000).select(
+        F.lit(dt.date(2024, 1, 1)).alias("fl_date"), F.concat(F.lit("C"), F.col("id") % 4).alias("carrier_code"), F.col("id").cast("string").alias("flight_number"),
+        F.concat(F.lit("A"), F.col("id") % 7).alias("origin_airport"), F.concat(F.lit("B"), F.col("id") % 11).alias("dest_airport"), F.lit(0.0).alias("cancelled"),
+        F.when(F.col("id") % 5 == 0, "severe").otherwise("fair").alias("origin_weather_bucket"), F.lit(None).cast("double").alias("origin_precip_mm"),
+        F.when(F.col("id") % 5 == 0, 60.0).otherwise(5.0).alias("origin_wind_max_kmh"))
+    late = (F.col("carrier_code") == "C1") | (F.col("origin_weather_bucket") == "severe")
+    fact = rows.withColumn("is_on_time", (late == (F.pmod(F.xxhash64("flight_number"), F.lit(10)) == 0)).cast("int"))
+    train, held_out = models.split_flights(models.on_time_flights(fact))
+    found = models.predict_on_time(models.learn_on_time(train), held_out)
+    right = found.agg(F.avg(((F.col("on_time_probability") >= 0.5) == (F.col("is_on_time") == 1)).cast("int"))).first()[0]
+    majority = found.agg(F.avg("is_on_time")).first()[0]
+    assert train.count() + held_out.count() == 6000 and found.count() == held_out.count()
+    assert right > 0.85 > max(majority, 1 - majority) + 0.1 and models.area_under_roc(found) > 0.85
+
+
+def test_classifier_beats_chance_on_stored_flights(spark):
+    found = queries.on_time_classifier(spark, os.path.join(data_root(), "sf0.1"))
+    assert found.count() > 40_000 and models.area_under_roc(found) > 0.508  # chance stays within 0.5 +- 0.006

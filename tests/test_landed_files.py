@@ -45,7 +45,7 @@ def test_zip_lines_feed_the_archive_scan(spark, landing_dir):
     lines = landed.archive_lines_from_zips(spark, os.path.join(landing_dir, "*.zip"))
     got = sorted((r.source_path.rsplit("/", 1)[-1], r.line_no) for r in lines.collect())
     assert got == [("otp_2024_01.zip", 1), ("otp_2024_01.zip", 2), ("otp_2024_01.zip", 3)]
-    typed = archives.coerce_flight_fields(archives.archive_csv_scan(lines)).collect()
+    typed = archives.coerce_flight_fields(lines).collect()
     assert len(typed) == 2 and typed[0].crs_dep_time == 851 and typed[0].fl_date == dt.date(2024, 1, 5)
 
 

@@ -52,7 +52,7 @@ def test_scan_and_coerce_lines(spark):
     assert set(rows) == {("/l/otp_2024_01.zip", 2), ("/l/otp_2024_01.zip", 4), ("/l/otp_2024_02.zip", 2)}
     first = rows[("/l/otp_2024_01.zip", 2)]
     assert first.dest == "Big, City" and first.op_unique_carrier == " aa " and first.source_file == "otp_2024_01.zip"
-    coerced = {(r.source_path, r.line_no): r for r in archives.coerce_flight_fields(scanned).collect()}
+    coerced = {(r.source_path, r.line_no): r for r in archives.coerce_flight_fields(df).collect()}
     g = coerced[("/l/otp_2024_01.zip", 2)]
     assert g.fl_date == dt.date(2024, 1, 5)
     assert (g.op_unique_carrier, g.origin, g.dest, g.op_carrier_fl_num) == ("AA", "ATL", "BIG, CITY", "12")

@@ -134,6 +134,46 @@ def test_split_archive_loads_whole(spark, listed_late):
     assert sorted(r.op_carrier_fl_num for r in wh.flights().collect()) == ["1", "2", "3"]
 
 
+HEADER = ",".join(["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime", "DepTime",
+                   "DepDelay", "TaxiOut", "TaxiIn", "CRSArrTime", "ArrTime", "ArrDelay", "Cancelled", "Diverted", "CRSElapsedTime",
+                   "ActualElapsedTime", "AirTime", "Distance", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
+                   "LateAircraftDelay", "Year", "Month"])
+LISTING = "path string, file_name string, length bigint, modified_at timestamp, magic binary, members array<string>"
+
+
+def archive_of(path, *days):
+    """Lines of a made-up archive of January 2024, one flight a day."""
+    return [(path, 1, HEADER)] + [(path, n, f"{day},AA,{n},ATL,BOS,1,1,1,1,1,1,1,1,0,0,1,1,1,1,,,,,,2024,1") for n, day in enumerate(days, 2)]
+
+
+def listed(spark, *paths):
+    return spark.createDataFrame([(p, p.rsplit("/", 1)[1], 5000, dt.datetime(2024, 2, n), bytearray(b"PK"), ["x.csv"]) for n, p in enumerate(paths, 1)], LISTING)
+
+
+@pytest.mark.parametrize("older", [True, False])
+def test_a_line_that_spoils_the_newest_archive_brings_back_what_was_before(spark, older):
+    old, new = archive_of("/a/otp_2024_01.zip", "2024-01-02", "2024-01-03"), archive_of("/b/otp_2024_01.zip", "2024-01-04", "no date")
+    stored = [{"fl_date": dt.date(2024, 1, 9), "year": 2024, "month": 1, "source_file": "stored", "op_unique_carrier": "AA", "origin": "A", "dest": "B"}]
+    batches = [old, new[:2], new[2:]] if older else [new[:2], new[2:]]
+    for split in (batches, [sum(batches, [])]):
+        wh = Warehouse(spark, new_run_dir(spark, "test-spoilt")).seed_from(
+            flight_rows=spark.createDataFrame([tuple(r.get(c) for c in FLIGHTS.names) for r in stored], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
+        for batch_id, part in enumerate(split):
+            archive_ingest.ingest_batch(wh, spark.createDataFrame(part, archive_ingest.ARCHIVE_LINES), batch_id,
+                                        listed(spark, old[0][0], new[0][0]), dt.datetime(2024, 3, 1))
+        assert sorted(r.fl_date.day for r in wh.flights().collect()) == ([2, 3] if older else [9])
+
+
+def test_a_late_listing_needs_no_new_lines(spark):
+    lines_dir = os.path.join(tempfile.mkdtemp(prefix="run-"), "lines")
+    spark.createDataFrame(archive_of("/a/otp_2024_01.zip", "2024-01-02"), archive_ingest.ARCHIVE_LINES).coalesce(1).write.parquet(lines_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "test-late")).seed_from(
+        flight_rows=spark.createDataFrame([], FLIGHTS), load_runs=spark.createDataFrame([], LOAD_RUNS))
+    for listing, rows in ((listed(spark, "/a/other.zip"), 0), (listed(spark, "/a/otp_2024_01.zip"), 1)):
+        archive_ingest.archive_ingest_stream(spark, lines_dir, lambda: listing, wh, f"{wh.root}/ck", dt.datetime(2024, 3, 1))
+        assert wh.flights().count() == rows
+
+
 @pytest.mark.parametrize("query", [queries.stream_carrier_reliability, queries.stream_weather_upsert, queries.stream_archive_ingest])
 def test_streams_read_a_folder_of_part_files(spark, sf0001, query):
     folder = tempfile.mkdtemp(prefix="run-")
