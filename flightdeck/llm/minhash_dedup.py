@@ -10,9 +10,10 @@ in which its darts fill the sketch, so the cost hardly depends on its length.
 
 Documents that agree in a whole band of coordinates are candidates.  Copies
 are one document from here on, and each candidate pair is verified from the
-whole multisets.  Members of a bucket are compared with its smallest id first;
-members that are still in different groups are then compared with each other,
-unless they have too many runs that no other group has.
+whole multisets.  Members of a bucket are compared with its smallest id first.
+Those that are still in different groups are then compared with each other,
+unless they have too many runs that no other group has.  Tasks compare blocks of
+bounded size and return only links that join groups, never all pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ SIMILARITY = 0.8
 # A pair at a similarity of 0.8 shares no band with a probability of 0.00008.
 BANDS, BAND_SIZE = 24, 5
 
+# Runs of words in one block of documents.
+BLOCK_RUNS = 1 << 20
+
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -119,18 +123,91 @@ def _sketched(documents: DataFrame, id: str, text: str, length: int, wanted: np.
 
 
 def _shared_members(members: Callable[[DataFrame], DataFrame], placed: DataFrame, similarity: float) -> DataFrame:
-    """``id``, ``component``, ``size`` and ``common``, the members that documents of other components have too.
+    """``id``, ``component`` and ``members`` of documents that can be similar to one of another component.
 
-    Documents of two components have no more in common than the smaller of
-    these counts, so an edited copy with many runs of its own needs no
-    comparison.  Documents that can't be similar to any other are left out.
+    Others have too few members that occur in other components, so an edited
+    copy with many runs of its own needs no comparison.
     """
     sets = stored(members(placed.select("id")).dropDuplicates(["id"]).join(placed, "id"), "members")
     runs_of = sets.select("id", "component", F.explode("members").alias("member"))
     common = runs_of.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     counted = runs_of.join(common, "member").groupBy("id").agg(F.count("*").alias("common"))
-    counted = sets.select("id", "component", F.size("members").alias("size")).join(counted, "id")
-    return stored(counted.where(F.col("common") >= similarity * F.col("size") - 1e-9), "shared")
+    able = sets.join(counted, "id").where(F.col("common") >= similarity * F.size("members") - 1e-9)
+    return stored(able.select("id", "component", "members"), "shared")
+
+
+def joining_links(component: np.ndarray, members: np.ndarray, begin: np.ndarray, side: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links between similar sets of different components, as few as join the same groups.
+
+    ``members`` holds all sets in a row, the first member of each at ``begin``.
+    If there are two sides, only sets of different sides are compared.
+    """
+    order = np.argsort(side, kind="stable")
+    size = np.diff(begin, append=len(members))
+    members = np.unique(members, return_inverse=True)[1]
+    members = np.concatenate([members[begin[i] : begin[i] + size[i]] for i in order])
+    component, size, found = np.unique(component[order], return_inverse=True)[1], size[order], []
+    begin, first = np.cumsum(size) - size, int((side == side.min()).sum())
+    one_side = first == len(order)
+    mine = np.zeros(int(members.max()) + 1, dtype=bool)
+    for a in range(first):
+        low = a + 1 if one_side else first
+        if low == len(order) or (component == component[0]).all():
+            break
+        own = members[begin[a] : begin[a] + size[a]]
+        mine[own] = True
+        common = np.add.reduceat(mine[members[begin[low] :]], begin[low:] - begin[low], dtype=np.int64)
+        mine[own] = False
+        for b in np.flatnonzero(common >= similarity * (size[a] + size[low:] - common) - 1e-9) + low:
+            if component[a] != component[b]:
+                component[component == component[b]] = component[a]
+                found.append((order[a], order[b]))
+    return found
+
+
+def _compared_in_blocks(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join components, from rows of ``band``, ``id``, ``component`` and ``members``.
+
+    A bucket is dealt to blocks by size, and each two of its blocks meet in one task.
+    """
+    mixed = buckets.groupBy("band").agg(F.sum(F.size("members")).alias("runs"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rows = buckets.join(mixed.select("band", F.ceil(F.col("runs") / BLOCK_RUNS).cast("int").alias("blocks")), "band")
+    rows = rows.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("band", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "id", "component", "members")
+
+    def compare(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """Links of all groups in a batch that is sorted by group."""
+        keys = [batch.column(i).to_numpy() for i in range(3)]
+        start = np.flatnonzero(np.any([np.diff(k, prepend=k[:1] - 1) != 0 for k in keys], axis=0))
+        side, component = batch.column(3).to_numpy(), batch.column(5).to_numpy(zero_copy_only=False)
+        pairs = []
+        for i, j in zip(start, np.append(start[1:], batch.num_rows)):
+            lists = batch.column(6).slice(i, j - i)
+            begin = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+            if keys[1][i] == keys[2][i] or (side[i:j] != side[i]).any():
+                pairs += [(i + a, i + b) for a, b in joining_links(component[i:j], lists.flatten().to_numpy(), begin, side[i:j], similarity)]
+        if not pairs:
+            return []
+        return [pa.RecordBatch.from_arrays([batch.column(4).take(pa.array(x)) for x in zip(*pairs)], names=["a", "b"])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = [batch.column(i).to_numpy() for i in range(3)]
+            last = np.flatnonzero(np.any([k != k[-1] for k in keys], axis=0))
+            cut = int(last[-1]) + 1 if len(last) else 0  # the last group may go on
+            if cut or (held and any(held[-1].column(i)[-1] != batch.column(i)[0] for i in range(3))):
+                yield from compare(pa.concat_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield from compare(pa.concat_batches(held))
+
+    key = buckets.schema["id"].dataType.simpleString()
+    order = rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return order.mapInArrow(run, f"a {key}, b {key}")
 
 
 def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
@@ -152,28 +229,24 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     def members(ids: DataFrame) -> DataFrame:
         return _sketched(documents, id, text, run_words, hash_filter(ids.select(F.xxhash64("id"))))
 
+    def mixed_buckets(links: DataFrame) -> DataFrame:
+        """Members of buckets that have several components, with their component."""
+        placed = led.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        return stored(placed.join(mixed.select("band"), "band"), "mixed-buckets")
+
     # First the smallest id that a document meets in most buckets, then all smallest ids, then everyone.
     meetings = led.where("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("n"))
     pairs = meetings.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", "n").alias("b"))
     checked = stored(similar_pairs(pairs, members, similarity), "checked")
-    for everyone in (False, True):
-        groups = components(checked.where("near"))
-        placed = led.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        placed = stored(placed.join(mixed.select("band"), "band"), "mixed-buckets")
-        if everyone:
-            open_ids = _shared_members(members, placed.select("id", "component").distinct(), similarity)
-            placed = placed.select("band", "id").join(open_ids.join(first.select(F.col("first").alias("id"), "bands"), "id"), "id")
-            a, b = (placed.select("band", F.struct("id", "component", "size", "common", "bands").alias(side)) for side in "ab")
-            enough = F.least("a.common", "b.common") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-9
-            once = a["band"] == F.array_min(F.array_intersect("a.bands", "b.bands"))  # in one of the buckets that they share
-            pairs = a.join(b, (a["band"] == b["band"]) & (F.col("a.id") > F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & enough & once)
-            pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        else:
-            heads = placed.where("id = leader").select("band", F.col("component").alias("head"))
-            pairs = placed.join(heads, "band").where("component <> head").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(checked, ["a", "b"], "left_anti")
-        checked = checked.union(stored(similar_pairs(pairs, members, similarity), "checked"))
-    groups = components(checked.where("near"))
+    placed = mixed_buckets(checked.where("near"))
+    heads = placed.where("id = leader").select("band", F.col("component").alias("head"))
+    pairs = placed.join(heads, "band").where("component <> head").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    pairs = pairs.distinct().join(checked, ["a", "b"], "left_anti")
+    links = checked.union(stored(similar_pairs(pairs, members, similarity), "checked")).where("near").select("a", "b")
+    placed = mixed_buckets(links)
+    able = _shared_members(members, placed.select("id", "component").distinct(), similarity)
+    links = links.union(stored(_compared_in_blocks(placed.select("band", "id").join(able, "id"), similarity), "links"))
+    groups = components(links)
     first = first.join(groups, first["first"] == groups["id"], "left").select(*copies, F.coalesce("component", "first").alias("group_id"))
     return sketches.select("id", *copies).join(first, copies).select(F.col("id").alias(id), "group_id")

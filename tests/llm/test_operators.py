@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import known_language, new_lines
+from flightdeck.llm import minhash_dedup
 from flightdeck.llm.decontamination import scan_for_benchmarks, without_spans
 from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.licenses import scan_licenses
@@ -108,6 +109,26 @@ def test_near_duplicates(documents, texts):
     assert {r.doc_id: r.group_id for r in near_duplicates(documents).collect()} == group
 
 
+def test_near_duplicates_in_a_large_group_of_similar_texts(spark, monkeypatch):
+    """Edited versions of one made-up text, from barely to almost the same."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_RUNS", 400)
+    random = np.random.default_rng(5)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for i in range(220):
+        text = list(base)
+        for place in random.choice(120, random.integers(1, 9), replace=False):
+            text[place] = f"x{random.integers(1000)}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(w[k : k + 5]) for k in range(116)} for _, t in rows if (w := t.split())]
+    group = np.arange(len(rows))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                group[(group == group[a]) | (group == group[b])] = min(group[a], group[b])
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group.tolist())) and 20 < len(set(group.tolist())) < 200
+
+
 def test_repeated_passages(spark):
     passage = "This passage has four sentences here. It goes on for quite a few words more. Nobody wrote it twice by hand. It ends with these last few words now."
     rows = [(1, f"First text. {passage} The end."), (2, f"Second one.\n{passage}\nAnother end."), (3, "Short. Short. Short."), (4, None), (5, "")]
