@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -25,8 +26,11 @@ from flightdeck.llm.words import SLICE_BYTES, map_texts
 
 SPACE = "▁"
 
-# Words that a worker remembers; it starts afresh when they are more.
-REMEMBERED_WORDS = 200_000
+# Words that a worker remembers, and their letters; it starts afresh when they are more.
+REMEMBERED_WORDS, REMEMBERED_LETTERS = 200_000, 4_000_000
+
+# Longer words are merged one at a time.
+LONG_WORD = 256
 
 # Words in the sense of a vocabulary: no piece reaches from one to the next.  The first that fits is used.
 _WORDS = [re.compile(p) for p in (f"{SPACE}*[A-Za-z\u00c0-\u024f]+|{SPACE}*[^A-Za-z\u00c0-\u024f{SPACE}]+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")]
@@ -71,6 +75,7 @@ class Codec:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.ends, self.flat = np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.int32)
 
     def _proposed(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +115,41 @@ class Codec:
             for at in (np.maximum(best - 1, 0), np.minimum(best, width - 2)):
                 agenda[each, at], into[each, at] = self._proposed(symbols[each, at], symbols[each, at + 1])
         row, _ = np.nonzero(done != -1)
-        ids = done[done != -1]
+        return self._spelled(row, done[done != -1], len(words))
+
+    @cached_property
+    def _merges(self) -> dict[int, tuple[float, int]]:
+        """For each pair of symbols that forms a piece: its score, negated, and the piece."""
+        return dict(zip(self.pairs.tolist(), zip((-self.scores).tolist(), self.into.tolist())))
+
+    def merge_long(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``merge`` for one word of any length: the agenda is a heap, and merged symbols are linked to their neighbours."""
+        symbols = self.by_char[np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32)].tolist()
+        left, right, merges = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1)), self._merges
+
+        def pair_at(i: int, j: int) -> tuple[float, int, int, int] | None:
+            key = symbols[i] << 32 | symbols[j]
+            return (merges[key][0], i, j, key) if symbols[i] >= 0 <= symbols[j] and key in merges else None
+
+        agenda = [pair for i in range(len(symbols) - 1) if (pair := pair_at(i, i + 1))]
+        heapify(agenda)
+        while agenda:
+            _, i, j, key = heappop(agenda)
+            if right[i] != j or symbols[i] is None or symbols[i] << 32 | symbols[j] != key:
+                continue  # one of the two has been merged since
+            symbols[i], symbols[j] = merges[key][1], None
+            right[i] = after = right[j]
+            if after < len(symbols):
+                left[after] = i
+                if pair := pair_at(i, after):
+                    heappush(agenda, pair)
+            if left[i] >= 0 and (pair := pair_at(left[i], i)):
+                heappush(agenda, pair)
+        ids = np.array([s for s in symbols if s is not None], dtype=np.int64)
+        return self._spelled(np.zeros(len(ids), dtype=np.int64), ids, 1)
+
+    def _spelled(self, row: np.ndarray, ids: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the symbols of all words, and how many each word has."""
         odd = np.flatnonzero((ids < 0) | (ids >= self.pieces))  # characters without a piece are spelled in bytes
         if len(odd):
             chars = {int(i): self.loose[i] if i >= 0 else chr(-2 - i) for i in np.unique(ids[odd])}
@@ -121,7 +160,7 @@ class Codec:
             at = np.repeat(np.isin(np.arange(len(ids)), odd), times)
             row, ids = np.repeat(row, times), np.repeat(ids, times)
             ids[at] = list(chain.from_iterable(parts))
-        return ids.astype(np.int32), np.bincount(row, minlength=len(words))
+        return ids.astype(np.int32), np.bincount(row, minlength=words)
 
     def _learn(self, words: list[str]) -> None:
         """Encode words, check them against the library and remember them."""
@@ -129,6 +168,10 @@ class Codec:
         expected = self.library.encode(["\n" + w.replace(SPACE, " ") for w in words], num_threads=1)
         first, found = 0, []
         while first < len(words):  # rows of one block differ in length by a quarter at most
+            if len(words[first]) > LONG_WORD:
+                found.append(self.merge_long(words[first]))
+                first += 1
+                continue
             last = min(first + max(1, 200_000 // len(words[first])), len(words))
             while len(words[last - 1]) > 1.25 * len(words[first]) + 2:
                 last = first + (last - first) // 2 or first + 1
@@ -139,6 +182,7 @@ class Codec:
             ends = np.cumsum(counts)
             wrong = next(w for w, x, a, b in zip(words, expected, ends - counts, ends) if ids[a:b].tolist() != x[2:])
             raise ValueError(f"the library encodes {wrong!r} in another way")
+        self.letters += sum(map(len, words))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
         self.flat = np.concatenate((self.flat, ids))
@@ -147,7 +191,7 @@ class Codec:
         """The ids of all texts in a row, and how many each text has; no begin and end marks."""
         words = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         every = list(chain.from_iterable(words))
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS or self.letters > REMEMBERED_LETTERS:
             self._forget()
         if new := set(every).difference(self.known):
             self._learn(list(new))

@@ -25,9 +25,9 @@ from flightdeck.llm.storage import stored
 SIMILARITY = 0.95
 
 # Vectors that a shard should hold, and how many shards a vector is in at first.
-SHARD_ROWS, OVERLAP = 2_000, 2
+SHARD_ROWS, OVERLAP = 2_000, 8
 
-# Queries of the audit, and the share of their links that must be found.
+# Queries of the audit, and the share of its links that a query must find on average.
 AUDIT_ROWS, LEAST_RECALL = 1_000, 0.99
 
 _NEAR, _FAR, _DEGREE, _BEAM, _SPREAD = 32, 16, 16, 24, 1.2
@@ -197,7 +197,10 @@ def _searched(copies: DataFrame, pivots: np.ndarray, overlap: int, similarity: f
 
 
 def _recall(copies: DataFrame, found: DataFrame, similarity: float) -> float:
-    """The share of true links that were found, for a sample of vectors that have any, by brute force."""
+    """The share of its true links that a vector found, averaged over sampled vectors that have any, by brute force.
+
+    Each vector counts once, so a dense group doesn't hide what small ones lose.
+    """
     some = copies.select("id", "vector", "n").join(found.select("id", "near"), "id").orderBy(F.xxhash64("id")).limit(AUDIT_ROWS).toPandas()
     queries = _unit(some["vector"])
 
@@ -209,4 +212,5 @@ def _recall(copies: DataFrame, found: DataFrame, similarity: float) -> float:
 
     true = copies.select("vector", "n").mapInPandas(hits, "query int, n long").groupBy("query").agg(F.sum("n").alias("n")).toPandas().set_index("query")["n"]
     expected = true.reindex(range(len(some)), fill_value=0).to_numpy() - some["n"].to_numpy()
-    return float(np.minimum(some["near"], expected).sum() / expected.sum()) if expected.sum() else 1.0
+    linked = expected > 0
+    return float(np.minimum(some["near"][linked] / expected[linked], 1).mean()) if linked.any() else 1.0

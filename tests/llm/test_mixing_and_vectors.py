@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm.hard_negatives import CODES, Queries, encode_vectors, hard_negatives
 from flightdeck.llm.mixing import WORD, block_quotas, mix_sources, mixed_texts, source_targets
+from flightdeck.llm.sentencepiece_codec import Codec
+from flightdeck.llm.vector_dedup import near_vectors
 from flightdeck.llm.whitening import whiten
 
 VECTORS = "vec_id bigint, vector array<bigint>, label int, x string"
@@ -130,3 +134,34 @@ def test_hard_negatives(spark, vectors, query_block):
 def test_no_anchors(spark, vectors):
     frame = spark.createDataFrame(vectors, VECTORS)
     assert hard_negatives(frame, F.lit(False)).isEmpty() and hard_negatives(frame.limit(0), F.lit(True)).isEmpty()
+
+
+def test_rare_pairs_beside_a_dense_group(spark):
+    random = np.random.default_rng(6)
+
+    def near(x, noise):
+        return x + noise * random.normal(size=x.shape) * np.linalg.norm(x, axis=-1, keepdims=True) / np.sqrt(x.shape[-1])
+
+    lone, dense = random.normal(size=(4000, 32)), near(np.repeat(random.normal(size=(1, 32)), 400, 0), 0.2)
+    x = np.concatenate((lone, near(lone[:150], 0.2), dense))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>"), shard_rows=150)
+    rows = {r.vec_id: r for r in found.collect()}
+    pairs = [i for i in range(150) if expected[i]]
+    assert len(pairs) > 100 and np.mean([rows[i].n_links >= 1 for i in pairs]) >= 0.99
+    assert np.mean([rows[4000 + i].component_id == i for i in pairs]) >= 0.99
+    assert all(rows[i].n_links <= expected[i] for i in rows)
+
+
+def test_a_long_word_is_encoded_as_by_the_library():
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as file:
+        codec = Codec(file.read())
+    random = np.random.default_rng(1)
+    long = "".join(random.choice(list("etaoinshrdlu"), 1_000_000))
+    texts = [long, "aaa" * 400, "é漢\U0001f600e" * 300 + " end", "x" * 257]
+    begin = time.process_time()
+    ids, counts = codec.encode(texts)
+    assert time.process_time() - begin < 60  # a merge that moved the rest of the word would take hours
+    assert ids.tolist() == [i for t in texts for i in codec.library.encode(t)] and len(counts) == len(texts)
