@@ -19,8 +19,9 @@ from flightdeck.llm.sentencepiece_codec import decode, encode
 from flightdeck.llm.storage import stored
 from flightdeck.tables import Tables
 
-# A text this far from every language of its script is no language.  Clean texts of a few words reach 0.3.
-LEAST_LANGUAGE_SCORE = 0.15
+# A text this far from every learned language of its script is no language.  Sentences in languages that
+# were not learned reach 0.06 to 0.14, and strings of random letters mostly stay below 0.05.
+LEAST_LANGUAGE_SCORE = 0.05
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
