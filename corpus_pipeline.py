@@ -15,7 +15,7 @@ from flightdeck.llm.language_id import learn_languages, texts_in_a_language
 from flightdeck.llm.line_dedup import remove_repeated_lines
 from flightdeck.llm.minhash_dedup import near_duplicates
 from flightdeck.llm.queries import vocabulary
-from flightdeck.llm.sentencepiece_codec import decode, encode
+from flightdeck.llm.sentencepiece_codec import encode
 from flightdeck.llm.storage import stored
 from flightdeck.tables import Tables
 
@@ -51,7 +51,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of each text, and whether they decode to the same text."""
-    both = decode(encode(docs, vocabulary()), vocabulary())
+    both = encode(docs, vocabulary(), decoded=True)
     return both.withColumn("intact", F.col("decoded") == F.coalesce("text", F.lit(""))).withColumn("n_tokens", F.size("ids")).drop("decoded")
 
 

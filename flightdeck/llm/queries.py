@@ -20,7 +20,7 @@ from flightdeck.llm.minhash_dedup import near_duplicates
 from flightdeck.llm.mixing import mix_sources
 from flightdeck.llm.passage_dedup import remove_repeated_passages
 from flightdeck.llm.quality import draw_labels, learn_quality, score_quality
-from flightdeck.llm.sentencepiece_codec import decode, encode
+from flightdeck.llm.sentencepiece_codec import encode
 from flightdeck.llm.sharding import balanced_shards
 from flightdeck.llm.vector_dedup import near_vectors
 from flightdeck.llm.whitening import whiten
@@ -72,7 +72,7 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the piece ids of each document and of the text decoded from them."""
     documents = Tables(spark, tables_dir).read("documents")
-    both = decode(encode(documents, vocabulary(), keep=["doc_id"]), vocabulary())
+    both = encode(documents, vocabulary(), keep=["doc_id"], decoded=True)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 

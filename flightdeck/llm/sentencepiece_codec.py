@@ -26,7 +26,7 @@ from flightdeck.llm.words import SLICE_BYTES, map_texts
 
 SPACE = "▁"
 
-# Words that a worker remembers, and their letters; it starts afresh when they are more.
+# Words that a worker remembers, and their letters; when they are more, it keeps the quarter that it met most often.
 REMEMBERED_WORDS, REMEMBERED_LETTERS = 200_000, 4_000_000
 
 # Longer words are merged one at a time.
@@ -71,13 +71,27 @@ class Codec:
         self.shown = [{_NORMAL: p.piece.replace(SPACE, " ").encode(), 2: " \u2047 ".encode()}.get(p.type, b"") for p in proto.pieces]
         for byte, i in self.bytes.items():
             self.shown[i] = bytes([byte])
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.letters = 0
+        self.letters, self.uses = 0, np.empty(0, dtype=np.int64)
         self.ends, self.flat = np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.int32)
 
+    def _forget(self) -> None:
+        """Keep only the words met most often."""
+        words = list(self.known)
+        often = np.argsort(-self.uses, kind="stable")[: REMEMBERED_WORDS // 4]
+        letters = np.cumsum([len(words[i]) for i in often])
+        often = often[letters <= REMEMBERED_LETTERS // 4]
+        self.flat, ends = self._remembered(often)
+        self.ends = np.concatenate(([0], ends))
+        self.known = {words[i]: place for place, i in enumerate(often)}
+        self.letters, self.uses = int(letters[len(often) - 1]) if len(often) else 0, self.uses[often] // 2
+
+    def _remembered(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered words in a row, and where each word's end."""
+        length = self.ends[index + 1] - self.ends[index]
+        stop = np.cumsum(length)
+        return self.flat[np.repeat(self.ends[index] - stop + length, length) + np.arange(length.sum())], stop
+
     def _proposed(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Score and result of merging pairs of symbols; minus infinity where they form no piece."""
         key = left << 32 | right
@@ -186,6 +200,7 @@ class Codec:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
         self.flat = np.concatenate((self.flat, ids))
+        self.uses = np.concatenate((self.uses, np.zeros(len(words), dtype=np.int64)))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; no begin and end marks."""
@@ -196,10 +211,8 @@ class Codec:
         if new := set(every).difference(self.known):
             self._learn(list(new))
         index = np.fromiter(map(self.known.__getitem__, every), dtype=np.int64, count=len(every))
-        length = self.ends[index + 1] - self.ends[index]
-        stop = np.cumsum(length)
-        total = int(stop[-1]) if len(stop) else 0
-        ids = self.flat[np.repeat(self.ends[index] - stop + length, length) + np.arange(total)]
+        self.uses += np.bincount(index, minlength=len(self.uses))
+        ids, stop = self._remembered(index)
         counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         return ids, np.diff(np.concatenate(([0], stop))[np.cumsum(counts)], prepend=0)
 
@@ -227,25 +240,35 @@ def _ship(spark: SparkSession, model: str) -> str:
     return model.rstrip("/").rpartition("/")[2]
 
 
-def encode(documents: DataFrame, model: str, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(documents: DataFrame, model: str, *, text: str = "text", keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """The columns of ``keep`` (all by default) with ``ids``, the piece ids of the whole text.
 
     ``model`` is the path of a SentencePiece model file.  A NULL or empty text
-    has no ids.  A column named ``ids`` is replaced.
+    has no ids.  With ``decoded``, a column of that name holds the text that
+    the ids decode to; one pass does both, with one codec for each task.
+    Columns named as the new ones are replaced.
     """
     name = _ship(documents.sparkSession, model)
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        codec, values, found, first, size = _codec(name), [x or "" for x in texts.to_pylist()], [], 0, 0
-        for i, value in enumerate(values):
-            size += len(value)
-            if size >= SLICE_BYTES or i + 1 == len(values):
-                found.append(codec.encode(values[first : i + 1]))
-                first, size = i + 1, 0
-        ids, counts = (np.concatenate(x) for x in zip(*found))
-        return [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(ids))]
-
-    return map_texts(documents, text, documents.columns if keep is None else keep, StructType.fromDDL("ids array<int>"), work)
+        codec, ids, counts, back, held, size = _codec(name), [], [], [], [], 0
+        for i, value in enumerate(texts):
+            held.append(value.as_py() or "")
+            size += len(held[-1])
+            if size >= SLICE_BYTES or i + 1 == len(texts):
+                found, each = codec.encode(held)
+                ids.append(found)
+                counts.append(each)
+                if decoded:
+                    ends = np.cumsum(each).tolist()
+                    back.append(pa.array([codec.decode(found[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string()))
+                held, size = [], 0
+        ends = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return [lists, pa.concat_arrays(back)] if decoded else [lists]
+
+    added = StructType.fromDDL("ids array<int>, decoded string" if decoded else "ids array<int>")
+    return map_texts(documents, text, documents.columns if keep is None else keep, added, work)
 
 
 def decode(encoded: DataFrame, model: str, *, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:

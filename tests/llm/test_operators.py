@@ -11,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import known_language, new_lines
-from flightdeck.llm import minhash_dedup
+from flightdeck.llm import minhash_dedup, sentencepiece_codec
 from flightdeck.llm.decontamination import scan_for_benchmarks, without_spans
 from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.licenses import scan_licenses
@@ -150,6 +150,21 @@ def test_token_ids_match_the_library(documents, texts):
     library = SentencePieceProcessor(model_file=model)
     for row in decode(encode(documents, model), model).where("doc_id is not null").collect():
         assert row.ids == library.encode(texts[row.doc_id] or "") and row.decoded == library.decode(row.ids)
+    apart, at_once = decode(encode(documents, model), model), encode(documents, model, decoded=True)
+    assert at_once.columns == apart.columns and at_once.exceptAll(apart).isEmpty() and at_once.count() == apart.count()
+
+
+def test_token_ids_are_right_after_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_LETTERS", 400)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = sentencepiece_codec.Codec(file.read())
+    random = np.random.default_rng(3)
+    for _ in range(40):
+        made_up = [" ".join(f"often {''.join(random.choice(list('abcdeé'), random.integers(1, 9)))}" for _ in range(9)), "", "z" * 500]
+        ids, counts = codec.encode(made_up)
+        assert ids.tolist() == [i for t in made_up for i in codec.library.encode(t)] and counts.tolist() == [len(codec.library.encode(t)) for t in made_up]
+    assert len(codec.known) < 80 and "▁often" in codec.known
 
 
 def test_language(spark):
