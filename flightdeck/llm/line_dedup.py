@@ -145,14 +145,18 @@ def _lines(documents: DataFrame, id: str, text: str, rarity: np.ndarray, similar
     return documents.where(F.col(id).isNotNull()).select(id, F.col(text).cast("string"), F.xxhash64(id)).mapInArrow(run, schema)
 
 
-def _meetings(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
+def _meetings(entries: DataFrame, similarity: float, asking: np.ndarray | None = None) -> DataFrame:
     """Pairs (a, b) of sets that pass the filters, b being the earlier one.
 
-    ``entries`` has a row for each line and word of its prefix.  Only sets
-    with ``ask`` get pairs: all of them with ``every``, else one for each word.
+    ``entries`` has a row for each line and word of its prefix.  Each set gets
+    one pair for each word.  With ``asking``, a table of set hashes, only the
+    sets in it get pairs, but all of them.
     """
+    shared, every = entries.sparkSession.sparkContext.broadcast(asking), asking is not None
+
     def group(columns: list[np.ndarray]) -> pa.RecordBatch:
-        word, sets, size, position, *sketch, ask = columns
+        word, sets, size, position, *sketch = columns
+        ask = shared.value[sets % len(shared.value)] if every else True
         begin = np.flatnonzero(np.diff(word, prepend=word[:1] - 1))
         begin = np.repeat(begin, np.diff(begin, append=len(word)))
         index = np.arange(len(word)) - begin
@@ -187,7 +191,7 @@ def _meetings(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
             yield group([np.concatenate(x) for x in zip(*held)])
 
     order = entries.repartition("word").sortWithinPartitions("word", "id", "line")
-    return order.select("word", "set", "size", "position", "sketch_a", "sketch_b", "ask").mapInArrow(run, "a bigint, b bigint").distinct()
+    return order.select("word", "set", "size", "position", "sketch_a", "sketch_b").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -211,13 +215,13 @@ def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "tex
 
         return similar_pairs(pairs, members, similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
 
-    first = stored(verified(_meetings(entries.withColumn("ask", F.lit(True)), similarity, False)), "line-pairs")
+    first = stored(verified(_meetings(entries, similarity)), "line-pairs")
     near = first.where("near").select("set")
     open_sets = first.where(~F.col("near")).select("set")
     if not open_sets.isEmpty():
-        asked = entries.withColumn("ask", may_be_in(hash_filter(open_sets), F.col("set")))
-        asked = asked.where(may_be_in(hash_filter(asked.where("ask").select(F.col("word").cast("long"))), F.col("word")))
-        near = near.union(verified(_meetings(asked, similarity, True)).where("near").select("set")).distinct()
+        asking = hash_filter(open_sets)
+        words = hash_filter(entries.where(may_be_in(asking, F.col("set"))).select(F.col("word").cast("long")))
+        near = near.union(verified(_meetings(entries.where(may_be_in(words, F.col("word"))), similarity, asking)).where("near").select("set")).distinct()
     place = F.struct("id", "line")
     sets = lines.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(near.withColumn("near", F.lit(True)), "set", "left")
     sets = sets.where("n > 1 or near").select("set", "first", F.coalesce("near", F.lit(False)).alias("near"))
