@@ -232,6 +232,35 @@ def test_licenses(spark):
     assert found["c/y"] == ("Apache-2.0", None) and found["a/b/x"] == ("GPL-3.0", "a") and found["c/z"] == found["c/w"] == ("MIT", "") and found[None] == (None, None)
 
 
+@pytest.mark.parametrize("license, text", [
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+    ("GPL-3.0", "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+                "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."),
+    ("MIT", "Like most of our tools, this one is released under the MIT License and comes without any warranty at all."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nThis incorporates the terms of version 3 of the GNU General Public License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "This work is under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("BSD-2-Clause", "BSD 2-Clause License\nAll rights reserved."),
+    ("BSD-3-Clause", "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted. Neither the name of Example nor the "
+                     "names of others may be used to endorse or promote products derived from this software without specific prior written permission."),
+    (None, "SPDX-License-Identifier: Zlib"),
+    (None, "Licensed under CC BY 2.5"),
+    (None, "The licence of a pilot is no licence of a text, and the public in general knew version 3 of the story."),
+])
+def test_license_notices(spark, license, text):
+    """Made-up files with usual notices."""
+    frame = spark.createDataFrame([("x", "word " * 50), ("y", f"{'before it ' * 30}{text} {'after it ' * 30}"), ("z", text)], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(frame).collect()} == {"x": None, "y": license, "z": license}
+
+
+def test_full_license_texts(spark):
+    house = " ".join(f"clause{i} grants right{i}" for i in range(60))
+    rows = [("a/COPYING", house.replace("clause7", "Clause 7")), ("a/x", None), ("b/x", house)]
+    found = {r.path: (r.license, r.inherited_from) for r in scan_licenses(spark.createDataFrame(rows, "path string, text string"), full_texts={"house": house}).collect()}
+    assert found == {"a/COPYING": ("house", "a"), "a/x": ("house", "a"), "b/x": (None, None)}
+
+
 @pytest.mark.parametrize("work", [repeated_lines, near_duplicates, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables(documents, work):
     assert work(documents.limit(0)).count() == 0
