@@ -223,23 +223,29 @@ def mislabelled_month_rows(flight_rows: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(staged_runs: DataFrame, flight_rows: DataFrame) -> DataFrame:
-    """Latest successful audited count per month next to the stored row count."""
+    """Latest successful audited count per month next to the stored row count.
+
+    Runs and flights without a month together make one NULL month, which never matches.
+    """
     audited = (
         staged_runs.where((F.col("source_name") == "bts_flights") & (F.col("status") == "ok"))
         .groupBy(F.col("notes").alias("year_month"))
         .agg(F.max_by("row_count", F.struct("finished_at", "run_id")).alias("audited_rows"))
     )
+    has_month = F.col("year").isNotNull() & F.col("month").isNotNull()
     stored = (
-        flight_rows.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy(year_month_label("year", "month").alias("year_month"))
+        flight_rows.groupBy(F.when(has_month, year_month_label("year", "month")).alias("year_month"))
         .agg(F.count(F.lit(1)).alias("stored_rows"))
     )
-    joined = audited.join(stored, "year_month", "full_outer")
-    return joined.select(
+    # Grouping both sides together, unlike a join, also brings their NULL months together.
+    both = audited.unionByName(stored, allowMissingColumns=True).groupBy("year_month").agg(
+        F.max("audited_rows").alias("audited_rows"), F.max("stored_rows").alias("_stored"))
+    matches = F.col("year_month").isNotNull() & (F.col("audited_rows") == F.col("_stored"))
+    return both.select(
         "year_month",
         "audited_rows",
-        F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"),
-        F.coalesce(F.col("audited_rows") == F.col("stored_rows"), F.lit(False)).alias("matches"),
+        F.coalesce(F.col("_stored"), F.lit(0)).cast("bigint").alias("stored_rows"),
+        F.coalesce(matches, F.lit(False)).alias("matches"),
     )
 
 

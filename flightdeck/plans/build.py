@@ -81,7 +81,7 @@ class Build:
         return stored
 
     def test(self, relation: str, column: str, check: str, run, extra_parents: list[str] | None = None) -> None:
-        if relation in self.skipped or relation not in self.models or self._blocked(extra_parents or []):
+        if any(r not in self.models for r in [relation, *(extra_parents or [])]):
             self.report.append((relation, column, check, None, "skipped"))
             return
         failures = int(run())
