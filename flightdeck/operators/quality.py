@@ -199,10 +199,16 @@ def weather_key_collisions(weather_daily: DataFrame, staged_flights: DataFrame)
 def duplicate_flight_rows(flight_rows: DataFrame) -> DataFrame:
     """Per archive file: distinct rows stored more than once, and surplus rows.
 
-    Grouping on all stored columns treats NULL as equal to NULL.
+    Nearly all rows are distinct, so tasks hold each row's 128-bit fingerprint
+    rather than its 28 columns.  Hashes skip NULLs; the fingerprint therefore
+    covers which columns are NULL, and NULL equals only NULL.
     """
     all_cols = [f.name for f in FLIGHTS.fields]
-    groups = flight_rows.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    content = [*all_cols, *[F.col(c).isNull() for c in all_cols]]
+    groups = (
+        flight_rows.select("source_file", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+        .groupBy("source_file", "_a", "_b").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    )
     return groups.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("_n") - 1).cast("bigint").alias("extra_rows"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck import queries
 from flightdeck.operators import models, network, quality, sketches
-from flightdeck.schemas import LOAD_RUNS
+from flightdeck.schemas import FLIGHTS, LOAD_RUNS
 from tests.conftest import data_root
 
 T = dt.datetime(2024, 1, 10, 0, 0, 0)
@@ -176,3 +176,15 @@ def test_classifier_learns_a_planted_signal(spark):
 def test_classifier_beats_chance_on_stored_flights(spark):
     found = queries.on_time_classifier(spark, os.path.join(data_root(), "sf0.1"))
     assert found.count() > 40_000 and models.area_under_roc(found) > 0.508  # chance stays within 0.5 +- 0.006
+
+
+def test_duplicate_rows_match_in_every_column_and_null(spark):
+    def flight(file, **values):
+        return tuple({"source_file": file, **values}.get(f.name) for f in FLIGHTS.fields)
+
+    rows = [flight("a.zip", taxi_out=5.0), flight("a.zip", taxi_in=5.0), flight("a.zip", taxi_in=5.0), flight("a.zip", taxi_in=5.0),
+            flight("a.zip", dep_delay=0.0), flight("a.zip", dep_delay=-0.0), flight("b.zip", taxi_in=5.0), flight("c.zip", origin=""), flight("c.zip"),
+            flight(None, arr_delay=math.nan), flight(None, arr_delay=math.nan)]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLIGHTS.fields)
+    found = quality.duplicate_flight_rows(spark.createDataFrame(rows, schema)).collect()
+    assert {tuple(r) for r in found} == {("a.zip", 2, 3), (None, 1, 1)}

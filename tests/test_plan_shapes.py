@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,9 @@ def test_one_month_reads_a_date_range(spark, sf001):
             assert "GreaterThanOrEqual(fl_date,2024-02-01)" in pushed and "LessThan(fl_date,2024-03-01)" in pushed
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_duplicate_rows_are_grouped_by_short_keys(spark, sf001):
+    plan = plan_of(queries.duplicate_flight_rows(spark, sf001))
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", plan)
+    assert keys and all(k.count("#") <= 3 for k in keys)
