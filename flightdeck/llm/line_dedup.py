@@ -12,8 +12,9 @@ An exact set-similarity join over the sets of words of all lines:
 4. Verify the Jaccard similarity of what is left from the whole sets.
 
 A later line goes if any earlier line matches it.  So each line brings back
-one earlier candidate for each word of its prefix, never all pairs of a group.
-Lines whose candidates all fail the last step are compared with every other.
+a few earlier candidates for each word of its prefix, never all pairs of a
+group.  Lines that have more candidates, and whose first ones all fail the last
+step, are compared with every other.
 """
 
 from __future__ import annotations
@@ -33,18 +34,30 @@ from flightdeck.llm.words import Slice, groups, mix, slices
 
 SIMILARITY = 0.8
 
-# Slots of the word-count table: 4 bytes each in every executor.
+# Earlier lines that a line brings back for each word at first.
+CANDIDATES = 4
+
+# Rows that are compared at once, unless one word has more.
+_MEETING_ROWS = 1 << 17
+
+# Slots of a word-count table.
 COUNT_SLOTS = 1 << 18
 _PARTS = 16
 
+# Slots of the table that orders the words of lines: one byte each in every task.  In a smaller table the rare
+# words of a large corpus share their slots with common ones, and then many more lines meet.
+_RARITY_BITS = 20
+
+
+def count_words(texts: DataFrame, slots: int = COUNT_SLOTS) -> np.ndarray:
+    """How often words occur, summed by slot (the top bits of their hash); ``slots`` is a power of two."""
+    shift = np.uint64(65 - slots.bit_length())
 
-def count_words(texts: DataFrame) -> np.ndarray:
-    """How often words occur, summed by slot (the top bits of their hash)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_SLOTS, dtype=np.int64)
+        total = np.zeros(slots, dtype=np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
-                total += np.bincount(part.hash >> np.uint64(46), minlength=COUNT_SLOTS)
+                np.add.at(total, part.hash >> shift, 1)
         blocks = [x.tobytes() for x in total.reshape(_PARTS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(blocks, pa.binary())], names=["part", "counts"])
 
@@ -56,7 +69,7 @@ def count_words(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["part", "counts"])
 
     parts = texts.mapInArrow(count, "part int, counts binary").repartition(_PARTS, "part").mapInArrow(add, "part int, counts binary").collect()
-    total = np.zeros((_PARTS, COUNT_SLOTS // _PARTS), dtype=np.int64)
+    total = np.zeros((_PARTS, slots // _PARTS), dtype=np.int64)
     for row in parts:
         total[row.part] = np.frombuffer(row.counts, dtype=np.int64)
     return total.reshape(-1)
@@ -69,7 +82,7 @@ def _line_sets(part: Slice, rarity: np.ndarray):
     """
     line_start = line_starts(part.data)
     line = groups(part.start, line_start)
-    key = (rarity[part.hash >> np.uint64(46)] << np.uint64(46)) | (part.hash >> np.uint64(18))
+    key = (rarity[part.hash >> np.uint64(64 - _RARITY_BITS)].astype(np.uint64) << np.uint64(46)) | (part.hash >> np.uint64(18))
     found = []
     for low in range(0, len(line_start), 1 << 12):  # 12 bits are left for the line
         a, b = np.searchsorted(line, (low, low + (1 << 12)))
@@ -149,8 +162,9 @@ def _meetings(entries: DataFrame, similarity: float, asking: np.ndarray | None =
     """Pairs (a, b) of sets that pass the filters, b being the earlier one.
 
     ``entries`` has a row for each line and word of its prefix.  Each set gets
-    one pair for each word.  With ``asking``, a table of set hashes, only the
-    sets in it get pairs, but all of them.
+    up to ``CANDIDATES`` pairs for each word; ``more`` marks the last one if the
+    search ended there.  With ``asking``, a table of set hashes, only the sets
+    in it get pairs, but all of them.
     """
     shared, every = entries.sparkSession.sparkContext.broadcast(asking), asking is not None
 
@@ -160,38 +174,56 @@ def _meetings(entries: DataFrame, similarity: float, asking: np.ndarray | None =
         begin = np.flatnonzero(np.diff(word, prepend=word[:1] - 1))
         begin = np.repeat(begin, np.diff(begin, append=len(word)))
         index = np.arange(len(word)) - begin
-        active, step, found = np.flatnonzero((index > 0) & ask), 0, []
-        while len(active):
-            other = begin[active] + step
+        # Those with the most earlier lines come first, so that the ones with lines left are always at the front.
+        active = np.flatnonzero((index > 0) & ask)
+        active = active[np.argsort(-index[active])]
+        # Sets of similar sizes differ in at most so many words, and the first half of the sketch in no more bits.
+        most = np.minimum((1 - similarity) / similarity * size[active] + 1e-6, 64).astype(np.uint8)
+        searches = [active, -index[active], begin[active], sketch[0][active], most]
+        hits, over, dead, step, found = np.zeros(len(word), dtype=np.int64), np.zeros(len(word), dtype=bool), 0, 0, []
+        while n := int(np.searchsorted(searches[1], -step)):
+            active, _, start, bits, most = (x[:n] for x in searches)
+            close = np.flatnonzero(np.bitwise_count((bits ^ sketch[0][start + step]).view(np.uint64)) <= most)
+            close = close[~over[active[close]]]
+            active, other = active[close], start[close] + step
+            step += 1
+            if not len(close):
+                continue
             a, b = size[active], size[other]
             least = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
             copy = sets[active] == sets[other]
+            apart = sum(np.bitwise_count((x[active] ^ x[other]).view(np.uint64)).astype(np.int64) for x in sketch)
             hit = ~copy & (least <= np.minimum(a - position[active], b - position[other])) & (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9)
-            apart = sum(np.bitwise_count((x[active[hit]] ^ x[other[hit]]).view(np.uint64)).astype(np.int64) for x in sketch)
-            hit[hit] = apart <= (a + b - 2 * least)[hit]
-            found.append((sets[active[hit]], sets[other[hit]]))
-            step += 1
-            active = active[~copy & (index[active] > step) & (every | ~hit)]
-        pairs = [np.concatenate([x[i] for x in found]) if found else np.empty(0, dtype=np.int64) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
+            hit &= apart <= a + b - 2 * least
+            hits[active[hit]] += 1
+            full = (hits[active] == CANDIDATES) & (not every)
+            found.append((sets[active[hit]], sets[other[hit]], (full & (index[active] > step))[hit]))
+            over[active[copy | full]] = True
+            dead += int((copy | full).sum())
+            if 4 * dead > n:
+                searches, dead = [x[:n][~over[searches[0][:n]]] for x in searches], 0
+        pairs = [np.concatenate([x[i] for x in found]) if found else np.empty(0, dtype=t) for i, t in enumerate((np.int64, np.int64, bool))]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "more"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
+        rows, enough = 0, _MEETING_ROWS
         for batch in batches:
-            if not batch.num_rows:
+            held.append([x.to_numpy(zero_copy_only=False) for x in batch.columns])
+            rows += batch.num_rows
+            if rows < enough:
                 continue
-            columns = [x.to_numpy(zero_copy_only=False) for x in batch.columns]
+            columns = [np.concatenate(x) for x in zip(*held)]
             cut = int(np.searchsorted(columns[0], columns[0][-1]))  # the last word's lines may go on
-            if cut or (held and held[-1][0][-1] != columns[0][0]):
-                held.append([x[:cut] for x in columns])
-                yield group([np.concatenate(x) for x in zip(*held)])
-                held = []
-            held.append([x[cut:] for x in columns])
-        if held:
+            if cut:
+                yield group([x[:cut] for x in columns])
+            held, rows = [[x[cut:].copy() for x in columns]], rows - cut
+            enough = max(_MEETING_ROWS, 2 * rows)
+        if rows:
             yield group([np.concatenate(x) for x in zip(*held)])
 
     order = entries.repartition("word").sortWithinPartitions("word", "id", "line")
-    return order.select("word", "set", "size", "position", "sketch_a", "sketch_b").mapInArrow(run, "a bigint, b bigint").distinct()
+    return order.select("word", "set", "size", "position", "sketch_a", "sketch_b").mapInArrow(run, "a bigint, b bigint, more boolean")
 
 
 def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -202,8 +234,8 @@ def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "tex
     ``similarity``.  Lines without words stay, as do documents without an id.
     Rows that repeat an id count as one document.
     """
-    counts = count_words(documents.select(F.col(text).cast("string")))
-    rarity = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint64)
+    counts = count_words(documents.select(F.col(text).cast("string")), 1 << _RARITY_BITS)
+    rarity = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint8)
     lines = stored(_lines(documents, id, text, rarity, similarity), "lines")
     entries = lines.select("id", "line", "set", "size", "sketch_a", "sketch_b", F.posexplode("prefix").alias("position", "word"))
 
@@ -213,11 +245,12 @@ def repeated_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "tex
             holders = lines.where(F.size("prefix") > 0).where(may_be_in(wanted, F.col("set")))
             return _lines(documents, id, text, rarity, similarity, (wanted, hash_filter(holders.select(F.xxhash64("id")))))
 
-        return similar_pairs(pairs, members, similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
+        return similar_pairs(pairs.select("a", "b").distinct(), members, similarity).groupBy(F.col("a").alias("set")).agg(F.max("near").alias("near"))
 
-    first = stored(verified(_meetings(entries, similarity)), "line-pairs")
+    met = stored(_meetings(entries, similarity), "line-meetings")
+    first = stored(verified(met), "line-pairs")
     near = first.where("near").select("set")
-    open_sets = first.where(~F.col("near")).select("set")
+    open_sets = first.where(~F.col("near")).join(met.where("more").select(F.col("a").alias("set")), "set", "left_semi").select("set")
     if not open_sets.isEmpty():
         asking = hash_filter(open_sets)
         words = hash_filter(entries.where(may_be_in(asking, F.col("set"))).select(F.col("word").cast("long")))

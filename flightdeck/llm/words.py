@@ -118,15 +118,16 @@ class Slice:
 
 def slices(texts: pa.Array, *tokens: np.ndarray) -> Iterator[Slice]:
     """Cut a column of texts into slices of about SLICE_BYTES; NULL counts as empty."""
-    values = [x or b"" for x in texts.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
-    first, size = 0, 0
-    for i, value in enumerate(values):
+    values, size = [], 0
+    for i, text in enumerate(texts):  # one by one, so that no second copy of the batch is held
+        value = text.as_buffer().to_pybytes() if text.is_valid else b""
         if size and size + len(value) >= SLICE_BYTES:
-            yield Slice(first, values[first:i], *tokens)
-            first, size = i, 0
+            yield Slice(i - len(values), values, *tokens)
+            values, size = [], 0
+        values.append(value)
         size += len(value) + 1
-    if first < len(values):
-        yield Slice(first, values[first:], *tokens)
+    if values:
+        yield Slice(len(texts) - len(values), values, *tokens)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:

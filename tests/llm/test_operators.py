@@ -15,7 +15,7 @@ from flightdeck.llm import minhash_dedup, sentencepiece_codec
 from flightdeck.llm.decontamination import scan_for_benchmarks, without_spans
 from flightdeck.llm.language_id import identify_language, learn_languages
 from flightdeck.llm.licenses import scan_licenses
-from flightdeck.llm.line_dedup import remove_repeated_lines, repeated_lines
+from flightdeck.llm.line_dedup import CANDIDATES, _meetings, remove_repeated_lines, repeated_lines
 from flightdeck.llm.minhash_dedup import near_duplicates
 from flightdeck.llm.passage_dedup import remove_repeated_passages
 from flightdeck.llm.quality import learn_quality, score_quality
@@ -80,6 +80,14 @@ def test_repeated_lines(documents, texts):
         assert words(cut[i]) == [w for n, line in enumerate((text or "").split("\n")) if (i, n) not in expected for w in words(line)]
 
 
+def test_a_line_meets_several_earlier_lines_at_once(spark):
+    n = CANDIDATES + 2
+    rows = [(i, 0, 100 + i, 10, 0, 0, 0, 7) for i in range(n)] + [(n, 0, 100, 10, 0, 0, 0, 7)]
+    entries = spark.createDataFrame(rows, "id bigint, line int, set bigint, size int, sketch_a bigint, sketch_b bigint, position int, word int")
+    found = {(r.a - 100, r.b - 100, r.more) for r in _meetings(entries, 0.8).collect()}
+    assert found == {(a, b, b == CANDIDATES - 1 and a > CANDIDATES) for a in range(n) for b in range(min(a, CANDIDATES))}
+
+
 def test_the_first_line_by_id_stays_in_any_row_order(spark):
     line = "one two three four five six seven eight nine ten"
     rows = [(5, line), (3, line), (4, line + " eleven"), (8, "\n" + line.upper() + " eleven twelve"), (8, "words of its own")]
